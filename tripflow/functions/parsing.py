@@ -40,7 +40,7 @@ def to_wallclock(text: Column) -> Column:
     head = F.substring(text, 1, 19)
     return F.when(
         F.coalesce(head.rlike(WALLCLOCK_PATTERN), F.lit(False)),
-        F.regexp_replace(head, "T", " ").try_cast("timestamp_ntz"),
+        F.translate(head, "T", " ").try_cast("timestamp_ntz"),
     )
 
 

@@ -6,16 +6,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+EPOCH_DATE = F.expr("DATE'1970-01-01'")
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds from 1970-01-01 00:00:00 wall-clock time to ``ts``."""
-    return F.timestamp_diff("SECOND", EPOCH, ts)
+    """Whole seconds from 1970-01-01 00:00:00 wall-clock time to ``ts``.
+
+    Built from the calendar fields, so no session time zone (and no daylight
+    saving shift) enters the arithmetic.
+    """
+    days = F.datediff(F.to_date(ts), EPOCH_DATE).cast("bigint")
+    return (
+        days * 86400
+        + F.hour(ts) * 3600
+        + F.minute(ts) * 60
+        + F.floor(F.second(ts)).cast("bigint")
+    )
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in whole seconds (negative when ``end`` is earlier)."""
-    return F.timestamp_diff("SECOND", start, end)
+    """``end - start`` in whole seconds of wall-clock time (negative when earlier)."""
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
 def hour_start(ts: Column) -> Column:

@@ -47,6 +47,17 @@ LEXICAL = "lexical"
 NUMERIC = "numeric"
 
 
+def _evaluate_once(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Select ``columns`` behind a one-element generator.
+
+    Filters on derived columns such as ``status`` are otherwise pushed below
+    the projection and rewritten in terms of the raw text, which repeats the
+    field splitting and pattern matching once per reference. A generator's
+    output cannot be rewritten that way, so each line is parsed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def _first_failed(checks: list[tuple[Column, str]]) -> Column:
     """Text naming the first failed check, or null when all pass."""
     expr = None
@@ -66,24 +77,27 @@ def parse_gps(raw: DataFrame) -> DataFrame:
     # Fields 0-3 are used; the fifth element holds the untouched rest.
     fields = F.split(F.coalesce(F.col("value"), F.lit("")), ",", 5)
     plate, lon_text, lat_text, ts_text = (F.get(fields, i) for i in range(4))
-    parsed = raw.select(
-        "value",
-        "src_file",
-        "recv_ts",
-        F.size(fields).alias("_n"),
-        plate.alias("plate"),
-        lon_text.alias("_lon_text"),
-        lat_text.alias("_lat_text"),
-        to_number(lon_text).alias("lon"),
-        to_number(lat_text).alias("lat"),
-        to_wallclock(ts_text).alias("fix_ts"),
+    parsed = _evaluate_once(
+        raw,
+        [
+            F.col("value"),
+            F.col("src_file"),
+            F.col("recv_ts"),
+            F.size(fields).alias("_n"),
+            plate.alias("plate"),
+            is_number(lon_text).alias("_lon_ok"),
+            is_number(lat_text).alias("_lat_ok"),
+            F.trim(lon_text).try_cast("double").alias("lon"),
+            F.trim(lat_text).try_cast("double").alias("lat"),
+            to_wallclock(ts_text).alias("fix_ts"),
+        ],
     )
     lon = F.col("lon")
     reason = _first_failed(
         [
             (F.col("_n") < 4, "too few fields"),
-            (~is_number(F.col("_lon_text")), "longitude is not a number"),
-            (~is_number(F.col("_lat_text")), "latitude is not a number"),
+            (~F.col("_lon_ok"), "longitude is not a number"),
+            (~F.col("_lat_ok"), "latitude is not a number"),
             (F.col("fix_ts").isNull(), "invalid fix time"),
             (
                 ~F.isnan(lon) & (lon < LON_THRESHOLD) & (F.length("plate") < PLATE_LENGTH),
@@ -97,39 +111,56 @@ def parse_gps(raw: DataFrame) -> DataFrame:
         .when(lon > LON_THRESHOLD, "normal")
         .otherwise("repaired")
     )
-    return parsed.select(
-        "plate", "lon", "lat", "fix_ts",
-        status.alias("status"), reason.alias("reason"),
-        "value", "src_file", "recv_ts",
+    return _evaluate_once(
+        parsed,
+        [
+            F.col("plate"),
+            F.when(F.col("_lon_ok"), lon).alias("lon"),
+            F.when(F.col("_lat_ok"), F.col("lat")).alias("lat"),
+            F.col("fix_ts"),
+            status.alias("status"),
+            reason.alias("reason"),
+            F.col("value"),
+            F.col("src_file"),
+            F.col("recv_ts"),
+        ],
     )
 
 
-def repaired_fixes(parsed: DataFrame) -> DataFrame:
-    """Rescale mis-scaled fixes: both coordinates times ten, plate cut to 7 characters."""
-    return parsed.where(F.col("status") == "repaired").select(
-        F.substring("plate", 1, PLATE_LENGTH).alias("plate"),
-        (F.col("lon") * 10).alias("lon"),
-        (F.col("lat") * 10).alias("lat"),
-        "fix_ts",
-    )
-
+def _fix_columns(parsed: DataFrame) -> DataFrame:
+    """Normal and repaired lines as fixes, in one pass over the parsed feed.
 
-def normal_fixes(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == "normal").select(*FIX_COLUMNS)
+    Repaired lines have both coordinates multiplied by ten and the plate cut
+    to its first seven characters. ``_repaired`` tells the two apart.
+    """
+    repaired = F.col("status") == "repaired"
+    return parsed.where(F.col("status").isin("normal", "repaired")).select(
+        F.when(repaired, F.substring("plate", 1, PLATE_LENGTH)).otherwise(F.col("plate")).alias("plate"),
+        F.when(repaired, F.col("lon") * 10).otherwise(F.col("lon")).alias("lon"),
+        F.when(repaired, F.col("lat") * 10).otherwise(F.col("lat")).alias("lat"),
+        F.col("fix_ts"),
+        repaired.alias("_repaired"),
+    )
 
 
 def clean_gps(parsed: DataFrame) -> DataFrame:
-    """Typed positions: distinct normal fixes plus every repaired line (repeats kept)."""
-    return normal_fixes(parsed).distinct().unionByName(repaired_fixes(parsed))
+    """Typed positions: distinct normal fixes plus every repaired line (repeats kept).
+
+    One aggregation serves both: normal fixes collapse to one row, repaired
+    ones are grouped with their count and expanded back, so the feed is read
+    once and repeated repaired lines are combined map-side before the shuffle.
+    """
+    grouped = _fix_columns(parsed).groupBy(*FIX_COLUMNS, "_repaired").agg(F.count(F.lit(1)).alias("_n"))
+    copies = F.when(F.col("_repaired"), F.col("_n")).otherwise(F.lit(1)).cast("int")
+    return grouped.select(*FIX_COLUMNS, F.explode(F.array_repeat(F.lit(0), copies))).select(*FIX_COLUMNS)
 
 
 def distinct_fixes(parsed: DataFrame) -> DataFrame:
     """Distinct cleaned fixes ``(plate, lon, lat, fix_ts)`` -- the vehicle tracks.
 
-    One aggregation over normal and repaired rows together; it equals
-    de-duplicating ``clean_gps`` but shuffles once.
+    Equals de-duplicating :func:`clean_gps`, in one pass and one aggregation.
     """
-    return normal_fixes(parsed).unionByName(repaired_fixes(parsed)).distinct()
+    return _fix_columns(parsed).select(*FIX_COLUMNS).distinct()
 
 
 def parse_meter(raw: DataFrame) -> DataFrame:
@@ -143,20 +174,23 @@ def parse_meter(raw: DataFrame) -> DataFrame:
     # Fields 0-7 are used; a ninth element holds any later fields.
     fields = F.split(F.coalesce(F.col("value"), F.lit("")), ",", 9)
     f = [F.get(fields, i) for i in range(8)]
-    parsed = raw.select(
-        "value",
-        "src_file",
-        "recv_ts",
-        F.size(fields).alias("_n"),
-        f[0].alias("plate"),
-        to_wallclock(f[1]).alias("pickup_ts"),
-        to_wallclock(f[2]).alias("dropoff_ts"),
-        to_number(f[3]).alias("unit_price_minor"),
-        to_number(f[4]).alias("distance_m"),
-        f[5].alias("meter_time"),
-        to_number(f[6]).alias("fare_minor"),
-        to_number(f[7]).alias("empty_distance_m"),
-        f[6].alias("fare_text"),
+    parsed = _evaluate_once(
+        raw,
+        [
+            F.col("value"),
+            F.col("src_file"),
+            F.col("recv_ts"),
+            F.size(fields).alias("_n"),
+            f[0].alias("plate"),
+            to_wallclock(f[1]).alias("pickup_ts"),
+            to_wallclock(f[2]).alias("dropoff_ts"),
+            to_number(f[3]).alias("unit_price_minor"),
+            to_number(f[4]).alias("distance_m"),
+            f[5].alias("meter_time"),
+            to_number(f[6]).alias("fare_minor"),
+            to_number(f[7]).alias("empty_distance_m"),
+            f[6].alias("fare_text"),
+        ],
     )
     reason = _first_failed(
         [
@@ -181,13 +215,18 @@ def parse_meter(raw: DataFrame) -> DataFrame:
         .when(F.col("fare_minor") >= FARE_THRESHOLD, "normal")
         .otherwise("repaired")
     )
-    return parsed.select(
-        *TRIP_COLUMNS,
-        "fare_text",
-        status.alias("status"),
-        numeric_status.alias("numeric_status"),
-        reason.alias("reason"),
-        "value", "src_file", "recv_ts",
+    return _evaluate_once(
+        parsed,
+        [
+            *[F.col(c) for c in TRIP_COLUMNS],
+            F.col("fare_text"),
+            status.alias("status"),
+            numeric_status.alias("numeric_status"),
+            reason.alias("reason"),
+            F.col("value"),
+            F.col("src_file"),
+            F.col("recv_ts"),
+        ],
     )
 
 
