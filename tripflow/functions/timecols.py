@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-EPOCH_DATE = F.expr("DATE'1970-01-01'")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_seconds(ts: Column) -> Column:
@@ -15,7 +17,7 @@ def epoch_seconds(ts: Column) -> Column:
     Built from the calendar fields, so no session time zone (and no daylight
     saving shift) enters the arithmetic.
     """
-    days = F.datediff(F.to_date(ts), EPOCH_DATE).cast("bigint")
+    days = F.datediff(F.to_date(ts), F.expr("DATE'1970-01-01'")).cast("bigint")
     return (
         days * 86400
         + F.hour(ts) * 3600
@@ -39,4 +41,4 @@ def hour_start(ts: Column) -> Column:
 def window_start(ts: Column, width_s: int) -> Column:
     """Start of the ``width_s``-second window holding ``ts``, aligned to the epoch."""
     secs = epoch_seconds(ts)
-    return F.timestamp_add("SECOND", secs - F.pmod(secs, F.lit(width_s)), EPOCH)
+    return F.timestamp_add("SECOND", secs - F.pmod(secs, F.lit(width_s)), _epoch())

@@ -97,17 +97,26 @@ def build_od(
 class Feeds:
     """Parsed feeds of one data folder, shared by the queries built on them."""
 
-    def __init__(self, spark: SparkSession, gps_path: str, meter_path: str):
-        self.spark = spark
-        self.gps = cleaning.parse_gps(feeds.read_feed(spark, gps_path))
-        self.meter = cleaning.parse_meter(feeds.read_feed(spark, meter_path))
+    def __init__(self, gps_raw: DataFrame | None, meter_raw: DataFrame | None):
+        self.gps_raw = gps_raw
+        self.meter_raw = meter_raw
+        self.gps = cleaning.parse_gps(gps_raw) if gps_raw is not None else None
+        self.meter = cleaning.parse_meter(meter_raw) if meter_raw is not None else None
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "Feeds":
+    def read(cls, spark: SparkSession, gps_path: str | None, meter_path: str | None) -> "Feeds":
         return cls(
+            feeds.read_feed(spark, gps_path) if gps_path else None,
+            feeds.read_feed(spark, meter_path) if meter_path else None,
+        )
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, gps: bool = True, meter: bool = True) -> "Feeds":
+        """The feeds of a folder of Parquet tables (either may be left out)."""
+        return cls.read(
             spark,
-            feeds.table_path(root, feeds.GPS_FEED),
-            feeds.table_path(root, feeds.METER_FEED),
+            feeds.table_path(root, feeds.GPS_FEED) if gps else None,
+            feeds.table_path(root, feeds.METER_FEED) if meter else None,
         )
 
     def fixes(self) -> DataFrame:
@@ -222,17 +231,17 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def clean_gps(spark: SparkSession, root: str) -> DataFrame:
     """Typed vehicle positions of every GPS line, all files and days."""
-    return cleaning.clean_gps(Feeds.at(spark, root).gps)
+    return cleaning.clean_gps(Feeds.at(spark, root, meter=False).gps)
 
 
 def clean_trips(spark: SparkSession, root: str) -> DataFrame:
     """Distinct cleaned trips of the service day, lexical fare rule."""
-    return Feeds.at(spark, root).trips()
+    return Feeds.at(spark, root, gps=False).trips()
 
 
 def clean_trips_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Distinct cleaned trips of the service day, numeric fare rule."""
-    return Feeds.at(spark, root).trips(fare_rule=cleaning.NUMERIC)
+    return Feeds.at(spark, root, gps=False).trips(fare_rule=cleaning.NUMERIC)
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -116,7 +116,7 @@ def run_region_report(
     """The daily job: clean both feeds, match, slice and write under ``out``."""
     if sinks.path_exists(spark, out):
         raise FileExistsError(f"output root already exists: {out}")
-    fd = Feeds(spark, gps_path, meter_path)
+    fd = Feeds.read(spark, gps_path, meter_path)
     report = region_report_rows(fd, service_date, match, box, bands)
     write_report(spark, report, out, cleaning.quarantine(fd.gps, fd.meter))
 
