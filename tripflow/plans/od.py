@@ -71,8 +71,8 @@ def match_ends(
     )
 
 
-def od_measures(matched: DataFrame) -> DataFrame:
-    """Project matched trips to the OD columns: km, fare and signed duration."""
+def od_measures(matched: DataFrame, extra=()) -> DataFrame:
+    """Project matched trips to the OD columns (km, fare, signed duration) plus ``extra``."""
     return matched.select(
         "plate",
         "pickup_ts",
@@ -84,6 +84,7 @@ def od_measures(matched: DataFrame) -> DataFrame:
         (F.col("distance_m") / 1000).alias("distance_km"),
         (F.col("fare_minor") / 100).alias("fare"),
         seconds_between(F.col("pickup_ts"), F.col("dropoff_ts")).alias("duration_s"),
+        *extra,
     )
 
 
