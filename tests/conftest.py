@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 import os
 import tempfile
@@ -54,7 +55,11 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
         if str(df[c].dtype).startswith("datetime"):
             df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
         elif df[c].dtype == object:
-            df[c] = df[c].map(lambda v: tuple(v) if isinstance(v, list) else v)
+            sample = next((v for v in df[c] if v is not None), None)
+            if isinstance(sample, dt.date):
+                df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
+            else:
+                df[c] = df[c].map(lambda v: tuple(v) if isinstance(v, list) else v)
     return df.sort_values(list(df.columns), na_position="first").reset_index(drop=True)
 
 

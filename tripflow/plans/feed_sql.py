@@ -96,10 +96,20 @@ repaired_trips AS (
     CASE WHEN status = 'repaired' THEN empty_distance_m * 1000 ELSE empty_distance_m END AS empty_distance_m
   FROM meter_lines WHERE status IN ('normal', 'repaired')
 ),
-all_trips AS (SELECT DISTINCT * FROM repaired_trips),
+all_trips AS (SELECT DISTINCT * FROM repaired_trips)
+"""
+
+# Cleaned trips of the service day.
+TRIPS_ON_DAY_CTE = r"""
 trips AS (SELECT * FROM all_trips WHERE CAST(dropoff_ts AS DATE) = DATE '2014-05-25')
 """
 
+# Cleaned trips of all three service dates.
+TRIPS_ALL_DAYS_CTE = r"""
+trips AS (SELECT * FROM all_trips
+          WHERE CAST(dropoff_ts AS DATE) IN (DATE '2014-05-24', DATE '2014-05-25', DATE '2014-05-26'))
+"""
+
 # The nearest fix of each trip end, by brute force over the plate's fixes.
 NEAREST_ENDS_CTE = r"""
 ends AS (
@@ -164,5 +174,52 @@ OD_COLUMN_LIST = (
 )
 
 
+# Region box and hour bands of the daily report.
+REGION_CTE = r"""
+report AS (
+  SELECT * FROM (
+    SELECT od.*, 'pickup' AS side,
+      CASE WHEN CAST(pickup_ts AS DATE) = DATE '2014-05-25' THEN
+        CASE WHEN hour(pickup_ts) <= 5 THEN '00_05' WHEN hour(pickup_ts) <= 9 THEN '06_09'
+             WHEN hour(pickup_ts) <= 16 THEN '10_16' WHEN hour(pickup_ts) <= 20 THEN '17_20'
+             ELSE '21_24' END END AS band
+    FROM od WHERE pickup_lon BETWEEN 113.902 AND 113.99 AND pickup_lat BETWEEN 22.481 AND 22.555
+    UNION ALL
+    SELECT od.*, 'dropoff' AS side,
+      CASE WHEN CAST(dropoff_ts AS DATE) = DATE '2014-05-25' THEN
+        CASE WHEN hour(dropoff_ts) <= 5 THEN '00_05' WHEN hour(dropoff_ts) <= 9 THEN '06_09'
+             WHEN hour(dropoff_ts) <= 16 THEN '10_16' WHEN hour(dropoff_ts) <= 20 THEN '17_20'
+             ELSE '21_24' END END AS band
+    FROM od WHERE dropoff_lon BETWEEN 113.902 AND 113.99 AND dropoff_lat BETWEEN 22.481 AND 22.555
+  )
+)
+"""
+
+
+def haversine_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    """Great-circle km on a 6371 km sphere, as a DuckDB expression."""
+    return (
+        f"(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)"
+        f" + cos(radians({lat1})) * cos(radians({lat2}))"
+        f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))))"
+    )
+
+
+def zone_of_sql(lon: str, lat: str) -> str:
+    """Smallest zone_id whose rectangle holds the point, as a DuckDB scalar subquery."""
+    return (
+        f"(SELECT min(z.zone_id) FROM zones z WHERE {lon} BETWEEN z.lon_min AND z.lon_max"
+        f" AND {lat} BETWEEN z.lat_min AND z.lat_max)"
+    )
+
+
+def band_sql(ts: str) -> str:
+    return (
+        f"CASE WHEN CAST({ts} AS DATE) = DATE '2014-05-25' THEN CASE WHEN hour({ts}) <= 5 THEN '00_05'"
+        f" WHEN hour({ts}) <= 9 THEN '06_09' WHEN hour({ts}) <= 16 THEN '10_16'"
+        f" WHEN hour({ts}) <= 20 THEN '17_20' ELSE '21_24' END END"
+    )
+
+
 def with_ctes(*ctes: str) -> str:
     return "WITH RECURSIVE " + ",".join(c.strip() for c in ctes) + "\n"

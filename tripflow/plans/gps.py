@@ -201,3 +201,62 @@ def approx_heavy_plates(spark: SparkSession, root: str, support: float = 0.01) -
     return counts.where(F.col("_n") >= F.lit(support) * total).select(
         "plate", F.col("_n").cast("double").alias("est_lines")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+from .feed_sql import GPS_PARSED_CTE, haversine_sql, with_ctes
+
+_FIXES = with_ctes(GPS_PARSED_CTE)
+_ORDERED = _FIXES.rstrip() + """
+, ordered AS (
+  SELECT plate, fix_ts, lon, lat,
+    lag(fix_ts) OVER w AS p_ts, lag(lon) OVER w AS p_lon, lag(lat) OVER w AS p_lat
+  FROM fixes WINDOW w AS (PARTITION BY plate ORDER BY fix_ts, lon, lat)
+)
+"""
+
+GPS_SPEED_OUTLIERS_SQL = _ORDERED + f"""
+SELECT plate, from_ts, from_lon, from_lat, to_ts, to_lon, to_lat, km,
+       CASE WHEN dt > 0 THEN km / (dt / 3600.0) END AS speed_kmh
+FROM (SELECT plate, p_ts AS from_ts, p_lon AS from_lon, p_lat AS from_lat, fix_ts AS to_ts, lon AS to_lon,
+             lat AS to_lat, {haversine_sql('p_lon', 'p_lat', 'lon', 'lat')} AS km,
+             date_diff('second', p_ts, fix_ts) AS dt
+      FROM ordered WHERE p_ts IS NOT NULL)
+WHERE (dt > 0 AND km / (dt / 3600.0) > 150) OR (dt = 0 AND km > 0.1)
+"""
+
+GPS_SIGNAL_GAPS_SQL = _FIXES + """
+SELECT plate, gap_start, gap_end, date_diff('second', gap_start, gap_end) AS gap_s FROM (
+  SELECT plate, lag(fix_ts) OVER (PARTITION BY plate ORDER BY fix_ts) AS gap_start, fix_ts AS gap_end
+  FROM (SELECT DISTINCT plate, fix_ts FROM fixes)
+) WHERE date_diff('second', gap_start, gap_end) > 600
+"""
+
+GPS_SESSIONS_SQL = _ORDERED + """
+SELECT plate, min(fix_ts) AS session_start, max(fix_ts) AS session_end, count(*) AS n_fixes FROM (
+  SELECT *, sum(CASE WHEN p_ts IS NULL OR date_diff('second', p_ts, fix_ts) > 1800 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY plate ORDER BY fix_ts, lon, lat ROWS UNBOUNDED PRECEDING) AS sid
+  FROM ordered
+) GROUP BY plate, sid
+"""
+
+LAST_KNOWN_POSITION_SQL = _FIXES + """
+SELECT plate, fix_ts, lon, lat FROM (
+  SELECT *, row_number() OVER (PARTITION BY plate ORDER BY fix_ts DESC, lon DESC, lat DESC) AS rn FROM fixes
+) WHERE rn = 1
+"""
+
+REGION_VEHICLE_PRESENCE_SQL = _FIXES + """
+SELECT date_trunc('hour', fix_ts) AS hour_start, count(DISTINCT plate) AS vehicles, count(*) AS fixes
+FROM fixes WHERE lon BETWEEN 113.902 AND 113.99 AND lat BETWEEN 22.481 AND 22.555 GROUP BY 1
+"""
+
+REGION_DWELL_TIME_SQL = _ORDERED + """
+SELECT plate, CAST(p_ts AS DATE) AS fix_date, sum(date_diff('second', p_ts, fix_ts)) AS inside_s
+FROM ordered
+WHERE p_ts IS NOT NULL AND date_diff('second', p_ts, fix_ts) <= 300
+  AND lon BETWEEN 113.902 AND 113.99 AND lat BETWEEN 22.481 AND 22.555
+  AND p_lon BETWEEN 113.902 AND 113.99 AND p_lat BETWEEN 22.481 AND 22.555
+GROUP BY 1, 2 HAVING sum(date_diff('second', p_ts, fix_ts)) > 0
+"""

@@ -279,3 +279,130 @@ def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Plates present in only one of the two feeds."""
     fd = Feeds.at(spark, root)
     return coverage(fd.fixes(), fd.trips(SERVICE_DATE))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+from .feed_sql import (
+    GPS_PARSED_CTE,
+    LAST_PROBE_ENDS_CTE,
+    METER_PARSED_CTE,
+    NEAREST_ENDS_CTE,
+    OD_COLUMN_LIST,
+    OD_FROM_MATCHED,
+    TRIPS_ALL_DAYS_CTE,
+    TRIPS_ON_DAY_CTE,
+    haversine_sql,
+    with_ctes,
+)
+
+_NEAREST_OD = with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ON_DAY_CTE, NEAREST_ENDS_CTE, OD_FROM_MATCHED)
+
+STALE_MATCH_TRIPS_SQL = _NEAREST_OD + f"""
+SELECT {OD_COLUMN_LIST},
+       abs(date_diff('second', pickup_ts, pickup_fix_ts)) AS pickup_gap_s,
+       abs(date_diff('second', dropoff_ts, dropoff_fix_ts)) AS dropoff_gap_s
+FROM od
+WHERE abs(date_diff('second', pickup_ts, pickup_fix_ts)) > 300
+   OR abs(date_diff('second', dropoff_ts, dropoff_fix_ts)) > 300
+"""
+
+IMPLAUSIBLE_TRIPS_SQL = _NEAREST_OD + f"""
+SELECT * FROM (
+  SELECT {OD_COLUMN_LIST}, duration_s <= 0 AS nonpositive_duration,
+    (pickup_lon = 0 AND pickup_lat = 0) OR (dropoff_lon = 0 AND dropoff_lat = 0) AS zero_position,
+    duration_s > 0 AND distance_km / (duration_s / 3600.0) > 120 AS too_fast
+  FROM od
+) WHERE nonpositive_duration OR zero_position OR too_fast
+"""
+
+MATCH_GAP_PROFILE_SQL = _NEAREST_OD + """
+SELECT side, CASE WHEN gap <= 0 THEN '0' WHEN gap <= 30 THEN '1-30' WHEN gap <= 120 THEN '31-120'
+                  WHEN gap <= 600 THEN '121-600' WHEN gap <= 3600 THEN '601-3600' ELSE '>3600' END AS gap_bucket,
+       count(*) AS trips
+FROM (SELECT 'pickup' AS side, abs(date_diff('second', pickup_ts, pickup_fix_ts)) AS gap FROM od
+      UNION ALL SELECT 'dropoff', abs(date_diff('second', dropoff_ts, dropoff_fix_ts)) FROM od)
+GROUP BY 1, 2
+"""
+
+FEED_COVERAGE_SQL = with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ON_DAY_CTE) + """
+SELECT coalesce(g.plate, m.plate) AS plate, g.n IS NOT NULL AS in_gps,
+       coalesce(g.n, 0) AS n_fixes, coalesce(m.n, 0) AS n_trips
+FROM (SELECT plate, count(*) AS n FROM fixes GROUP BY 1) g
+FULL OUTER JOIN (SELECT plate, count(*) AS n FROM trips GROUP BY 1) m ON g.plate = m.plate
+WHERE g.plate IS NULL OR m.plate IS NULL
+"""
+
+MATCH_MODE_DIFF_SQL = (
+    with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ON_DAY_CTE, LAST_PROBE_ENDS_CTE).rstrip()
+    + """
+, near_ranked AS (
+  SELECT e.plate, e.t, x.fix_ts, x.lon, x.lat,
+    row_number() OVER (PARTITION BY e.plate, e.t
+                       ORDER BY abs(date_diff('second', e.t, x.fix_ts)), x.fix_ts, x.lon, x.lat) AS rn
+  FROM ends e JOIN fixes x ON x.plate = e.plate
+),
+near AS (SELECT plate, t, fix_ts, lon, lat FROM near_ranked WHERE rn = 1),
+sides AS (
+  SELECT *, 'pickup' AS side, pickup_ts AS t FROM trips
+  UNION ALL SELECT *, 'dropoff' AS side, dropoff_ts AS t FROM trips
+)
+SELECT s.plate, s.pickup_ts, s.dropoff_ts, s.unit_price_minor, s.distance_m, s.meter_time, s.fare_minor,
+       s.empty_distance_m, s.side,
+       n.fix_ts AS near_fix_ts, n.lon AS near_lon, n.lat AS near_lat,
+       abs(date_diff('second', s.t, n.fix_ts)) AS near_gap_s,
+       p.fix_ts AS probe_fix_ts, p.lon AS probe_lon, p.lat AS probe_lat,
+       abs(date_diff('second', s.t, p.fix_ts)) AS probe_gap_s
+FROM sides s JOIN near n ON n.plate = s.plate AND n.t = s.t
+JOIN matched p ON p.plate = s.plate AND p.t = s.t
+WHERE n.fix_ts <> p.fix_ts OR n.lon <> p.lon OR n.lat <> p.lat
+"""
+)
+
+DEADHEAD_SEGMENTS_SQL = (
+    with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ALL_DAYS_CTE, NEAREST_ENDS_CTE, OD_FROM_MATCHED).rstrip()
+    + f"""
+, rows_ AS (SELECT DISTINCT {OD_COLUMN_LIST} FROM od),
+ordered AS (
+  SELECT *, lag(dropoff_ts) OVER w AS p_ts, lag(dropoff_lon) OVER w AS p_lon, lag(dropoff_lat) OVER w AS p_lat
+  FROM rows_ WINDOW w AS (PARTITION BY plate ORDER BY pickup_ts, dropoff_ts, pickup_lon, pickup_lat,
+                          dropoff_lon, dropoff_lat, distance_km, fare, duration_s)
+)
+SELECT plate, p_ts AS prev_dropoff_ts, pickup_ts AS next_pickup_ts,
+       date_diff('second', p_ts, pickup_ts) AS idle_s,
+       {haversine_sql('p_lon', 'p_lat', 'pickup_lon', 'pickup_lat')} AS straight_km
+FROM ordered WHERE p_ts IS NOT NULL
+"""
+)
+
+GPS_OCCUPANCY_SHARE_SQL = with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE) + """
+SELECT plate, fix_date, count(*) AS fixes, count(*) FILTER (WHERE occ) AS occupied,
+       count(*) FILTER (WHERE occ) / count(*) AS share
+FROM (SELECT f.plate, CAST(f.fix_ts AS DATE) AS fix_date,
+             EXISTS (SELECT 1 FROM all_trips t WHERE t.plate = f.plate
+                     AND f.fix_ts BETWEEN t.pickup_ts AND t.dropoff_ts) AS occ
+      FROM fixes f)
+GROUP BY 1, 2
+"""
+
+METER_VS_GPS_DISTANCE_SQL = with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ON_DAY_CTE).rstrip() + f"""
+, good AS (SELECT * FROM trips WHERE date_diff('second', pickup_ts, dropoff_ts) > 0
+           AND plate IN (SELECT plate FROM fixes)),
+path AS (
+  SELECT g.*, x.fix_ts, x.lon, x.lat,
+    lag(x.lon) OVER w AS p_lon, lag(x.lat) OVER w AS p_lat
+  FROM good g JOIN fixes x ON x.plate = g.plate AND x.fix_ts BETWEEN g.pickup_ts AND g.dropoff_ts
+  WINDOW w AS (PARTITION BY g.plate, g.pickup_ts, g.dropoff_ts, g.unit_price_minor, g.distance_m, g.meter_time,
+               g.fare_minor, g.empty_distance_m ORDER BY x.fix_ts, x.lon, x.lat)
+),
+per_trip AS (
+  SELECT plate, pickup_ts, dropoff_ts, unit_price_minor, distance_m, meter_time, fare_minor, empty_distance_m,
+         count(*) AS n_fixes,
+         coalesce(sum(CASE WHEN p_lon IS NOT NULL THEN {haversine_sql('p_lon', 'p_lat', 'lon', 'lat')} END), 0.0) AS gps_km
+  FROM path GROUP BY ALL
+)
+SELECT g.*, coalesce(p.n_fixes, 0) AS n_fixes, coalesce(p.gps_km, 0.0) AS gps_km, g.distance_m / 1000 AS meter_km,
+       CASE WHEN coalesce(p.gps_km, 0.0) <> 0 THEN (g.distance_m / 1000) / p.gps_km END AS ratio
+FROM good g LEFT JOIN per_trip p USING (plate, pickup_ts, dropoff_ts, unit_price_minor, distance_m, meter_time,
+                                        fare_minor, empty_distance_m)
+"""

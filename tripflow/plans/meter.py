@@ -236,3 +236,67 @@ def vehicle_trips(spark: SparkSession, root: str) -> DataFrame:
 def fare_rule_audit(spark: SparkSession, root: str) -> DataFrame:
     """Meter lines counted by their lexical and numeric fare-rule class."""
     return fare_rule_classes(Feeds.at(spark, root, gps=False).meter)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+from .feed_sql import METER_PARSED_CTE, with_ctes
+
+_ALL = with_ctes(METER_PARSED_CTE)
+
+DAILY_TRIP_STATS_SQL = _ALL + """
+SELECT CAST(dropoff_ts AS DATE) AS service_date, count(*) AS trips, count(DISTINCT plate) AS vehicles,
+       sum(fare_minor / 100) AS fare_total, sum(distance_m / 1000) AS distance_km_total,
+       avg(date_diff('second', pickup_ts, dropoff_ts)) AS mean_duration_s
+FROM all_trips GROUP BY 1
+"""
+
+VEHICLE_DAILY_SUMMARY_SQL = _ALL + """
+SELECT plate, CAST(dropoff_ts AS DATE) AS service_date, count(*) AS trips,
+       sum(fare_minor / 100) AS fare_total, sum(distance_m / 1000) AS paid_km,
+       sum(empty_distance_m / 1000) AS empty_km,
+       coalesce(sum(CASE WHEN date_diff('second', pickup_ts, dropoff_ts) > 0
+                         THEN date_diff('second', pickup_ts, dropoff_ts) END), 0) AS hired_s
+FROM all_trips GROUP BY 1, 2
+"""
+
+HOURLY_SPEED_PROFILE_SQL = _ALL + """
+SELECT CAST(hour(pickup_ts) AS INTEGER) AS pickup_hour, count(*) AS trips,
+       avg((distance_m / 1000) / (date_diff('second', pickup_ts, dropoff_ts) / 3600.0)) AS mean_speed_kmh,
+       avg(date_diff('second', pickup_ts, dropoff_ts)) AS mean_duration_s
+FROM all_trips WHERE date_diff('second', pickup_ts, dropoff_ts) > 0 GROUP BY 1
+"""
+
+TOP_EARNING_VEHICLES_SQL = with_ctes(METER_PARSED_CTE) + """
+SELECT service_date, vehicle_rank, plate, fare_total, trips FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY service_date ORDER BY fare_total DESC, plate) AS INTEGER) AS vehicle_rank
+  FROM (SELECT plate, CAST(dropoff_ts AS DATE) AS service_date, sum(fare_minor / 100) AS fare_total, count(*) AS trips
+        FROM all_trips GROUP BY 1, 2)
+) WHERE vehicle_rank <= 20
+"""
+
+EMPTY_RUNNING_SHARE_SQL = _ALL + """
+SELECT service_date, pickup_hour, empty_km, paid_km,
+       CASE WHEN empty_km + paid_km <> 0 THEN empty_km / (empty_km + paid_km) END AS empty_share
+FROM (SELECT CAST(dropoff_ts AS DATE) AS service_date, CAST(hour(pickup_ts) AS INTEGER) AS pickup_hour,
+             sum(empty_distance_m / 1000) AS empty_km, sum(distance_m / 1000) AS paid_km
+      FROM all_trips GROUP BY 1, 2)
+"""
+
+FARE_RULE_AUDIT_SQL = _ALL + """
+SELECT CASE WHEN status = 'repaired' THEN 'unscaled' ELSE status END AS lexical_class,
+       CASE WHEN numeric_status = 'repaired' THEN 'unscaled' ELSE numeric_status END AS numeric_class,
+       count(*) AS lines
+FROM meter_lines WHERE status <> 'bad' GROUP BY 1, 2
+"""
+
+TRIP_OVERLAPS_SQL = _ALL + """
+, good AS (SELECT * FROM all_trips WHERE date_diff('second', pickup_ts, dropoff_ts) > 0)
+SELECT a.plate, a.pickup_ts AS a_pickup_ts, a.dropoff_ts AS a_dropoff_ts,
+       b.pickup_ts AS b_pickup_ts, b.dropoff_ts AS b_dropoff_ts,
+       date_diff('second', greatest(a.pickup_ts, b.pickup_ts), least(a.dropoff_ts, b.dropoff_ts)) AS overlap_s
+FROM good a JOIN good b ON a.plate = b.plate
+ AND (a.pickup_ts, a.dropoff_ts, a.unit_price_minor, a.distance_m, a.meter_time, a.fare_minor, a.empty_distance_m)
+   < (b.pickup_ts, b.dropoff_ts, b.unit_price_minor, b.distance_m, b.meter_time, b.fare_minor, b.empty_distance_m)
+ AND a.pickup_ts < b.dropoff_ts AND b.pickup_ts < a.dropoff_ts
+"""

@@ -282,6 +282,7 @@ from .feed_sql import (
     NEAREST_ENDS_CTE,
     OD_COLUMN_LIST,
     OD_FROM_MATCHED,
+    TRIPS_ON_DAY_CTE,
     with_ctes,
 )
 
@@ -291,7 +292,7 @@ UNION ALL
 SELECT substr(plate, 1, 7), lon * 10, lat * 10, fix_ts FROM gps_lines WHERE status = 'repaired'
 """
 
-CLEAN_TRIPS_SQL = with_ctes(METER_PARSED_CTE) + "SELECT * FROM trips"
+CLEAN_TRIPS_SQL = with_ctes(METER_PARSED_CTE, TRIPS_ON_DAY_CTE) + "SELECT * FROM trips"
 
 CLEAN_TRIPS_NUMERIC_SQL = with_ctes(METER_PARSED_CTE) + """
 SELECT DISTINCT plate, pickup_ts, dropoff_ts,
@@ -311,11 +312,11 @@ SELECT 'meter' AS feed, src_file, recv_ts, value, reason FROM meter_lines WHERE
 """
 
 OD_TRIPS_NEAREST_SQL = (
-    with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, NEAREST_ENDS_CTE, OD_FROM_MATCHED)
+    with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ON_DAY_CTE, NEAREST_ENDS_CTE, OD_FROM_MATCHED)
     + f"SELECT {OD_COLUMN_LIST} FROM od"
 )
 
 OD_TRIPS_LAST_PROBE_SQL = (
-    with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, LAST_PROBE_ENDS_CTE, OD_FROM_MATCHED)
+    with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ON_DAY_CTE, LAST_PROBE_ENDS_CTE, OD_FROM_MATCHED)
     + f"SELECT {OD_COLUMN_LIST} FROM od"
 )

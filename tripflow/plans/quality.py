@@ -49,3 +49,31 @@ def feed_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Good lines, lines of an earlier day and the longest landing delay per file."""
     return lateness(_feed_lines(Feeds.at(spark, root)))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+from .feed_sql import GPS_PARSED_CTE, METER_PARSED_CTE, with_ctes
+
+_LINES = with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE).rstrip() + """
+, lines AS (
+  SELECT 'gps' AS feed, src_file, recv_ts, value, status, fix_ts AS event_ts FROM gps_lines
+  UNION ALL
+  SELECT 'meter', src_file, recv_ts, value, status, dropoff_ts FROM meter_lines
+)
+"""
+
+FEED_QUALITY_SUMMARY_SQL = _LINES + """
+SELECT feed, src_file, count(*) AS lines, count(*) FILTER (WHERE status = 'bad') AS bad,
+       count(*) FILTER (WHERE status = 'repaired') AS repaired,
+       count(*) FILTER (WHERE status = 'dropped') AS dropped,
+       count(*) - count(DISTINCT value) AS repeats
+FROM lines GROUP BY 1, 2
+"""
+
+LATE_ARRIVALS_SQL = _LINES + """
+SELECT feed, src_file, count(*) AS good_lines,
+       count(*) FILTER (WHERE CAST(event_ts AS DATE) < strptime(regexp_extract(src_file, '([0-9]{8})', 1), '%Y%m%d')::DATE) AS late_lines,
+       max(CAST(floor(epoch(recv_ts)) AS BIGINT) - CAST(epoch(event_ts) AS BIGINT)) AS max_delay_s
+FROM lines WHERE status <> 'bad' GROUP BY 1, 2
+"""

@@ -169,3 +169,31 @@ def main(argv=None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# ---------------------------------------------------------------- reference SQL
+
+from .feed_sql import (
+    GPS_PARSED_CTE,
+    LAST_PROBE_ENDS_CTE,
+    METER_PARSED_CTE,
+    NEAREST_ENDS_CTE,
+    OD_COLUMN_LIST,
+    OD_FROM_MATCHED,
+    REGION_CTE,
+    TRIPS_ON_DAY_CTE,
+    with_ctes,
+)
+
+_NEAREST_OD = (GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ON_DAY_CTE, NEAREST_ENDS_CTE, OD_FROM_MATCHED)
+
+REGION_REPORT_NEAREST_SQL = with_ctes(*_NEAREST_OD, REGION_CTE) + f"SELECT {OD_COLUMN_LIST}, side, band FROM report"
+
+REGION_REPORT_LAST_PROBE_SQL = (
+    with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ON_DAY_CTE, LAST_PROBE_ENDS_CTE, OD_FROM_MATCHED, REGION_CTE)
+    + f"SELECT {OD_COLUMN_LIST}, side, band FROM report"
+)
+
+BAND_COUNTS_SQL = with_ctes(*_NEAREST_OD, REGION_CTE) + (
+    "SELECT side, band, count(*) AS trips, sum(fare) AS fare_total FROM report GROUP BY side, band"
+)

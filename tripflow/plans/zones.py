@@ -265,3 +265,72 @@ def zone_flow_components(spark: SparkSession, root: str) -> DataFrame:
 def od_band_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20140525) -> DataFrame:
     """A Bernoulli sample of the region report rows: each row kept with probability ``fraction``."""
     return region_report(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+from .feed_sql import (
+    GPS_PARSED_CTE,
+    METER_PARSED_CTE,
+    NEAREST_ENDS_CTE,
+    OD_COLUMN_LIST,
+    OD_FROM_MATCHED,
+    TRIPS_ALL_DAYS_CTE,
+    TRIPS_ON_DAY_CTE,
+    band_sql,
+    with_ctes,
+    zone_of_sql,
+)
+
+_NEAREST_OD = with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ON_DAY_CTE, NEAREST_ENDS_CTE, OD_FROM_MATCHED)
+
+ZONE_OD_MATRIX_SQL = _NEAREST_OD + f"""
+SELECT {zone_of_sql('pickup_lon', 'pickup_lat')} AS origin_zone_id,
+       {zone_of_sql('dropoff_lon', 'dropoff_lat')} AS dest_zone_id,
+       count(*) AS trips, sum(fare) AS fare_total, avg(distance_km) AS mean_distance_km
+FROM od GROUP BY 1, 2
+"""
+
+ZONE_HOURLY_PICKUPS_SQL = _NEAREST_OD + f"""
+SELECT {zone_of_sql('pickup_lon', 'pickup_lat')} AS zone_id, date_trunc('hour', pickup_ts) AS hour_start,
+       count(*) AS pickups
+FROM od GROUP BY 1, 2
+"""
+
+ZONE_INFLOW_OUTFLOW_SQL = with_ctes(
+    GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ALL_DAYS_CTE, NEAREST_ENDS_CTE, OD_FROM_MATCHED
+).rstrip() + f"""
+, dep AS (SELECT {zone_of_sql('pickup_lon', 'pickup_lat')} AS zone_id, date_trunc('hour', pickup_ts) AS hour_start,
+                 count(*) AS n FROM od GROUP BY 1, 2),
+arr AS (SELECT {zone_of_sql('dropoff_lon', 'dropoff_lat')} AS zone_id, date_trunc('hour', dropoff_ts) AS hour_start,
+               count(*) AS n FROM od GROUP BY 1, 2)
+SELECT coalesce(dep.zone_id, arr.zone_id) AS zone_id, coalesce(dep.hour_start, arr.hour_start) AS hour_start,
+       coalesce(dep.n, 0) AS departures, coalesce(arr.n, 0) AS arrivals,
+       coalesce(arr.n, 0) - coalesce(dep.n, 0) AS net
+FROM dep FULL OUTER JOIN arr ON dep.zone_id IS NOT DISTINCT FROM arr.zone_id AND dep.hour_start = arr.hour_start
+"""
+
+_GRID_SELECT = f"""
+SELECT {band_sql('pickup_ts')} AS band, CAST(floor(pickup_lon * 100) AS BIGINT) AS cell_x,
+       CAST(floor(pickup_lat * 100) AS BIGINT) AS cell_y, count(*) AS pickups
+FROM od GROUP BY 1, 2, 3
+"""
+
+PICKUP_HOTSPOT_GRID_SQL = _NEAREST_OD + _GRID_SELECT
+
+TOP_PICKUP_CELLS_SQL = _NEAREST_OD.rstrip() + f"""
+, grid AS ({_GRID_SELECT})
+SELECT band, cell_rank, cell_x, cell_y, pickups FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY band ORDER BY pickups DESC, cell_x, cell_y) AS INTEGER) AS cell_rank
+  FROM grid WHERE band IS NOT NULL
+) WHERE cell_rank <= 10
+"""
+
+ZONE_BAND_SLICES_SQL = _NEAREST_OD + f"""
+SELECT z.zone_id, s.plate, s.pickup_ts, s.pickup_lon, s.pickup_lat, s.dropoff_ts, s.dropoff_lon, s.dropoff_lat,
+       s.distance_km, s.fare, s.duration_s, s.side, s.band
+FROM (SELECT {OD_COLUMN_LIST}, 'pickup' AS side, pickup_lon AS x, pickup_lat AS y, {band_sql('pickup_ts')} AS band FROM od
+      UNION ALL
+      SELECT {OD_COLUMN_LIST}, 'dropoff', dropoff_lon, dropoff_lat, {band_sql('dropoff_ts')} FROM od) s
+JOIN zones z ON s.x BETWEEN z.lon_min AND z.lon_max AND s.y BETWEEN z.lat_min AND z.lat_max
+"""
