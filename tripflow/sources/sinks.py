@@ -65,3 +65,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a finished folder into place; the move is what commits it."""
+    fs, jsrc = _fs_path(spark, src)
+    _, jdst = _fs_path(spark, dst)
+    fs.mkdirs(jdst.getParent())
+    if not fs.rename(jsrc, jdst):
+        raise IOError(f"could not move {src} to {dst}")
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jpath)]
