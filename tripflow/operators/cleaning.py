@@ -155,6 +155,11 @@ def clean_gps(parsed: DataFrame) -> DataFrame:
     return grouped.select(*FIX_COLUMNS, F.explode(F.array_repeat(F.lit(0), copies))).select(*FIX_COLUMNS)
 
 
+def distinct_fixes_rows(parsed: DataFrame) -> DataFrame:
+    """Cleaned fixes of normal and repaired lines, before de-duplication."""
+    return _fix_columns(parsed).select(*FIX_COLUMNS)
+
+
 def distinct_fixes(parsed: DataFrame) -> DataFrame:
     """Distinct cleaned fixes ``(plate, lon, lat, fix_ts)`` -- the vehicle tracks.
 
