@@ -33,6 +33,12 @@ def _bucketed(df: DataFrame, bucket_s: int) -> DataFrame:
     return df.withColumn("_b", F.floor(F.col("_s") / F.lit(bucket_s)))
 
 
+def _payload(lookups: DataFrame, by: str, on: str):
+    """Lookup columns other than the key and time, carried through as one struct."""
+    carry = [c for c in lookups.columns if c not in (by, on)]
+    return carry, (F.struct(*carry) if carry else F.lit(None).cast("struct<_none:int>"))
+
+
 def nearest_fix(
     lookups: DataFrame,
     fixes: DataFrame,
@@ -42,26 +48,37 @@ def nearest_fix(
 ) -> DataFrame:
     """Attach to each ``(by, on)`` lookup row the nearest fix in time.
 
-    ``fixes`` has ``by, fix_ts, lon, lat``. Returns ``by, on, fix_ts, lon,
-    lat`` for every lookup whose key has at least one fix; others are
-    dropped. The gap is unlimited.
+    ``fixes`` has ``by, fix_ts, lon, lat`` (repeats allowed). Returns every
+    lookup row (all its columns) whose key has at least one fix, with
+    ``fix_ts, lon, lat`` of the chosen fix; others are dropped. The gap is
+    unlimited.
     """
+    carry, payload = _payload(lookups, by, on)
     # One fix per key and second: the smallest (lon, lat) wins a shared second.
-    per_second = fixes.groupBy(by, "fix_ts").agg(F.min(F.struct("lon", "lat")).alias("_p"))
+    # Keys never match a null; filtering them here makes both uses of this
+    # table identical, so Spark computes it once and reuses its shuffle.
+    per_second = (
+        fixes.where(F.col(by).isNotNull())
+        .groupBy(by, "fix_ts")
+        .agg(F.min(F.struct("lon", "lat")).alias("_p"))
+    )
     fix_struct = F.struct(F.col("fix_ts"), F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"))
+    lookups = lookups.where(F.col(by).isNotNull())
+    lk = lookups.select(
+        F.col(by),
+        epoch_seconds(F.col(on)).alias("_s"),
+        F.lit(1).alias("_k"),
+        F.lit(None).cast("struct<fix_ts:timestamp_ntz,lon:double,lat:double>").alias("_fix"),
+        F.col(on).alias("_t"),
+        payload.alias("_pl"),
+    )
     fx = per_second.select(
         F.col(by),
         epoch_seconds(F.col("fix_ts")).alias("_s"),
         F.lit(0).alias("_k"),
         fix_struct.alias("_fix"),
         F.lit(None).cast("timestamp_ntz").alias("_t"),
-    )
-    lk = lookups.select(
-        F.col(by),
-        epoch_seconds(F.col(on)).alias("_s"),
-        F.lit(1).alias("_k"),
-        F.lit(None).cast(fx.schema["_fix"].dataType).alias("_fix"),
-        F.col(on).alias("_t"),
+        F.lit(None).cast(lk.schema["_pl"].dataType).alias("_pl"),
     )
     u = _bucketed(fx.unionByName(lk), bucket_s)
 
@@ -78,8 +95,23 @@ def nearest_fix(
 
     # Across buckets: the last fix of the nearest earlier bucket holding one,
     # and the first fix of the nearest later one, for buckets with lookups.
-    summary = u.groupBy(by, "_b").agg(
-        F.max("_fix").alias("_last"), F.min("_fix").alias("_first"), F.max("_k").alias("_has_lookup")
+    # Built from the per-second fixes (shared with the union above, so their
+    # shuffle is reused) and the lookups' buckets; one row per key and bucket.
+    fix_buckets = per_second.select(
+        F.col(by), F.floor(epoch_seconds(F.col("fix_ts")) / F.lit(bucket_s)).alias("_b"), fix_struct.alias("_fix")
+    ).groupBy(by, "_b").agg(F.max("_fix").alias("_last"), F.min("_fix").alias("_first"), F.lit(0).alias("_has_lookup"))
+    lookup_buckets = (
+        lookups.select(F.col(by), F.floor(epoch_seconds(F.col(on)) / F.lit(bucket_s)).alias("_b"))
+        .distinct()
+        .select(
+            by, "_b",
+            F.lit(None).cast(fx.schema["_fix"].dataType).alias("_last"),
+            F.lit(None).cast(fx.schema["_fix"].dataType).alias("_first"),
+            F.lit(1).alias("_has_lookup"),
+        )
+    )
+    summary = fix_buckets.unionByName(lookup_buckets).groupBy(by, "_b").agg(
+        F.max("_last").alias("_last"), F.min("_first").alias("_first"), F.max("_has_lookup").alias("_has_lookup")
     )
     by_key = Window.partitionBy(by)
     before = by_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,9 +135,9 @@ def nearest_fix(
         .otherwise(nxt)
     )
     return (
-        joined.select(F.col(by), F.col("_t").alias(on), chosen.alias("_m"))
+        joined.select(F.col(by), F.col("_t").alias(on), "_pl", chosen.alias("_m"))
         .where(F.col("_m").isNotNull())
-        .select(by, on, *[F.col("_m").getField(c).alias(c) for c in _FIX])
+        .select(by, on, *[F.col("_pl").getField(c).alias(c) for c in carry], *[F.col("_m").getField(c).alias(c) for c in _FIX])
     )
 
 
@@ -141,16 +173,19 @@ def last_probe_fix(
     fix ``mid`` has the lookup's time, and otherwise halves towards it; the
     lookup takes fix ``mid`` as it was when the loop ended. Only three counts
     per lookup decide the result, so no track is ever materialised.
+    ``fixes`` must be distinct; lookup rows keep all their columns.
     """
-    fx = fixes.select(
-        F.col(by), epoch_seconds(F.col("fix_ts")).alias("_s"), F.lit(0).alias("_k"),
-        "fix_ts", "lon", "lat", F.lit(None).cast("timestamp_ntz").alias("_t"),
-    )
+    carry, payload = _payload(lookups, by, on)
     lk = lookups.select(
         F.col(by), epoch_seconds(F.col(on)).alias("_s"), F.lit(1).alias("_k"),
         F.lit(None).cast("timestamp_ntz").alias("fix_ts"),
         F.lit(None).cast("double").alias("lon"), F.lit(None).cast("double").alias("lat"),
-        F.col(on).alias("_t"),
+        F.col(on).alias("_t"), payload.alias("_pl"),
+    )
+    fx = fixes.select(
+        F.col(by), epoch_seconds(F.col("fix_ts")).alias("_s"), F.lit(0).alias("_k"),
+        "fix_ts", "lon", "lat", F.lit(None).cast("timestamp_ntz").alias("_t"),
+        F.lit(None).cast(lk.schema["_pl"].dataType).alias("_pl"),
     )
     u = _bucketed(fx.unionByName(lk), bucket_s)
     is_fix = 1 - F.col("_k")
@@ -182,6 +217,8 @@ def last_probe_fix(
         placed.where((F.col("_k") == 1) & (F.col("_n") > 0))
         .withColumn("_le", F.col("_before") + F.col("_upto"))
         .withColumn("_lt", F.col("_le") - F.col("_eq"))
-        .select(F.col(by), F.col("_t").alias(on), F.expr(_LAST_PROBE).alias("_pos"))
+        .select(F.col(by), F.col("_t").alias(on), "_pl", F.expr(_LAST_PROBE).alias("_pos"))
+    )
+    return probes.join(numbered, [by, "_pos"]).select(
+        by, on, *[F.col("_pl").getField(c).alias(c) for c in carry], *_FIX
     )
-    return probes.join(numbered, [by, "_pos"]).select(by, on, *_FIX)

@@ -43,31 +43,40 @@ def match_ends(
     """Trips with the fix matched to each end.
 
     Adds ``pickup_fix_ts, pickup_lon, pickup_lat`` and the same for the
-    drop-off. Trips whose plate has no fix are dropped. The distinct
-    ``(plate, instant)`` pairs of both ends are matched once and joined back,
-    so both ends of all trips share one pass over the tracks.
+    drop-off. Trips whose plate has no fix are dropped. Each trip becomes two
+    lookup rows that carry the trip through the match, and the two ends are
+    put back together by one aggregation on the trip, so the trips and the
+    tracks are each read once.
     """
     matcher = {NEAREST: nearest_fix, LAST_PROBE: last_probe_fix}.get(match)
     if matcher is None:
         raise ValueError(f"unknown match {match!r}")
-    instants = (
-        trips.select("plate", F.col("pickup_ts").alias("t"))
-        .unionByName(trips.select("plate", F.col("dropoff_ts").alias("t")))
-        .distinct()
+    trip_fields = [c for c in trips.columns if c != "plate"]
+    ends = trips.select(
+        "plate",
+        *trip_fields,
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("_side"), F.col("pickup_ts").alias("t")),
+                F.struct(F.lit(1).alias("_side"), F.col("dropoff_ts").alias("t")),
+            )
+        ).alias("_e"),
+    ).select("plate", *[F.col(c).alias(f"_trip_{c}") for c in trip_fields], "_e._side", "_e.t")
+    matched = matcher(ends, fixes, by="plate", on="t", bucket_s=bucket_s)
+    fix = F.struct("fix_ts", "lon", "lat")
+    whole = matched.groupBy("plate", *[f"_trip_{c}" for c in trip_fields]).agg(
+        F.max(F.when(F.col("_side") == 0, fix)).alias("_p"),
+        F.max(F.when(F.col("_side") == 1, fix)).alias("_d"),
     )
-    matched = matcher(instants, fixes, by="plate", on="t", bucket_s=bucket_s)
-
-    def end(side: str) -> DataFrame:
-        return matched.select(
-            "plate",
-            F.col("t").alias(f"{side}_ts"),
-            F.col("fix_ts").alias(f"{side}_fix_ts"),
-            F.col("lon").alias(f"{side}_lon"),
-            F.col("lat").alias(f"{side}_lat"),
-        )
-
-    return trips.join(end("pickup"), ["plate", "pickup_ts"]).join(
-        end("dropoff"), ["plate", "dropoff_ts"]
+    return whole.where(F.col("_p").isNotNull() & F.col("_d").isNotNull()).select(
+        "plate",
+        *[F.col(f"_trip_{c}").alias(c) for c in trip_fields],
+        F.col("_p.fix_ts").alias("pickup_fix_ts"),
+        F.col("_p.lon").alias("pickup_lon"),
+        F.col("_p.lat").alias("pickup_lat"),
+        F.col("_d.fix_ts").alias("dropoff_fix_ts"),
+        F.col("_d.lon").alias("dropoff_lon"),
+        F.col("_d.lat").alias("dropoff_lat"),
     )
 
 
