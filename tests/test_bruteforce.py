@@ -186,3 +186,32 @@ def test_zone_flow_components(spark, fd):
             ra, rb = find(a), find(b)
             parent[max(ra, rb)] = min(ra, rb)
     assert got == {z: find(z) for z in got}
+
+
+def test_density_clusters_match_union_find(spark):
+    od = Feeds.at(spark, sf_dir("sf0.1")).od().cache()
+    got = zones.density_clusters(od).toPandas()
+    pts = od.select("pickup_lon", "pickup_lat").toPandas()
+    cx = np.floor(pts.pickup_lon / zones.DENSITY_CELL_DEG).astype(int)
+    cy = np.floor(pts.pickup_lat / zones.DENSITY_CELL_DEG).astype(int)
+    counts = collections.Counter(zip(cx, cy))
+    dense = {c for c, n in counts.items() if n >= zones.DENSITY_MIN_PICKUPS}
+    parent = {c: c for c in dense}
+
+    def find(c):
+        while parent[c] != c:
+            c = parent[c]
+        return c
+
+    for x, y in dense:
+        for dx in (-1, 0, 1):
+            for dy in (-1, 0, 1):
+                other = (x + dx, y + dy)
+                if other in dense:
+                    a, b = find((x, y)), find(other)
+                    parent[max(a, b)] = min(a, b)
+    sizes = collections.Counter()
+    for c in dense:
+        sizes[find(c)] += counts[c]
+    assert sorted(got.pickups) == sorted(sizes.values())
+    assert sorted(got.cells) == sorted(collections.Counter(find(c) for c in dense).values())

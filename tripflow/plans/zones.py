@@ -334,3 +334,55 @@ FROM (SELECT {OD_COLUMN_LIST}, 'pickup' AS side, pickup_lon AS x, pickup_lat AS
       SELECT {OD_COLUMN_LIST}, 'dropoff', dropoff_lon, dropoff_lat, {band_sql('dropoff_ts')} FROM od) s
 JOIN zones z ON s.x BETWEEN z.lon_min AND z.lon_max AND s.y BETWEEN z.lat_min AND z.lat_max
 """
+
+
+# Density clustering: grid cell width in degrees and pickups that make a cell dense.
+DENSITY_CELL_DEG = 0.005
+DENSITY_MIN_PICKUPS = 5
+
+
+def density_clusters(od: DataFrame, cell_deg: float = DENSITY_CELL_DEG, min_pickups: int = DENSITY_MIN_PICKUPS) -> DataFrame:
+    """Clusters of pickups of any shape: connected groups of dense grid cells.
+
+    A cell of ``cell_deg`` degrees is dense when it holds at least
+    ``min_pickups`` pickups; dense cells touching at an edge or corner form
+    one cluster (found by the same label propagation as
+    :func:`components`). Pickups in sparse cells are noise and left out.
+    Returns one row per cluster: its id (smallest cell key), pickups,
+    cells and mean position.
+    """
+    pts = od.select(
+        "pickup_lon", "pickup_lat",
+        F.floor(F.col("pickup_lon") / cell_deg).alias("cx"),
+        F.floor(F.col("pickup_lat") / cell_deg).alias("cy"),
+    )
+    cells = pts.groupBy("cx", "cy").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("pickup_lon").alias("slon"), F.sum("pickup_lat").alias("slat")
+    ).where(F.col("n") >= min_pickups)
+    # A cell key that orders like (cx, cy) for the label propagation.
+    keyed = cells.withColumn("zone_id", F.col("cx") * F.lit(10_000_000) + F.col("cy"))
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy])
+    nbr = keyed.select("zone_id", "cx", "cy", F.explode(offsets).alias("o")).select(
+        F.col("zone_id").alias("src"),
+        (F.col("cx") + F.col("o.dx")).alias("ncx"),
+        (F.col("cy") + F.col("o.dy")).alias("ncy"),
+    )
+    links = nbr.join(
+        keyed.select(F.col("zone_id").alias("dst"), F.col("cx").alias("ncx"), F.col("cy").alias("ncy")), ["ncx", "ncy"]
+    ).select("src", "dst")
+    labels = components(links, keyed.select("zone_id"))
+    return (
+        keyed.join(labels, "zone_id")
+        .groupBy(F.col("component_id").alias("cluster_id"))
+        .agg(
+            F.sum("n").alias("pickups"),
+            F.count(F.lit(1)).alias("cells"),
+            (F.sum("slon") / F.sum("n")).alias("centre_lon"),
+            (F.sum("slat") / F.sum("n")).alias("centre_lat"),
+        )
+    )
+
+
+def pickup_density_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Dense clusters of the service day's pickup points, noise left out."""
+    return density_clusters(_od(spark, root))
