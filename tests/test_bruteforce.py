@@ -215,3 +215,33 @@ def test_density_clusters_match_union_find(spark):
         sizes[find(c)] += counts[c]
     assert sorted(got.pickups) == sorted(sizes.values())
     assert sorted(got.cells) == sorted(collections.Counter(find(c) for c in dense).values())
+
+
+def test_stay_points_equal_the_sequential_scan(spark, fixes):
+    from tripflow.plans import stays
+
+    got = stays.stay_points(spark, sf_dir("sf0.001")).toPandas()
+    fx = Feeds.at(spark, sf_dir("sf0.001"), meter=False).fixes().toPandas().sort_values(["plate", "fix_ts", "lon", "lat"])
+
+    def km(a, b, c, d):
+        p1, p2 = math.radians(b), math.radians(d)
+        x = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((math.radians(c) - math.radians(a)) / 2) ** 2
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(x)))
+
+    expected = []
+    for plate, g in fx.groupby("plate"):
+        rows = list(g.itertuples())
+        i = 0
+        while i < len(rows):
+            j = i + 1
+            while j < len(rows) and km(rows[i].lon, rows[i].lat, rows[j].lon, rows[j].lat) <= 0.2:
+                j += 1
+            if (rows[j - 1].fix_ts - rows[i].fix_ts).total_seconds() >= 600:
+                seg = rows[i:j]
+                expected.append((plate, rows[i].fix_ts, rows[j - 1].fix_ts, j - i,
+                                 round(sum(r.lon for r in seg) / len(seg), 7), round(sum(r.lat for r in seg) / len(seg), 7)))
+                i = j
+            else:
+                i += 1
+    mine = sorted((r.plate, r.start_ts, r.end_ts, r.n_fixes, round(r.lon, 7), round(r.lat, 7)) for r in got.itertuples())
+    assert mine == sorted(expected)
