@@ -239,9 +239,11 @@ def test_stay_points_equal_the_sequential_scan(spark, fixes):
             if (rows[j - 1].fix_ts - rows[i].fix_ts).total_seconds() >= 600:
                 seg = rows[i:j]
                 expected.append((plate, rows[i].fix_ts, rows[j - 1].fix_ts, j - i,
-                                 round(sum(r.lon for r in seg) / len(seg), 7), round(sum(r.lat for r in seg) / len(seg), 7)))
+                                 sum(r.lon for r in seg) / len(seg), sum(r.lat for r in seg) / len(seg)))
                 i = j
             else:
                 i += 1
-    mine = sorted((r.plate, r.start_ts, r.end_ts, r.n_fixes, round(r.lon, 7), round(r.lat, 7)) for r in got.itertuples())
-    assert mine == sorted(expected)
+    mine = sorted((r.plate, r.start_ts, r.end_ts, r.n_fixes, r.lon, r.lat) for r in got.itertuples())
+    expected.sort()
+    assert [m[:4] for m in mine] == [e[:4] for e in expected]
+    assert all(math.isclose(m[4], e[4], rel_tol=1e-12) and math.isclose(m[5], e[5], rel_tol=1e-12) for m, e in zip(mine, expected))
