@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tripflow.operators import cleaning
 from tripflow.operators.zones import with_zone
 from tripflow.plans import gps, matching, meter, report, zones
 from tripflow.plans.od import Feeds, all_dates_od

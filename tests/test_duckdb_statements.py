@@ -54,7 +54,7 @@ def duck():
 
 
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
-def test_query_matches_reference_sql(spark, duck, query, sql):
+def test_query_matches_duckdb_statement(spark, duck, query, sql):
     actual = query(spark, sf_dir("sf0.01")).toPandas()
     expected = duck.execute(sql).df()
     expected.columns = list(actual.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import cleaning
 from tripflow.plans import history, od, report
 from tripflow.plans.matching import ALL_DATES
-from tripflow.plans.od import Feeds, all_dates_od, od_export, od_import
+from tripflow.plans.od import Feeds, od_export, od_import
 
 from .conftest import assert_same_rows, sf_dir
 

@@ -12,8 +12,8 @@ it). Nothing is collected per vehicle.
   goes to the earlier fix, and of several fixes in one second the one with
   the smallest ``(lon, lat)`` wins.
 * :func:`last_probe_fix` -- the fix a binary search over the vehicle's
-  ordered track visits last. It is not always the nearest one; it
-  reproduces the matching of the original job.
+  ordered track visits last. It is not always the nearest one; it is kept
+  for results comparable with reports made by that search.
 """
 
 from __future__ import annotations

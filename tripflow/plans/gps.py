@@ -8,7 +8,7 @@ split over time buckets instead of one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import NANSHAN, Box, haversine_km
@@ -203,7 +203,7 @@ def approx_heavy_plates(spark: SparkSession, root: str, support: float = 0.01) -
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 from .feed_sql import GPS_PARSED_CTE, haversine_sql, with_ctes
 

@@ -19,7 +19,7 @@ from ..operators import cleaning
 from ..sources import sinks
 from ..sources.feeds import file_date
 from .matching import ALL_DATES
-from .od import NEAREST, OD_COLUMNS, SERVICE_DATE, Feeds, match_ends, od_measures
+from .od import NEAREST, SERVICE_DATE, Feeds, match_ends, od_measures
 from .report import REPORT_COLUMNS, region_report_rows, region_slices
 
 TRIP_COLUMNS = cleaning.TRIP_COLUMNS

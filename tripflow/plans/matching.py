@@ -16,7 +16,7 @@ from ..functions.timecols import seconds_between
 from ..operators import cleaning
 from ..operators.sequence import previous_row, time_bucket
 from ..operators.timematch import last_probe_fix, nearest_fix
-from .od import NEAREST, OD_COLUMNS, SERVICE_DATE, Feeds, all_dates_od, match_ends, od_measures
+from .od import NEAREST, OD_COLUMNS, SERVICE_DATE, Feeds, all_dates_od, od_measures
 
 TRIP_COLUMNS = cleaning.TRIP_COLUMNS
 SIDES = ("pickup", "dropoff")
@@ -72,7 +72,9 @@ def stale_matches(matched: DataFrame, limit_s: int = STALE_GAP_S) -> DataFrame:
 
 def implausible(od: DataFrame, max_kmh: float = MAX_TRIP_SPEED_KMH) -> DataFrame:
     d = F.col("duration_s")
-    zero = lambda s: (F.col(f"{s}_lon") == 0) & (F.col(f"{s}_lat") == 0)
+    def zero(s: str) -> Column:
+        return (F.col(f"{s}_lon") == 0) & (F.col(f"{s}_lat") == 0)
+
     flagged = od.select(
         *OD_COLUMNS,
         (d <= 0).alias("nonpositive_duration"),
@@ -281,7 +283,7 @@ def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
     return coverage(fd.fixes(), fd.trips(SERVICE_DATE))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 from .feed_sql import (
     GPS_PARSED_CTE,

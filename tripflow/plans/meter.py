@@ -174,7 +174,9 @@ def trip_lists(trips: DataFrame) -> DataFrame:
 
 
 def fare_rule_classes(parsed_meter: DataFrame) -> DataFrame:
-    cls = lambda c: F.when(c == "repaired", "unscaled").otherwise(c)
+    def cls(c: Column) -> Column:
+        return F.when(c == "repaired", "unscaled").otherwise(c)
+
     return (
         parsed_meter.where(F.col("status") != "bad")
         .groupBy(
@@ -238,7 +240,7 @@ def fare_rule_audit(spark: SparkSession, root: str) -> DataFrame:
     return fare_rule_classes(Feeds.at(spark, root, gps=False).meter)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 from .feed_sql import METER_PARSED_CTE, with_ctes
 

@@ -282,7 +282,7 @@ def od_import_query(spark: SparkSession, root: str) -> DataFrame:
     return od_import(od_export_query(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 from .feed_sql import (
     GPS_PARSED_CTE,

@@ -51,7 +51,7 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return lateness(_feed_lines(Feeds.at(spark, root)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 from .feed_sql import GPS_PARSED_CTE, METER_PARSED_CTE, with_ctes
 

@@ -171,7 +171,7 @@ if __name__ == "__main__":
     main()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 from .feed_sql import (
     GPS_PARSED_CTE,

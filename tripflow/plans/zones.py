@@ -11,7 +11,7 @@ from ..operators.zones import explode_zones, with_zone
 from ..sources import feeds, sinks
 from .matching import ALL_DATES
 from .od import OD_COLUMNS, SERVICE_DATE, Feeds, all_dates_od
-from .report import region_report, region_slices
+from .report import region_report
 
 SIDES = ("pickup", "dropoff")
 # Grid cells per degree of the pickup hot-spot grid (0.01-degree cells).
@@ -267,7 +267,7 @@ def od_band_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed:
     return region_report(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 from .feed_sql import (
     GPS_PARSED_CTE,

@@ -65,7 +65,9 @@ def feed_quality_stream(
         delta = counts.join(fresh, ["feed", "src_file"], "left").fillna(0, ["_new"])
         prev = summary.read(before=batch_id)
         joined = prev.join(delta, ["feed", "src_file"], "full_outer")
-        z = lambda c: F.coalesce(F.col(c), F.lit(0))
+        def z(c: str):
+            return F.coalesce(F.col(c), F.lit(0))
+
         out = joined.select(
             "feed",
             "src_file",
