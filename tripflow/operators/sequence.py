@@ -78,3 +78,24 @@ def previous_row(
     """Add struct ``out`` holding ``order + carry`` of the key's previous row (null for the first)."""
     row = F.struct(*[F.col(c) for c in order + carry])
     return prefix_combine(df, key, order, bucket, row, "last", out, inclusive=False)
+
+
+def top_k(df: DataFrame, group: list[str], order: list, k: int, rank_col: str, split_by: str, splits: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group under ``order``, with their rank (1-based).
+
+    Done in two steps so no task ranks a whole large group: rows are first
+    ranked within ``splits`` hash buckets of ``split_by`` and cut to ``k``
+    per bucket, then the at most ``k * splits`` survivors per group are
+    ranked together. The result is exact because a group's top ``k`` are
+    among each bucket's top ``k``.
+    """
+    bucket = F.pmod(F.hash(F.col(split_by)), F.lit(splits))
+    local = Window.partitionBy(*group, "_split").orderBy(*order)
+    survivors = (
+        df.withColumn("_split", bucket)
+        .withColumn("_local_rank", F.row_number().over(local))
+        .where(F.col("_local_rank") <= k)
+        .drop("_split", "_local_rank")
+    )
+    final = Window.partitionBy(*group).orderBy(*order)
+    return survivors.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)

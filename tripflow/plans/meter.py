@@ -7,12 +7,12 @@ depend on the drop-off only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timecols import seconds_between
 from ..operators import cleaning
-from ..operators.sequence import prefix_combine, time_bucket
+from ..operators.sequence import prefix_combine, time_bucket, top_k
 from .od import SERVICE_DATE, Feeds
 
 # A break longer than this, in seconds, between trips starts a new shift.
@@ -130,12 +130,10 @@ def shifts(trips: DataFrame, break_s: int = SHIFT_BREAK_S) -> DataFrame:
 
 def top_earners(vehicle_daily: DataFrame, k: int = TOP_VEHICLES) -> DataFrame:
     """The ``k`` plates with the highest revenue per day (ties by plate)."""
-    w = Window.partitionBy("service_date").orderBy(F.desc("fare_total"), F.asc("plate"))
-    return (
-        vehicle_daily.withColumn("vehicle_rank", F.row_number().over(w))
-        .where(F.col("vehicle_rank") <= k)
-        .select("service_date", "vehicle_rank", "plate", "fare_total", "trips")
+    ranked = top_k(
+        vehicle_daily, ["service_date"], [F.desc("fare_total"), F.asc("plate")], k, "vehicle_rank", "plate"
     )
+    return ranked.select("service_date", "vehicle_rank", "plate", "fare_total", "trips")
 
 
 def empty_share(trips: DataFrame) -> DataFrame:

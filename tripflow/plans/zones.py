@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.bands import DEFAULT_BANDS, band_of
 from ..functions.timecols import hour_start
+from ..operators.sequence import top_k
 from ..operators.zones import explode_zones, with_zone
 from ..sources import feeds, sinks
 from .matching import ALL_DATES
@@ -101,13 +102,15 @@ def hotspot_grid(od: DataFrame, service_date=SERVICE_DATE) -> DataFrame:
 
 
 def top_cells(grid: DataFrame, k: int = TOP_CELLS) -> DataFrame:
-    w = Window.partitionBy("band").orderBy(F.desc("pickups"), "cell_x", "cell_y")
-    return (
-        grid.where(F.col("band").isNotNull())
-        .withColumn("cell_rank", F.row_number().over(w))
-        .where(F.col("cell_rank") <= k)
-        .select("band", "cell_rank", "cell_x", "cell_y", "pickups")
+    ranked = top_k(
+        grid.where(F.col("band").isNotNull()).withColumn("_cell", F.struct("cell_x", "cell_y")),
+        ["band"],
+        [F.desc("pickups"), F.asc("cell_x"), F.asc("cell_y")],
+        k,
+        "cell_rank",
+        "_cell",
     )
+    return ranked.select("band", "cell_rank", "cell_x", "cell_y", "pickups")
 
 
 def fare_quantiles(od: DataFrame, service_date=SERVICE_DATE, accuracy: int = 10000) -> DataFrame:
