@@ -36,6 +36,16 @@ def every_window(length: int) -> Select:
     return select
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Integers with all their lowest bytes first, then the next; bytes that are mostly 0 then compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def _from_planes(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _count_locally(at: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word numbers repeated within the piece, and one word number and hash for each distinct hash.
 
@@ -83,9 +93,10 @@ def repeated_starts(texts: DataFrame, select: Select, groups: int) -> DataFrame:
                 group = (hashes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
                 cuts = np.flatnonzero(np.diff(group, prepend=group[0] + np.uint64(1)))
                 bounds = [*cuts.tolist(), len(group)]
-                at = at.astype("<i4")
+                at = (at + 1).astype("<u4")
                 rows = [
-                    (int(group[i]), piece, hashes[i:j].tobytes(), at[i:j].tobytes(), None)
+                    # Sorted hashes are sent as their differences, which need fewer bytes.
+                    (int(group[i]), piece, _planes(np.diff(hashes[i:j], prepend=np.uint64(0))), _planes(at[i:j]), None)
                     for i, j in zip(bounds, bounds[1:])
                 ]
                 rows.append((piece % groups, piece, keys[a:b].tobytes(), local.astype("<i4").tobytes(), before.astype("<i8").tobytes()))
@@ -100,8 +111,8 @@ def repeated_starts(texts: DataFrame, select: Select, groups: int) -> DataFrame:
         sent = [i for i, x in enumerate(before) if x is None]
         out = [(piece[i], hashes[i], at[i], before[i]) for i in lists]
         if sent:
-            value = np.concatenate([np.frombuffer(hashes[i], np.uint64) for i in sent])
-            place = np.concatenate([np.frombuffer(at[i], "<i4") for i in sent])
+            value = np.concatenate([np.cumsum(_from_planes(hashes[i], "<u8"), dtype=np.uint64) for i in sent])
+            place = np.concatenate([_from_planes(at[i], "<u4") for i in sent]).astype("<i4") - 1
             owner = np.repeat(np.arange(len(sent)), [len(at[i]) // 4 for i in sent])
             order = np.argsort(value, kind="stable")
             same = value[order][1:] == value[order][:-1]
