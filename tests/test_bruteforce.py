@@ -12,6 +12,9 @@ from tripflow.operators.zones import with_zone
 from tripflow.plans import gps, matching, meter, report, zones
 from tripflow.plans.od import Feeds, all_dates_od
 from tripflow.sources import feeds
+from tripflow.operators.graph import connected_components
+from tripflow.plans.od import OD_COLUMNS
+from tripflow.plans.models import anomaly_scores
 
 from .conftest import sf_dir
 
@@ -194,7 +197,8 @@ def test_density_clusters_match_union_find(spark):
     cx = np.floor(pts.pickup_lon / zones.DENSITY_CELL_DEG).astype(int)
     cy = np.floor(pts.pickup_lat / zones.DENSITY_CELL_DEG).astype(int)
     counts = collections.Counter(zip(cx, cy))
-    dense = {c for c, n in counts.items() if n >= zones.DENSITY_MIN_PICKUPS}
+    least = zones.DENSITY_FACTOR * sum(counts.values()) / len(counts)
+    dense = {c for c, n in counts.items() if n >= least}
     parent = {c: c for c in dense}
 
     def find(c):
@@ -246,3 +250,22 @@ def test_stay_points_equal_the_sequential_scan(spark, fixes):
     expected.sort()
     assert [m[:4] for m in mine] == [e[:4] for e in expected]
     assert all(math.isclose(m[4], e[4], rel_tol=1e-12) and math.isclose(m[5], e[5], rel_tol=1e-12) for m, e in zip(mine, expected))
+
+
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (5, 5), (None, 7)], "src long, dst long")
+    found = connected_components(edges).collect()
+    assert {r.component for r in found} == {0, 900}
+    assert sorted(r.node for r in found) == [*range(301), 900, 901]
+
+
+def test_odd_combinations_of_ordinary_values_score_high(spark):
+    # Made-up trips: duration and fare follow the distance in all but the last.
+    rows = [(float(d), 180 * d + i % 7, 3.0 * d + 10 + i % 3, 114.0 + i % 5 / 100, 22.5, 114.0 + d / 100, 22.5) for i, d in enumerate([*range(1, 21)] * 10)]
+    rows.append((2.0, 3500, 13.0, 114.01, 22.5, 114.02, 22.5))
+    names = ["distance_km", "duration_s", "fare", "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat"]
+    od = spark.createDataFrame(rows, names)
+    for c in OD_COLUMNS:
+        od = od if c in names else od.withColumn(c, F.lit(None).cast("string"))
+    scored = anomaly_scores(od).orderBy(F.desc("anomaly_score")).first()
+    assert (scored.distance_km, scored.duration_s) == (2.0, 3500)

@@ -71,11 +71,11 @@ def late_delta(on_time: DataFrame, all_lines: DataFrame) -> DataFrame:
     return counts.where(F.col("n_all") != F.col("n_on_time"))
 
 
-def landing_days(fd: Feeds) -> DataFrame:
-    """The distinct landing-file dates of both feeds."""
+def lines_by_day(fd: Feeds) -> DataFrame:
+    """Lines of both feeds by the date of their landing file."""
     g = fd.gps_raw.select(file_date(F.col("src_file")).alias("d"))
     m = fd.meter_raw.select(file_date(F.col("src_file")).alias("d"))
-    return g.union(m).distinct()
+    return g.union(m).groupBy("d").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def _landed_by(raw: DataFrame, day: dt.date) -> DataFrame:
@@ -85,18 +85,21 @@ def _landed_by(raw: DataFrame, day: dt.date) -> DataFrame:
 def merge_history(spark: SparkSession, fd: Feeds, dates, out: str, match: str = NEAREST) -> str:
     """Fold the landing files day by day into a cumulative matched-trip table.
 
-    Version ``out/version=YYYY-MM-DD`` holds the table once all files up to
-    that landing day are in. A merge re-matches the trips that are new and the
+    Version ``out/version=YYYY-MM-DD_LINES`` holds the table once all files up
+    to that landing day are in, ``LINES`` being the lines in them. Lines that
+    land later for a day already merged change that number, so the day and those
+    after it are merged anew. A merge re-matches the trips that are new and the
     trips of every plate that received GPS lines that day (a late fix may
     move their ends), and keeps every other row as it was. Committed
     versions are skipped on restart, and re-running a merge rebuilds the
     same version from the same input. Returns the final version's folder.
     """
     dates = [as_date(d) for d in dates]
-    days = sorted(r[0] for r in landing_days(fd).where(F.col("d").isNotNull()).collect())
-    previous = None
-    for day in days:
-        final = f"{out}/version={day}"
+    landed = sorted(lines_by_day(fd).where(F.col("d").isNotNull()).collect())
+    previous, lines = None, 0
+    for day, new_lines in landed:
+        lines += new_lines
+        final = f"{out}/version={day}_{lines}"
         if sinks.path_exists(spark, final):
             previous = final
             continue

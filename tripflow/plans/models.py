@@ -6,6 +6,7 @@ nothing is collected to the driver except fitted parameters.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -17,6 +18,7 @@ from ..functions.geo import haversine_km
 from ..operators import cleaning
 from ..operators.zones import with_zone
 from ..sources import feeds
+from ..sources.sinks import cut_lineage
 from .matching import ALL_DATES
 from .od import OD_COLUMNS, SERVICE_DATE, Feeds, all_dates_od
 from .zones import od_zones
@@ -26,8 +28,10 @@ TEST_DATE = "2014-05-26"
 TRIP_COLUMNS = cleaning.TRIP_COLUMNS
 # Number of hotspots found by k-means.
 HOTSPOTS = 8
-# Training trips a pickup zone and hour needs before its own destination counts are trusted.
-MIN_CELL_TRIPS = 10
+# Trips' worth of the pickup zone's destinations that are blended into those of one hour.
+ZONE_TRIPS = 10.0
+# Iterations after which k-means is expected to have settled by far.
+KMEANS_ITERATIONS = 1000
 
 
 def wait_seconds(text: Column) -> Column:
@@ -78,36 +82,43 @@ def eta_predictions(od: DataFrame) -> DataFrame:
     return model.transform(test).select(*OD_COLUMNS, F.exp("prediction").alias("predicted_s"))
 
 
-def destination_predictions(od: DataFrame, zones: DataFrame, min_cell: int = MIN_CELL_TRIPS) -> DataFrame:
-    """Predict the drop-off zone as the most frequent training destination.
+def destination_predictions(od: DataFrame, zones: DataFrame, zone_trips: float = ZONE_TRIPS) -> DataFrame:
+    """Predict the drop-off zone as the likeliest training destination.
 
-    The pickup zone and hour decide when that cell has at least ``min_cell``
-    training trips; otherwise the pickup zone alone does. Ties go to the
-    smaller zone_id.
+    Destinations of the same pickup zone and hour count in full; those of the
+    zone at any hour weigh as much as ``zone_trips`` trips together. A pickup
+    zone without training trips gets the destination most frequent overall.
+    Ties go to the smaller zone_id.
     """
     z = od_zones(od, zones).where(F.col("origin_zone_id").isNotNull() & F.col("dest_zone_id").isNotNull())
     z = z.withColumn("_hour", F.hour("pickup_ts"))
     train = z.where(F.col("service_date").isin([F.lit(d).cast("date") for d in TRAIN_DATES]))
-
-    def majority(keys):
-        counts = train.groupBy(*keys, "dest_zone_id").agg(F.count(F.lit(1)).alias("_n"))
-        w = Window.partitionBy(*keys).orderBy(F.desc("_n"), "dest_zone_id")
-        total = F.sum("_n").over(Window.partitionBy(*keys))
-        return counts.withColumn("_r", F.row_number().over(w)).withColumn("_t", total).where(F.col("_r") == 1)
-
-    by_zone = majority(["origin_zone_id"]).select("origin_zone_id", F.col("dest_zone_id").alias("_zone_pred"))
-    by_cell = (
-        majority(["origin_zone_id", "_hour"])
-        .where(F.col("_t") >= min_cell)
-        .select("origin_zone_id", "_hour", F.col("dest_zone_id").alias("_cell_pred"))
-    )
     test = z.where(F.col("service_date") == F.lit(TEST_DATE).cast("date")).select(
         *OD_COLUMNS, "origin_zone_id", "_hour"
     ).distinct()
-    return (
-        test.join(by_cell, ["origin_zone_id", "_hour"], "left")
-        .join(by_zone, "origin_zone_id", "left")
-        .select(*OD_COLUMNS, F.coalesce("_cell_pred", "_zone_pred").alias("predicted_zone_id"))
+
+    in_zone = train.groupBy("origin_zone_id", "dest_zone_id").agg(F.count(F.lit(1)).alias("_n"))
+    share = in_zone.withColumn("_share", F.col("_n") / F.sum("_n").over(Window.partitionBy("origin_zone_id")))
+    in_hour = train.groupBy("origin_zone_id", "_hour", "dest_zone_id").agg(F.count(F.lit(1)).alias("_here"))
+    likeliest = (
+        test.select("origin_zone_id", "_hour").distinct()
+        .join(share.drop("_n"), "origin_zone_id")
+        .join(in_hour, ["origin_zone_id", "_hour", "dest_zone_id"], "left")
+        .groupBy("origin_zone_id", "_hour")
+        .agg(
+            F.max(
+                F.struct(
+                    (F.coalesce("_here", F.lit(0)) + F.col("_share") * zone_trips).alias("score"),
+                    (-F.col("dest_zone_id")).alias("minus_zone"),
+                )
+            ).alias("_best")
+        )
+    )
+    overall = in_zone.groupBy("dest_zone_id").agg(F.sum("_n").alias("_n")).agg(
+        -F.max(F.struct("_n", (-F.col("dest_zone_id")).alias("minus_zone")))["minus_zone"]
+    )
+    return test.join(likeliest, ["origin_zone_id", "_hour"], "left").select(
+        *OD_COLUMNS, F.coalesce(-F.col("_best.minus_zone"), overall.scalar()).alias("predicted_zone_id")
     )
 
 
@@ -142,31 +153,43 @@ def demand_predictions(od: DataFrame, zones: DataFrame, weights=((TRAIN_DATES[0]
     )
 
 
-def anomaly_scores(od: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Score each OD row by its largest robust z-score over distance, duration, fare,
-    speed and straight-line displacement (median and scaled median absolute deviation).
+def anomaly_scores(od: DataFrame) -> DataFrame:
+    """Score each OD row by how unusual its measures are together.
+
+    The score is the distance from the average trip in distance, duration, fare,
+    displacement and both positions, measured in units of their joint spread
+    (Mahalanobis distance). A trip whose values are ordinary one by one still
+    scores high when they don't belong together. Amounts count by logarithm.
     """
+    amounts = ["distance_km", "duration_s", "fare", "_displacement"]
+    positions = ["pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat"]
     rows = od.withColumn(
-        "_disp", haversine_km(F.col("pickup_lon"), F.col("pickup_lat"), F.col("dropoff_lon"), F.col("dropoff_lat"))
-    ).withColumn("_speed", F.when(F.col("duration_s") > 0, F.col("distance_km") / (F.col("duration_s") / 3600.0)))
-    feats = ["distance_km", "duration_s", "fare", "_speed", "_disp"]
-    med = rows.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in feats])
-    medians = {c: med.select(c).scalar() for c in feats}
-    dev = rows.agg(
-        *[F.percentile_approx(F.abs(F.col(c) - medians[c]), 0.5, accuracy).alias(c) for c in feats]
+        "_displacement", haversine_km(F.col("pickup_lon"), F.col("pickup_lat"), F.col("dropoff_lon"), F.col("dropoff_lat"))
     )
-    zs = []
-    for c in feats:
-        scale = F.greatest(dev.select(c).scalar() * 1.4826, F.lit(1e-9))
-        zs.append(F.coalesce(F.abs(F.col(c) - medians[c]) / scale, F.lit(0.0)))
-    return rows.select(*OD_COLUMNS, F.greatest(*zs).alias("anomaly_score"))
+    measures = [F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))) for c in amounts]
+    measures += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in positions]
+    names = [f"_m{i}" for i in range(len(measures))]
+    rows = cut_lineage(rows.select(*OD_COLUMNS, *[m.alias(n) for m, n in zip(measures, names)]))
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    found = rows.agg(*[F.avg(n) for n in names], *[F.covar_pop(names[i], names[j]) for i, j in pairs]).first()
+    if found[0] is None:
+        return rows.select(*OD_COLUMNS, F.lit(0.0).alias("anomaly_score"))
+    spread = np.zeros((len(names), len(names)))
+    for (i, j), value in zip(pairs, found[len(names) :]):
+        spread[i, j] = spread[j, i] = value
+    inverse = np.linalg.pinv(spread, hermitian=True)
+    off = [F.col(n) - F.lit(float(mean)) for n, mean in zip(names, found)]
+    square = sum((off[i] * off[j] * float(inverse[i, j] * (1 if i == j else 2)) for i, j in pairs), F.lit(0.0))
+    return rows.select(*OD_COLUMNS, F.sqrt(F.greatest(square, F.lit(0.0))).alias("anomaly_score"))
 
 
 def hotspots(od: DataFrame, k: int = HOTSPOTS, seed: int = 7) -> DataFrame:
     """k-means hotspots of pickup points: centre and number of pickups of each."""
     assembler = VectorAssembler(inputCols=["pickup_lon", "pickup_lat"], outputCol="features")
-    points = assembler.transform(od.select("pickup_lon", "pickup_lat"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="hotspot").fit(points)
+    # A fix at 0, 0 is a device without a position.
+    located = od.where((F.col("pickup_lon") != 0) | (F.col("pickup_lat") != 0))
+    points = assembler.transform(located.select("pickup_lon", "pickup_lat"))
+    model = KMeans(k=k, seed=seed, maxIter=KMEANS_ITERATIONS, featuresCol="features", predictionCol="hotspot").fit(points)
     assigned = model.transform(points)
     return assigned.groupBy("hotspot").agg(
         F.avg("pickup_lon").alias("centre_lon"), F.avg("pickup_lat").alias("centre_lat"), F.count(F.lit(1)).alias("pickups")

@@ -162,7 +162,8 @@ def od_line() -> Column:
     """
 
     def ts(c: str):
-        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
+        # Zoneless times print as they are; formatting them would pass through the session's time zone.
+        return F.substring(F.col(c).cast("timestamp_ntz").cast("string"), 1, 19)
 
     def num(c: str):
         return F.col(c).cast("string")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.bands import DEFAULT_BANDS, band_of
 from ..functions.timecols import hour_start
+from ..operators.graph import connected_components
 from ..operators.sequence import top_k
 from ..operators.zones import explode_zones, with_zone
 from ..sources import feeds, sinks
@@ -131,7 +134,7 @@ def zone_flows(od: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(flows: DataFrame, damping: float = DAMPING, max_iter: int = 300, tol: float = 1e-10) -> DataFrame:
+def pagerank(flows: DataFrame, damping: float = DAMPING, tol: float = 1e-10) -> DataFrame:
     """PageRank of the weighted flow graph, by power iteration over DataFrames.
 
     Nodes without outgoing weight spread their score evenly over all nodes.
@@ -149,7 +152,7 @@ def pagerank(flows: DataFrame, damping: float = DAMPING, max_iter: int = 300, to
     dangling_nodes = nodes.join(out_w, nodes["zone_id"] == out_w["src"], "left_anti").checkpoint()
     p = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
     last_checked = p
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         contrib = (
             edges.join(p, edges["src"] == p["zone_id"])
             .groupBy(F.col("dst").alias("zone_id"))
@@ -185,26 +188,12 @@ def pagerank(flows: DataFrame, damping: float = DAMPING, max_iter: int = 300, to
     return p
 
 
-def components(links: DataFrame, all_zones: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Connected components by min-label propagation; ``component_id`` is the smallest member."""
-    sinks.ensure_checkpoint_dir(links.sparkSession)
-    und = links.select("src", "dst").union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.distinct().checkpoint()
-    labels = all_zones.select("zone_id", F.col("zone_id").alias("component_id")).checkpoint()
-    for _ in range(max_iter):
-        seen = und.join(labels, und["src"] == labels["zone_id"]).groupBy(F.col("dst").alias("zone_id")).agg(
-            F.min("component_id").alias("_m")
-        )
-        new = labels.join(seen, "zone_id", "left").select(
-            "zone_id", F.least(F.col("component_id"), F.coalesce(F.col("_m"), F.col("component_id"))).alias("component_id")
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("component_id", "_old"), "zone_id").where(
-            F.col("component_id") != F.col("_old")
-        ).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+def components(links: DataFrame, all_zones: DataFrame) -> DataFrame:
+    """Connected components of all zones; ``component_id`` is the smallest member."""
+    found = connected_components(links).select(F.col("node").alias("zone_id"), "component")
+    return all_zones.join(found, "zone_id", "left").select(
+        "zone_id", F.coalesce("component", "zone_id").alias("component_id")
+    )
 
 
 # ---------------------------------------------------------------- queries
@@ -339,18 +328,19 @@ JOIN zones z ON s.x BETWEEN z.lon_min AND z.lon_max AND s.y BETWEEN z.lat_min AN
 """
 
 
-# Density clustering: grid cell width in degrees and pickups that make a cell dense.
+# Density clustering: grid cell width in degrees, and how many times the pickups of
+# the average occupied cell make a cell dense.
 DENSITY_CELL_DEG = 0.005
-DENSITY_MIN_PICKUPS = 5
+DENSITY_FACTOR = 1.5
 
 
-def density_clusters(od: DataFrame, cell_deg: float = DENSITY_CELL_DEG, min_pickups: int = DENSITY_MIN_PICKUPS) -> DataFrame:
+def density_clusters(od: DataFrame, cell_deg: float = DENSITY_CELL_DEG, factor: float = DENSITY_FACTOR) -> DataFrame:
     """Clusters of pickups of any shape: connected groups of dense grid cells.
 
     A cell of ``cell_deg`` degrees is dense when it holds at least
-    ``min_pickups`` pickups; dense cells touching at an edge or corner form
-    one cluster (found by the same label propagation as
-    :func:`components`). Pickups in sparse cells are noise and left out.
+    ``factor`` times the pickups of the average occupied cell, so the clusters
+    keep their shape as the data grow; dense cells touching at an edge or corner form
+    one cluster. Pickups in sparse cells are noise and left out.
     Returns one row per cluster: its id (smallest cell key), pickups,
     cells and mean position.
     """
@@ -361,8 +351,11 @@ def density_clusters(od: DataFrame, cell_deg: float = DENSITY_CELL_DEG, min_pick
     )
     cells = pts.groupBy("cx", "cy").agg(
         F.count(F.lit(1)).alias("n"), F.sum("pickup_lon").alias("slon"), F.sum("pickup_lat").alias("slat")
-    ).where(F.col("n") >= min_pickups)
-    # A cell key that orders like (cx, cy) for the label propagation.
+    )
+    # One row: the average over all occupied cells.
+    average = cells.agg(F.avg("n")).scalar()
+    cells = cells.where(F.col("n") >= average * factor)
+    # A cell key that orders like (cx, cy).
     keyed = cells.withColumn("zone_id", F.col("cx") * F.lit(10_000_000) + F.col("cy"))
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy])
     nbr = keyed.select("zone_id", "cx", "cy", F.explode(offsets).alias("o")).select(

@@ -14,10 +14,6 @@ from ..operators.sequence import previous_row, time_bucket
 from ..sources.feeds import FEED_SCHEMA
 from .tables import VersionedTable, upsert
 
-# Fixes later than this behind the newest fix time seen are treated as too late.
-LATE_LIMIT = "7 days"
-# Lines landing more than this after their fix time may be left out of the window counts.
-WINDOW_LATE_LIMIT = "24 hours"
 # Width of the occupancy windows.
 OCCUPANCY_WINDOW = "15 minutes"
 # Silences longer than this, in seconds, raise an alert.
@@ -88,20 +84,15 @@ def _stream_fixes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_gps_stream(
-    raw: DataFrame, out: str, quarantine_out: str, checkpoint: str, late_limit: str = LATE_LIMIT
+    raw: DataFrame, out: str, quarantine_out: str, checkpoint: str
 ) -> list[StreamingQuery]:
     """Append each distinct cleaned fix once to ``out``; bad lines to ``quarantine_out``.
 
-    De-duplication state is kept per fix until the fix time falls
-    ``late_limit`` behind the newest fix time seen.
+    De-duplication state is kept for every fix, because a resend may land at any
+    time and a device with a wrong clock must not make others' fixes too late.
     """
     fixes, bad = _stream_fixes(raw)
-    distinct = (
-        fixes.withColumn("_event", _event_time("fix_ts"))
-        .withWatermark("_event", late_limit)
-        .dropDuplicates(["plate", "lon", "lat", "fix_ts", "_event"])
-        .drop("_event")
-    )
+    distinct = fixes.dropDuplicates(["plate", "lon", "lat", "fix_ts"])
     q1 = (
         distinct.writeStream.format("parquet")
         .option("path", out)
@@ -136,14 +127,17 @@ def vehicle_positions_stream(raw: DataFrame, table: VersionedTable, checkpoint:
 
 
 def region_occupancy_stream(
-    raw: DataFrame, table: VersionedTable, checkpoint: str, box: Box = NANSHAN, late_limit: str = WINDOW_LATE_LIMIT
+    raw: DataFrame, table: VersionedTable, checkpoint: str, box: Box = NANSHAN
 ) -> StreamingQuery:
-    """Distinct plates inside ``box`` per 15-minute window of fix time, kept in ``table``."""
+    """Distinct plates inside ``box`` per 15-minute window of fix time, kept in ``table``.
+
+    Windows never close: a watermark would follow the devices' clocks, and one
+    fix dated in the future would then discard all others.
+    """
     fixes, _ = _stream_fixes(raw)
     inside = (
         fixes.where(box.contains(F.col("lon"), F.col("lat")))
         .withColumn("_event", _event_time("fix_ts"))
-        .withWatermark("_event", late_limit)
     )
     per_window = inside.groupBy(F.window("_event", OCCUPANCY_WINDOW).alias("w")).agg(
         F.collect_set("plate").alias("_plates")
