@@ -49,7 +49,7 @@ def test_destination_model_beats_most_frequent(spark, od_all):
         return j.select(F.avg((F.col("predicted_zone_id") == F.col("dest_zone_id")).cast("double"))).first()[0]
 
     model = accuracy(models.destination_predictions(od_all, zs))
-    baseline = accuracy(models.destination_predictions(od_all, zs, min_cell=10**9))
+    baseline = accuracy(models.destination_predictions(od_all, zs, zone_trips=1e9))
     assert model >= 0.95 * baseline
 
 
