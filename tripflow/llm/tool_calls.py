@@ -54,24 +54,22 @@ def depths(calls: DataFrame) -> DataFrame:
     """Calls (``call_id``) with ``depth``: 0, or one more than the deepest call that they need.
 
     ``needs`` is an array of call ids; ids that no call has are ignored. Each
-    round places the calls whose needs all have a place, so there are as many
-    rounds as the longest chain has calls. Calls in or behind a circle get null.
+    round places the calls whose needs all have a place and drops the needs
+    that this meets, so there are as many rounds as the longest chain has
+    calls, over fewer rows each. Calls in or behind a circle are left out.
     """
-    edges = calls.select("call_id", F.explode(F.array_distinct("needs")).alias("need"))
-    known = calls.select(F.col("call_id").alias("need")).distinct()
-    waiting = cut_lineage(edges.join(known, "need", "left_semi"))
-    placed = cut_lineage(calls.select("call_id").distinct().join(waiting.select("call_id").distinct(), "call_id", "left_anti").withColumn("depth", F.lit(0)))
-    done, depth, left = placed, 0, waiting.count()
-    while left:
+    known = calls.select("call_id").where(F.col("call_id").isNotNull()).distinct()
+    needs = calls.select("call_id", F.explode("needs").alias("need")).where(F.col("call_id").isNotNull()).distinct()
+    waiting = cut_lineage(needs.join(known.withColumnRenamed("call_id", "need"), "need", "left_semi"))
+    ready = cut_lineage(known.join(waiting, "call_id", "left_anti").withColumn("depth", F.lit(0)))
+    placed, depth = ready, 0
+    while not (ready.isEmpty() or waiting.isEmpty()):
         depth += 1
-        open_ = waiting.join(done.select(F.col("call_id").alias("need")), "need", "left_anti")
-        ready = waiting.select("call_id").distinct().join(open_.select("call_id").distinct(), "call_id", "left_anti")
-        ready = cut_lineage(ready.withColumn("depth", F.lit(depth)))
-        rest = cut_lineage(waiting.join(ready, "call_id", "left_anti"))
-        done, waiting, before, left = cut_lineage(done.union(ready)), rest, left, rest.count()
-        if left == before:
-            break
-    return done
+        rest = cut_lineage(waiting.join(ready.select(F.col("call_id").alias("need")), "need", "left_anti"))
+        freed = waiting.select("call_id").distinct().join(rest, "call_id", "left_anti")
+        waiting, ready = rest, cut_lineage(freed.withColumn("depth", F.lit(depth)))
+        placed = placed.union(ready)
+    return placed
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
