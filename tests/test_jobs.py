@@ -51,7 +51,7 @@ def test_report_writer_layout(spark, feeds01, scratch):
     out = os.path.join(scratch, "report")
     report.write_report(spark, rows, out, cleaning.quarantine(feeds01.gps, feeds01.meter))
     day = report.read_slices(spark, out, "day")
-    assert rows_of(day.drop("band")) == rows_of(rows.drop("band"))
+    assert rows_of(day) == rows_of(rows)
     bands = report.read_slices(spark, out, "bands")
     assert rows_of(bands) == rows_of(rows.where(F.col("band").isNotNull()))
     expected = {(r.side, r.band) for r in rows.where(F.col("band").isNotNull()).select("side", "band").distinct().collect()}
@@ -65,6 +65,23 @@ def test_report_writer_layout(spark, feeds01, scratch):
         report.write_report(spark, rows, out)
 
 
+def test_failed_report_can_be_repeated(spark, feeds01, scratch):
+    rows = report.region_report_rows(feeds01)
+    out = os.path.join(scratch, "repeated")
+    broken = spark.range(1).select(F.lit("gps").alias("feed"), F.raise_error(F.lit("made up for the test")).cast("string").alias("value"))
+    with pytest.raises(Exception, match="made up for the test"):
+        report.write_report(spark, rows, out, broken.select("feed", "value", F.lit("").alias("src_file"), F.lit("").alias("reason")))
+    assert not os.path.exists(out)
+    report.write_report(spark, rows, out)
+    assert rows_of(report.read_slices(spark, out)) == rows_of(rows)
+
+
+def test_report_without_rows_reads_back_empty(spark, feeds01, scratch):
+    out = os.path.join(scratch, "empty")
+    report.write_report(spark, report.region_report_rows(feeds01).where("false"), out)
+    assert report.read_slices(spark, out).count() == report.read_slices(spark, out, "bands").count() == 0
+
+
 def test_backfill_resumes_without_repeats(spark, feeds01, scratch):
     out = os.path.join(scratch, "backfill")
     assert history.backfill(spark, feeds01, ALL_DATES[:1], out)

@@ -5,17 +5,32 @@ import re
 import pytest
 
 from tripflow.plans import gps, matching, meter, od, quality, report, zones
+from tripflow.sources import feeds
 
 from .conftest import sf_dir
 
+
+
+def nearest_report(spark, root):
+    return report.region_report_rows(od.Feeds.at(spark, root))
+
+
+def last_probe_report(spark, root):
+    return report.region_report_rows(od.Feeds.at(spark, root), match=od.LAST_PROBE)
+
+
+def zone_slices(spark, root):
+    return zones.zone_slices(od.od_trips(spark, root), feeds.zones(spark, root))
+
+
 QUERIES = [
     od.clean_gps,
     od.clean_trips,
     od.feed_quarantine,
     od.od_trips,
     od.od_trips_last_probe,
-    report.region_report,
-    report.region_report_last_probe,
+    nearest_report,
+    last_probe_report,
     matching.match_mode_diff,
     matching.meter_vs_gps_distance,
     matching.gps_occupancy_share,
@@ -26,7 +41,7 @@ QUERIES = [
     gps.gps_sessions,
     gps.region_dwell_time,
     zones.zone_od_matrix,
-    zones.zone_band_slices,
+    zone_slices,
     quality.feed_quality_summary,
 ]
 

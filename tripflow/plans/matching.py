@@ -1,7 +1,6 @@
 """Analyses of how trips meet the GPS tracks: match quality, paths, coverage.
 
-Paths and occupancy need the fixes that fall inside a trip's time span: a
-range join. It is run as an equi-join on plate and hour bucket (each trip is
+Paths need the fixes that fall inside a trip's time span: a range join. It is run as an equi-join on plate and hour bucket (each trip is
 listed under every hour it spans) followed by the exact time test, so each
 fix meets only the few trips of its own vehicle and hour.
 """
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import haversine_km
 from ..functions.timecols import seconds_between
 from ..operators import cleaning
-from ..operators.sequence import previous_row, time_bucket
+from ..operators.sequence import prefix_combine, previous_row, time_bucket
 from ..operators.timematch import last_probe_fix, nearest_fix
 from .od import NEAREST, OD_COLUMNS, SERVICE_DATE, Feeds, all_dates_od, od_measures
 
@@ -176,25 +175,24 @@ def trajectories(trips: DataFrame, fixes: DataFrame) -> DataFrame:
 
 
 def occupancy(trips: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Per plate and fix date: fixes, fixes taken during a metered trip, and their share."""
-    spans = trips.where(F.col("dropoff_ts") >= F.col("pickup_ts")).select(
-        F.col("plate").alias("_plate"),
-        F.col("pickup_ts").alias("_p"),
-        F.col("dropoff_ts").alias("_d"),
-        F.explode(F.sequence(time_bucket(F.col("pickup_ts")), time_bucket(F.col("dropoff_ts")))).alias("_h"),
+    """Per plate and fix date: fixes, fixes taken during a metered trip, and their share.
+
+    A fix is taken during a trip when, of the trips begun by then, the last to
+    end has not ended before it: a running maximum over trips and fixes.
+    """
+    begun = trips.where(F.col("dropoff_ts") >= F.col("pickup_ts")).select(
+        "plate", F.col("pickup_ts").alias("at"), F.lit(0).alias("kind"), F.col("dropoff_ts").alias("until")
+    )
+    seen = fixes.select(
+        "plate", F.col("fix_ts").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("until")
     )
-    fx = fixes.withColumn("_fh", time_bucket(F.col("fix_ts")))
-    occupied = fx.join(
-        spans,
-        (fx["plate"] == spans["_plate"]) & (fx["_fh"] == spans["_h"]) & fx["fix_ts"].between(spans["_p"], spans["_d"]),
-        "left_semi",
+    timeline = prefix_combine(
+        begun.unionByName(seen), ["plate"], ["at", "kind"], time_bucket(F.col("at")), F.col("until"), "max", "busy_until"
     )
-    day = F.to_date("fix_ts").alias("fix_date")
-    total = fixes.groupBy("plate", day).agg(F.count(F.lit(1)).alias("fixes"))
-    busy = occupied.groupBy("plate", day).agg(F.count(F.lit(1)).alias("occupied"))
     return (
-        total.join(busy, ["plate", "fix_date"], "left")
-        .select("plate", "fix_date", "fixes", F.coalesce(F.col("occupied"), F.lit(0)).cast("bigint").alias("occupied"))
+        timeline.where(F.col("kind") == 1)
+        .groupBy("plate", F.to_date("at").alias("fix_date"))
+        .agg(F.count(F.lit(1)).alias("fixes"), F.count_if(F.col("busy_until") >= F.col("at")).alias("occupied"))
         .withColumn("share", F.col("occupied") / F.col("fixes"))
     )
 

@@ -13,12 +13,13 @@ a pickup the evening before still belongs to the day slice.
 
 Run as a job with::
 
-    spark-submit tripflow/plans/report.py GPS_PATH METER_PATH DATE OUT [--match last_probe]
+    spark-submit region_report.py GPS_PATH METER_PATH DATE OUT [--match last_probe]
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,25 +83,31 @@ def write_report(spark: SparkSession, report: DataFrame, out: str, quarantine: D
 
     Fails before writing anything if ``out`` exists. The report is stored
     once in the shared checkpoint folder so both slice writes read the same
-    rows instead of recomputing the match. Empty slices get no folder.
+    rows instead of recomputing the match. Empty slices get no folder. The
+    slices are written beside ``out`` and moved there once all are complete,
+    so a job that failed can simply be run again.
     """
     if sinks.path_exists(spark, out):
         raise FileExistsError(f"output root already exists: {out}")
     stored = sinks.cut_lineage(report.select(od_line().alias("value"), "side", "band"))
-    stored.select("value", "side").write.mode("errorifexists").partitionBy("side").text(f"{out}/day")
+    attempt = f"{out.rstrip('/')}.attempt-{uuid.uuid4().hex}"
+    stored.select("value", "side").write.mode("errorifexists").partitionBy("side").text(f"{attempt}/day")
     (
         stored.where(F.col("band").isNotNull())
         .write.mode("errorifexists")
         .partitionBy("side", "band")
-        .text(f"{out}/bands")
+        .text(f"{attempt}/bands")
     )
     if quarantine is not None:
         (
             quarantine.select("feed", F.concat_ws("\t", "src_file", "reason", "value").alias("value"))
             .write.mode("errorifexists")
             .partitionBy("feed")
-            .text(f"{out}/quarantine")
+            .text(f"{attempt}/quarantine")
         )
+    if sinks.path_exists(spark, out):
+        raise FileExistsError(f"output root already exists: {out}")
+    sinks.rename(spark, attempt, out)
 
 
 def run_region_report(
@@ -121,35 +128,46 @@ def run_region_report(
     write_report(spark, report, out, cleaning.quarantine(fd.gps, fd.meter))
 
 
-def read_slices(spark: SparkSession, out: str, kind: str = "day") -> DataFrame:
+def read_slices(
+    spark: SparkSession, out: str, kind: str = "day", service_date=SERVICE_DATE, bands=DEFAULT_BANDS
+) -> DataFrame:
     """Read written slices back as typed report rows; ``kind`` is ``day`` or ``bands``.
 
-    Day slices do not record the band, so it reads back as null there.
+    Day slices do not record the band; it follows from the side's time.
     """
     raw = spark.read.text(f"{out}/{kind}")
+    if "side" not in raw.columns:  # no slice has rows
+        raw = raw.select("value", F.lit(None).cast("string").alias("side"), F.lit(None).cast("string").alias("band"))
     rows = parse_od_lines(raw).where(F.col("reason").isNull())
     if kind == "day":
-        rows = rows.withColumn("band", F.lit(None).cast("string"))
+        time = F.when(F.col("side") == "pickup", F.col("pickup_ts")).otherwise(F.col("dropoff_ts"))
+        rows = rows.withColumn("band", band_of(time, service_date, bands))
     return rows.select(*REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------- queries
 
 
+def _written_report(spark: SparkSession, root: str, match: str) -> DataFrame:
+    fd, out = Feeds.at(spark, root), sinks.fresh_dir(spark, "region_report")
+    write_report(spark, region_report_rows(fd, match=match), out, cleaning.quarantine(fd.gps, fd.meter))
+    return read_slices(spark, out)
+
+
 def region_report(spark: SparkSession, root: str) -> DataFrame:
-    """Region report rows of the service day, nearest-fix match."""
-    return region_report_rows(Feeds.at(spark, root), match=NEAREST)
+    """Region report of the service day, nearest-fix match: slices and quarantine written, day slices read back."""
+    return _written_report(spark, root, NEAREST)
 
 
 def region_report_last_probe(spark: SparkSession, root: str) -> DataFrame:
-    """Region report rows of the service day, last-probe match."""
-    return region_report_rows(Feeds.at(spark, root), match=LAST_PROBE)
+    """As ``region_report``, with the last-probe match."""
+    return _written_report(spark, root, LAST_PROBE)
 
 
 def band_counts(spark: SparkSession, root: str) -> DataFrame:
     """Report rows and fare total per side and band (null band its own group)."""
     return (
-        region_report(spark, root)
+        region_report_rows(Feeds.at(spark, root))
         .groupBy("side", "band")
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("fare_total"))
     )

@@ -15,7 +15,7 @@ from ..operators.zones import explode_zones, with_zone
 from ..sources import feeds, sinks
 from .matching import ALL_DATES
 from .od import OD_COLUMNS, SERVICE_DATE, Feeds, all_dates_od
-from .report import region_report
+from .report import region_report_rows
 
 SIDES = ("pickup", "dropoff")
 # Grid cells per degree of the pickup hot-spot grid (0.01-degree cells).
@@ -204,8 +204,12 @@ def _od(spark, root):
 
 
 def zone_band_slices(spark: SparkSession, root: str) -> DataFrame:
-    """Region slices of the service day for every zone of the zone table."""
-    return zone_slices(_od(spark, root), feeds.zones(spark, root))
+    """Region slices of the service day for every zone; those with a band are written and read back."""
+    slices = sinks.cut_lineage(zone_slices(_od(spark, root), feeds.zones(spark, root)))
+    out = sinks.fresh_dir(spark, "zone_band_slices")
+    write_zone_slices(spark, slices, out)
+    written = spark.read.schema(slices.schema).parquet(out).select(*slices.columns)
+    return written.unionByName(slices.where(F.col("band").isNull()))
 
 
 def zone_od_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +260,7 @@ def zone_flow_components(spark: SparkSession, root: str) -> DataFrame:
 
 def od_band_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20140525) -> DataFrame:
     """A Bernoulli sample of the region report rows: each row kept with probability ``fraction``."""
-    return region_report(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
+    return region_report_rows(Feeds.at(spark, root)).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same rules
