@@ -4,7 +4,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tripflow.operators.sequence import prefix_combine, time_bucket
 from tripflow.operators.timematch import last_probe_fix, nearest_fix
 
 BASE = dt.datetime(2014, 5, 25)
@@ -71,7 +73,7 @@ def test_nearest_matches_brute_force(spark, seed, bucket_s):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("bucket_s", [600, 3600, 86400])
+@pytest.mark.parametrize("bucket_s", [60, 3600, 86400])
 def test_last_probe_matches_brute_force(spark, seed, bucket_s):
     fx, lk = random_case(seed)
     f, l = frames(spark, fx, lk)
@@ -88,3 +90,21 @@ def test_last_probe_is_not_nearest(spark):
     assert got == {lk[0][1]: 0.0, lk[1][1]: 200.0}
     near = {r.t: r.lon for r in nearest_fix(l, f).collect()}
     assert near == {lk[0][1]: 100.0, lk[1][1]: 100.0}
+
+
+def test_dominant_plate_is_spread_over_tasks(spark):
+    # One made-up plate that sends a fix every second for ten hours.
+    second = F.timestamp_seconds(F.col("id") + 1_400_976_000).cast("timestamp_ntz")
+    fixes = spark.range(36_000).select(F.lit("A").alias("plate"), second.alias("fix_ts"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "50"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        numbered = prefix_combine(fixes, ["plate"], ["fix_ts"], time_bucket(F.col("fix_ts")), F.lit(1), "sum", "n")
+        tasks = numbered.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.max("n").alias("n")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert max(t.n for t in tasks) == sum(t.rows for t in tasks) == 36_000
+    assert max(t.rows for t in tasks) < 0.07 * 36_000

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from ..functions.timecols import epoch_seconds
 
-DEFAULT_BUCKET_S = 3600
+# Rows of one key and minute share a task; the minutes of a key, one row each, are combined in one more.
+DEFAULT_BUCKET_S = 60
+# Time spans are listed under every hour that they touch.
+SPAN_BUCKET_S = 3600
 
 
 def time_bucket(ts: Column, bucket_s: int = DEFAULT_BUCKET_S) -> Column:

@@ -25,6 +25,8 @@ from ..functions.timecols import epoch_seconds
 
 # Width of the time buckets the tracks are split into, in seconds.
 DEFAULT_BUCKET_S = 3600
+# The search counts every fix, not one a second, so its buckets are narrower.
+PROBE_BUCKET_S = 60
 
 _FIX = ["fix_ts", "lon", "lat"]
 
@@ -164,7 +166,7 @@ def last_probe_fix(
     fixes: DataFrame,
     by: str = "plate",
     on: str = "t",
-    bucket_s: int = DEFAULT_BUCKET_S,
+    bucket_s: int = PROBE_BUCKET_S,
 ) -> DataFrame:
     """Attach to each lookup the last fix a binary search over the track visits.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import haversine_km
 from ..functions.timecols import seconds_between
 from ..operators import cleaning
-from ..operators.sequence import prefix_combine, previous_row, time_bucket
+from ..operators.sequence import SPAN_BUCKET_S, prefix_combine, previous_row, time_bucket
 from ..operators.timematch import last_probe_fix, nearest_fix
 from .od import NEAREST, OD_COLUMNS, SERVICE_DATE, Feeds, all_dates_od, od_measures
 
@@ -119,10 +119,10 @@ def fixes_during(trips: DataFrame, fixes: DataFrame) -> DataFrame:
     """Each trip with each of its plate's fixes in ``[pickup_ts, dropoff_ts]``."""
     spans = trips.where(F.col("dropoff_ts") >= F.col("pickup_ts")).select(
         *TRIP_COLUMNS,
-        F.explode(F.sequence(time_bucket(F.col("pickup_ts")), time_bucket(F.col("dropoff_ts")))).alias("_h"),
+        F.explode(F.sequence(time_bucket(F.col("pickup_ts"), SPAN_BUCKET_S), time_bucket(F.col("dropoff_ts"), SPAN_BUCKET_S))).alias("_h"),
     )
     fx = fixes.select(
-        F.col("plate").alias("_plate"), "fix_ts", "lon", "lat", time_bucket(F.col("fix_ts")).alias("_fh")
+        F.col("plate").alias("_plate"), "fix_ts", "lon", "lat", time_bucket(F.col("fix_ts"), SPAN_BUCKET_S).alias("_fh")
     )
     return spans.join(
         fx,

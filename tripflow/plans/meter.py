@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timecols import seconds_between
 from ..operators import cleaning
-from ..operators.sequence import prefix_combine, time_bucket, top_k
+from ..operators.sequence import SPAN_BUCKET_S, prefix_combine, time_bucket, top_k
 from .od import SERVICE_DATE, Feeds
 
 # A break longer than this, in seconds, between trips starts a new shift.
@@ -82,7 +82,7 @@ def overlaps(trips: DataFrame) -> DataFrame:
         "pickup_ts",
         "dropoff_ts",
         F.explode(
-            F.sequence(time_bucket(F.col("pickup_ts")), time_bucket(F.col("dropoff_ts")))
+            F.sequence(time_bucket(F.col("pickup_ts"), SPAN_BUCKET_S), time_bucket(F.col("dropoff_ts"), SPAN_BUCKET_S))
         ).alias("_h"),
     )
     starts = good.select(
@@ -90,7 +90,7 @@ def overlaps(trips: DataFrame) -> DataFrame:
         F.col("_key").alias("_b"),
         F.col("pickup_ts").alias("b_pickup_ts"),
         F.col("dropoff_ts").alias("b_dropoff_ts"),
-        time_bucket(F.col("pickup_ts")).alias("_h"),
+        time_bucket(F.col("pickup_ts"), SPAN_BUCKET_S).alias("_h"),
     )
     pairs = spans.join(starts, ["plate", "_h"]).where(
         (F.col("_a") < F.col("_b"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import to_integer, to_number, to_wallclock
 from ..functions.timecols import seconds_between
 from ..operators import cleaning
-from ..operators.timematch import DEFAULT_BUCKET_S, last_probe_fix, nearest_fix
+from ..operators.timematch import last_probe_fix, nearest_fix
 from ..sources import feeds, sinks
 
 SERVICE_DATE = dt.date(2014, 5, 25)
@@ -38,7 +38,7 @@ OD_COLUMNS = [
 
 
 def match_ends(
-    trips: DataFrame, fixes: DataFrame, match: str = NEAREST, bucket_s: int = DEFAULT_BUCKET_S
+    trips: DataFrame, fixes: DataFrame, match: str = NEAREST
 ) -> DataFrame:
     """Trips with the fix matched to each end.
 
@@ -62,7 +62,7 @@ def match_ends(
             )
         ).alias("_e"),
     ).select("plate", *[F.col(c).alias(f"_trip_{c}") for c in trip_fields], "_e._side", "_e.t")
-    matched = matcher(ends, fixes, by="plate", on="t", bucket_s=bucket_s)
+    matched = matcher(ends, fixes, by="plate", on="t")
     fix = F.struct("fix_ts", "lon", "lat")
     whole = matched.groupBy("plate", *[f"_trip_{c}" for c in trip_fields]).agg(
         F.max(F.when(F.col("_side") == 0, fix)).alias("_p"),
@@ -98,10 +98,10 @@ def od_measures(matched: DataFrame, extra=()) -> DataFrame:
 
 
 def build_od(
-    trips: DataFrame, fixes: DataFrame, match: str = NEAREST, bucket_s: int = DEFAULT_BUCKET_S
+    trips: DataFrame, fixes: DataFrame, match: str = NEAREST
 ) -> DataFrame:
     """OD rows, one per trip row whose plate has fixes (repeats kept)."""
-    return od_measures(match_ends(trips, fixes, match, bucket_s))
+    return od_measures(match_ends(trips, fixes, match))
 
 
 class Feeds:
