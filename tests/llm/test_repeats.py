@@ -60,3 +60,14 @@ def test_every_repeated_passage_is_found(spark, odd_docs, no_docs):
                 assert found[i][k : k + 50].all()
     assert {r.doc_id for r in repeated_passages(odd_docs).collect()} == {8}
     assert repeated_passages(no_docs).count() == 0
+
+
+def test_passages_do_not_depend_on_how_texts_are_dealt(spark):
+    rng = random.Random(3)
+    line = [f"line{i}" for i in range(70)]  # a made-up line that every text holds, half of them with the same words around it
+    around = [[rng.choice("abcdefgh") + str(rng.randrange(500)) for _ in range(60)] for _ in range(40)]
+    texts = [" ".join((a := around[i if i % 2 else 0])[:30] + line + a[30:]) for i in range(40)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    together = sorted(repeated_passages(df.coalesce(1)).collect())
+    assert together == sorted(repeated_passages(df.repartition(20)).collect())
+    assert [(r.start, r.end) for r in together] == [(30, 100) if i % 2 else (0, 130) for i in range(40)]

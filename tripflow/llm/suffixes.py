@@ -23,6 +23,8 @@ from .repeats import CHARS_PER_GROUP, repeated_starts
 PASSAGE_WORDS = 50
 # Neighbouring positions of which one is kept, and the words whose hash decides.
 SPACING, ANCHOR_WORDS = 16, 8
+# Suffixes whose surroundings are compared within a task before any are sent.
+_SUFFIXES_AT_ONCE = 100_000
 
 
 def kept_suffixes(hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -55,6 +57,63 @@ def _common(a: bytes | None, b: bytes | None) -> int:
     return int(differ.argmax()) if differ.any() else n // 4
 
 
+def _open_ends(
+    batch: pa.RecordBatch, owner: np.ndarray, at: np.ndarray, shared: int, begins: np.ndarray, sides: list[list[bytes]]
+) -> pa.RecordBatch:
+    """Repeated stretches of a batch's texts, and what other tasks must tell about how far they go on.
+
+    ``sides`` has the words after and before each shared part. Where two shared
+    parts here go on alike, both are extended at once and a single row without
+    ``key`` tells the others, so a passage that fills a third of the corpus
+    sends one row for each lot of suffixes. The rest meet by ``meet``: equal
+    shared parts that go on with the same word.
+    """
+    start, end = at.copy(), at + shared
+    columns: list[list[np.ndarray]] = [[], [], [], []]
+    contexts: list[bytes | None] = []
+    for ahead, context in enumerate(sides):
+        size = np.array([len(x) // 4 for x in context], np.int64)
+        number: dict[tuple[int, bytes], int] = {}
+        group = np.array([number.setdefault(x, len(number)) for x in zip(begins.tolist(), context)], np.int64)
+        count = np.bincount(group)
+        alike = count[group] > 1
+        if ahead:
+            start -= size * alike
+        else:
+            end += size * alike
+        witness = np.unique(group, return_index=True)[1]
+        send = np.sort(np.concatenate([witness[count > 1], np.flatnonzero(~alike)]))
+        send = send[size[send] > 0]
+        word = np.array([int.from_bytes(context[i][:4], "little") for i in send], np.uint64)
+        meet = w.mix(w.mix(begins[send] + np.uint64(ahead)) ^ word).astype(np.int64)
+        for c, x in zip(columns, (send, np.full(len(send), bool(ahead)), meet, alike[send])):
+            c.append(x)
+        contexts += [context[i] for i in send]
+    send, ahead, meet, silent = (np.concatenate(c) for c in columns)
+    # The stretches as known here, overlapping ones of a text as one row.
+    order = np.lexsort((start, owner))
+    offset = owner[order] * (int(end.max()) + 1)
+    reached = np.maximum.accumulate(offset + end[order])
+    new = np.concatenate([[True], offset[1:] + start[order][1:] > reached[:-1]])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(order)) - 1
+    known = order[first]
+    row = pa.array(np.concatenate([owner[known], owner[send]]))
+    key = np.asarray(batch.column("key"))
+    return pa.RecordBatch.from_arrays(
+        [
+            batch.column("id").take(row),
+            pa.array(key[np.asarray(row)], mask=np.concatenate([np.zeros(len(known), bool), silent])),
+            pa.array(np.concatenate([start[known], at[send]])),
+            pa.array(np.concatenate([reached[last] - offset[last], at[send] + shared])),
+            pa.array(np.concatenate([np.zeros(len(known), bool), ahead])),
+            pa.array(np.concatenate([key[owner[known]], meet])),
+            pa.array([None] * len(known) + contexts, pa.binary()),
+        ],
+        ["id", "key", "start", "end", "ahead", "meet", "context"],
+    )
+
+
 def repeated_passages(df: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = PASSAGE_WORDS) -> DataFrame:
     """Passages of at least ``length`` words that occur again in the same text or another.
 
@@ -73,7 +132,7 @@ def repeated_passages(df: DataFrame, id_col: str = "doc_id", text: str = "text",
     kind = texts.schema["id"].dataType.simpleString()
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each kept suffix with the words after its shared part and, backwards, those before it."""
+        """Shared parts of kept suffixes with the words after them and, backwards, those before them."""
         for batch in batches:
             data, offsets = w.column_bytes(batch.column("text"))
             marks = batch.column("starts")
@@ -82,49 +141,36 @@ def repeated_passages(df: DataFrame, id_col: str = "doc_id", text: str = "text",
                 s, e, before = w.word_spans(part, offsets[a : b + 1] - offsets[a])
                 hashes = w.word_hashes(part, s, e)
                 code = (hashes >> np.uint64(32)).astype("<u4")
-                begins = w.window_hashes(hashes, shared).astype(np.int64)
-                owner, at, rights, lefts = [], [], [], []
-                for i in range(a, b):
-                    low, high = before[i - a], before[i - a + 1]
-                    for p in np.frombuffer(marks[i].as_py(), "<i4").tolist():
-                        owner.append(i)
-                        at.append(p)
-                        rights.append(code[low + p + shared : min(high, low + p + shared + reach)].tobytes())
-                        lefts.append(code[max(low, low + p - SPACING + 1) : low + p][::-1].tobytes())
-                owner, at = np.array(owner, np.int64), np.array(at, np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("id").take(pa.array(owner)),
-                        batch.column("key").take(pa.array(owner)),
-                        pa.array(at),
-                        pa.array(begins[before[owner - a] + at]),
-                        pa.array(rights, pa.binary()),
-                        pa.array(lefts, pa.binary()),
-                    ],
-                    ["id", "key", "at", "begin", "right", "left"],
-                )
+                begins = w.window_hashes(hashes, shared)
+                places = [np.frombuffer(marks[i].as_py(), "<i4") for i in range(a, b)]
+                owner = np.repeat(np.arange(a, b), [len(x) for x in places])
+                places = np.concatenate(places).astype(np.int64)
+                for first in range(0, len(places), _SUFFIXES_AT_ONCE):
+                    part_of = slice(first, first + _SUFFIXES_AT_ONCE)
+                    own, at = owner[part_of], places[part_of]
+                    low, high = before[own - a], before[own - a + 1]
+                    word = low + at
+                    sides = [
+                        [code[i:j].tobytes() for i, j in zip(word + shared, np.minimum(high, word + shared + reach))],
+                        [code[i:j][::-1].tobytes() for i, j in zip(np.maximum(low, word - SPACING + 1), word)],
+                    ]
+                    yield _open_ends(batch, own, at, shared, begins[word], sides)
 
     suffixes = texts.join(starts, "key").mapInArrow(
-        contexts, f"id {kind}, key long, at long, begin long, right binary, left binary"
+        contexts, f"id {kind}, key long, start long, end long, ahead boolean, meet long, context binary"
     )
-    by_right = Window.partitionBy("begin").orderBy("right", "key", "at")
-    by_left = Window.partitionBy("begin").orderBy("left", "key", "at")
+    sorted_suffixes = Window.partitionBy("meet").orderBy("context", "key", "start")
     neighbours = suffixes.select(
-        "*",
-        F.lag("right").over(by_right).alias("r0"),
-        F.lead("right").over(by_right).alias("r1"),
-        F.lag("left").over(by_left).alias("l0"),
-        F.lead("left").over(by_left).alias("l1"),
-    )
+        "*", F.lag("context").over(sorted_suffixes).alias("c0"), F.lead("context").over(sorted_suffixes).alias("c1")
+    ).where(F.col("key").isNotNull())
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            right, left, r0, r1, l0, l1 = (batch.column(c).to_pylist() for c in ("right", "left", "r0", "r1", "l0", "l1"))
-            after = [max(_common(x, y), _common(x, z)) for x, y, z in zip(right, r0, r1)]
-            ahead = [max(_common(x, y), _common(x, z)) for x, y, z in zip(left, l0, l1)]
-            at = np.asarray(batch.column("at"))
+            own, c0, c1 = (batch.column(c).to_pylist() for c in ("context", "c0", "c1"))
+            more = np.array([max(_common(x, y), _common(x, z)) for x, y, z in zip(own, c0, c1)], np.int64)
+            start, end, ahead = (np.asarray(batch.column(c).to_numpy(zero_copy_only=False)) for c in ("start", "end", "ahead"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("key"), pa.array(at - np.array(ahead, np.int64)), pa.array(at + shared + np.array(after, np.int64))],
+                [batch.column("id"), batch.column("key"), pa.array(start - more * ahead), pa.array(end + more * ~ahead)],
                 ["id", "key", "start", "end"],
             )
 
