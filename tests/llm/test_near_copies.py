@@ -2,7 +2,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 
+from tripflow.llm import near_copies
 from tripflow.llm.near_copies import dart_sketch, near_copy_classes, without_near_copies
 from tripflow.llm.near_vectors import near_vectors
 from tripflow.llm.words import mix
@@ -23,7 +25,10 @@ def shingles(text):
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_classes_equal_brute_force(spark):
+@pytest.mark.parametrize("part", [near_copies.GROUP_PART, 3])
+def test_classes_equal_brute_force(spark, monkeypatch, part):
+    monkeypatch.setattr(near_copies, "GROUP_PART", part)
+    monkeypatch.setattr(near_copies, "SHARED", min(part - 3, near_copies.SHARED))
     rng = random.Random(5)
     texts = []
     for _ in range(12):  # made-up texts, each with edited copies

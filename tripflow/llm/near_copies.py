@@ -222,6 +222,25 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b").mapInArrow(compare, "a long, b long")
 
 
+def _across_parts(dealt: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of large band groups dealt anew so that any two of different classes share a part.
+
+    Most members of such a group are linked by now. Only those outside its
+    largest class still have to meet all others, so they are sent to every part.
+    """
+    large = dealt.where(F.col("_n") > GROUP_PART).select("node", "band", "_n").distinct()
+    large = large.join(classes, "node", "left").select("node", "band", "_n", F.coalesce("component", "node").alias("_class"))
+    sizes = large.groupBy("band", "_class").agg(F.count(F.lit(1)).alias("_size"))
+    largest = sizes.groupBy("band").agg(F.max(F.struct("_size", "_class")).alias("_top"))
+    open_ = large.join(largest, "band").withColumn("_rest", F.col("_n") - F.col("_top._size")).where(F.col("_rest") > 0)
+    rows, columns = (F.ceil(F.col(c) / GROUP_PART).cast("long") for c in ("_n", "_rest"))
+    own_row, own_column = (F.pmod(F.xxhash64("node", "band"), x) for x in (rows, columns))
+    everyone = F.transform(F.sequence(F.lit(0).cast("long"), columns - 1), lambda c: own_row * columns + c)
+    outside = F.transform(F.sequence(F.lit(0).cast("long"), rows - 1), lambda r: r * columns + own_column)
+    parts = F.when(F.col("_class") == F.col("_top._class"), everyone).otherwise(F.array_union(everyone, outside))
+    return open_.select("node", "band", F.explode(parts).alias("part"))
+
+
 def near_copy_classes(df: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Class of near-copies of every row: ``id_col``, ``key``, ``class_id`` and ``kept``.
 
@@ -233,8 +252,9 @@ def near_copy_classes(df: DataFrame, id_col: str = "doc_id", text: str = "text",
     one without words is a class of its own. Null ids come last.
 
     Copies are collapsed before texts are compared. Only candidates' keys and
-    sketches are grouped, and groups over ``GROUP_PART`` members are compared
-    in parts that share ``SHARED`` members, differently dealt in every band.
+    sketches are grouped. Groups over ``GROUP_PART`` members are compared in
+    parts that share ``SHARED`` members; then members outside the group's
+    largest class meet all others.
     """
     texts = df.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text)).alias("key"), F.col(text).alias("text"))
     sketched = cut_lineage(_sketches(texts))
@@ -248,7 +268,7 @@ def near_copy_classes(df: DataFrame, id_col: str = "doc_id", text: str = "text",
     distinct = cut_lineage(distinct)
 
     by_band = Window.partitionBy("band")
-    members = (
+    dealt = cut_lineage(
         distinct.select("node", F.explode("bands").alias("band"))
         .withColumn("_n", F.count(F.lit(1)).over(by_band))
         .where(F.col("_n") > 1)
@@ -262,12 +282,17 @@ def near_copy_classes(df: DataFrame, id_col: str = "doc_id", text: str = "text",
                 )
             ),
         )
-        .select("node", "band", "part")
-        .join(distinct.select("node", "sketch"), "node")
+        .select("node", "band", "part", "_n")
     )
-    pairs = cut_lineage(_candidates(members, similarity))
+    sketches = distinct.select("node", "sketch")
+    pairs = cut_lineage(_candidates(dealt.drop("_n").join(sketches, "node"), similarity))
     links = _alike(pairs, texts, similarity)
     classes = connected_components(links, "a", "b")
+    if not dealt.where(F.col("_n") > GROUP_PART).isEmpty():
+        more = _candidates(_across_parts(dealt, classes).join(sketches, "node"), similarity)
+        more = cut_lineage(more.join(pairs, ["a", "b"], "left_anti"))
+        links = _alike(more, texts, similarity).unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        classes = connected_components(links, "a", "b")
 
     rows = (
         sketched.select("id", "key", "same")
