@@ -16,6 +16,18 @@ from ..operators import cleaning
 from ..operators.sequence import SPAN_BUCKET_S, prefix_combine, previous_row, time_bucket
 from ..operators.timematch import last_probe_fix, nearest_fix
 from .od import NEAREST, OD_COLUMNS, SERVICE_DATE, Feeds, all_dates_od, od_measures
+from .feed_sql import (
+    GPS_PARSED_CTE,
+    LAST_PROBE_ENDS_CTE,
+    METER_PARSED_CTE,
+    NEAREST_ENDS_CTE,
+    OD_COLUMN_LIST,
+    OD_FROM_MATCHED,
+    TRIPS_ALL_DAYS_CTE,
+    TRIPS_ON_DAY_CTE,
+    haversine_sql,
+    with_ctes,
+)
 
 TRIP_COLUMNS = cleaning.TRIP_COLUMNS
 SIDES = ("pickup", "dropoff")
@@ -283,19 +295,6 @@ def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB statements of the same rules
 
-from .feed_sql import (
-    GPS_PARSED_CTE,
-    LAST_PROBE_ENDS_CTE,
-    METER_PARSED_CTE,
-    NEAREST_ENDS_CTE,
-    OD_COLUMN_LIST,
-    OD_FROM_MATCHED,
-    TRIPS_ALL_DAYS_CTE,
-    TRIPS_ON_DAY_CTE,
-    haversine_sql,
-    with_ctes,
-)
-
 _NEAREST_OD = with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ON_DAY_CTE, NEAREST_ENDS_CTE, OD_FROM_MATCHED)
 
 STALE_MATCH_TRIPS_SQL = _NEAREST_OD + f"""

@@ -18,6 +18,16 @@ from ..functions.timecols import seconds_between
 from ..operators import cleaning
 from ..operators.timematch import last_probe_fix, nearest_fix
 from ..sources import feeds, sinks
+from .feed_sql import (
+    GPS_PARSED_CTE,
+    LAST_PROBE_ENDS_CTE,
+    METER_PARSED_CTE,
+    NEAREST_ENDS_CTE,
+    OD_COLUMN_LIST,
+    OD_FROM_MATCHED,
+    TRIPS_ON_DAY_CTE,
+    with_ctes,
+)
 
 SERVICE_DATE = dt.date(2014, 5, 25)
 NEAREST = "nearest"
@@ -285,17 +295,6 @@ def od_import_query(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB statements of the same rules
 
-from .feed_sql import (
-    GPS_PARSED_CTE,
-    LAST_PROBE_ENDS_CTE,
-    METER_PARSED_CTE,
-    NEAREST_ENDS_CTE,
-    OD_COLUMN_LIST,
-    OD_FROM_MATCHED,
-    TRIPS_ON_DAY_CTE,
-    with_ctes,
-)
-
 CLEAN_GPS_SQL = with_ctes(GPS_PARSED_CTE) + """
 SELECT * FROM (SELECT DISTINCT plate, lon, lat, fix_ts FROM gps_lines WHERE status = 'normal')
 UNION ALL

@@ -38,6 +38,17 @@ from .od import (
     od_line,
     parse_od_lines,
 )
+from .feed_sql import (
+    GPS_PARSED_CTE,
+    LAST_PROBE_ENDS_CTE,
+    METER_PARSED_CTE,
+    NEAREST_ENDS_CTE,
+    OD_COLUMN_LIST,
+    OD_FROM_MATCHED,
+    REGION_CTE,
+    TRIPS_ON_DAY_CTE,
+    with_ctes,
+)
 
 SIDES = ("pickup", "dropoff")
 REPORT_COLUMNS = OD_COLUMNS + ["side", "band"]
@@ -191,18 +202,6 @@ if __name__ == "__main__":
 
 # ---------------------------------------------------------------- DuckDB statements of the same rules
 
-from .feed_sql import (
-    GPS_PARSED_CTE,
-    LAST_PROBE_ENDS_CTE,
-    METER_PARSED_CTE,
-    NEAREST_ENDS_CTE,
-    OD_COLUMN_LIST,
-    OD_FROM_MATCHED,
-    REGION_CTE,
-    TRIPS_ON_DAY_CTE,
-    with_ctes,
-)
-
 _NEAREST_OD = (GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ON_DAY_CTE, NEAREST_ENDS_CTE, OD_FROM_MATCHED)
 
 REGION_REPORT_NEAREST_SQL = with_ctes(*_NEAREST_OD, REGION_CTE) + f"SELECT {OD_COLUMN_LIST}, side, band FROM report"

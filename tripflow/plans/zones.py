@@ -16,6 +16,18 @@ from ..sources import feeds, sinks
 from .matching import ALL_DATES
 from .od import OD_COLUMNS, SERVICE_DATE, Feeds, all_dates_od
 from .report import region_report_rows
+from .feed_sql import (
+    GPS_PARSED_CTE,
+    METER_PARSED_CTE,
+    NEAREST_ENDS_CTE,
+    OD_COLUMN_LIST,
+    OD_FROM_MATCHED,
+    TRIPS_ALL_DAYS_CTE,
+    TRIPS_ON_DAY_CTE,
+    band_sql,
+    with_ctes,
+    zone_of_sql,
+)
 
 SIDES = ("pickup", "dropoff")
 # Grid cells per degree of the pickup hot-spot grid (0.01-degree cells).
@@ -265,19 +277,6 @@ def od_band_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed:
 
 # ---------------------------------------------------------------- DuckDB statements of the same rules
 
-from .feed_sql import (
-    GPS_PARSED_CTE,
-    METER_PARSED_CTE,
-    NEAREST_ENDS_CTE,
-    OD_COLUMN_LIST,
-    OD_FROM_MATCHED,
-    TRIPS_ALL_DAYS_CTE,
-    TRIPS_ON_DAY_CTE,
-    band_sql,
-    with_ctes,
-    zone_of_sql,
-)
-
 _NEAREST_OD = with_ctes(GPS_PARSED_CTE, METER_PARSED_CTE, TRIPS_ON_DAY_CTE, NEAREST_ENDS_CTE, OD_FROM_MATCHED)
 
 ZONE_OD_MATRIX_SQL = _NEAREST_OD + f"""
