@@ -54,6 +54,22 @@ def test_classes_equal_brute_force(spark, monkeypatch, part):
     assert all(r.kept == (r.doc_id == r.class_id) for r in out)
 
 
+def test_copies_edited_in_different_places_stay_with_their_original(spark):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(600)]  # a made-up text; its copies are more like it than like each other
+    texts = [" ".join(base)]
+    for i in range(400):
+        copy = list(base)
+        for at in rng.sample(range(0, 600, 6), 10):
+            copy[at + rng.randrange(2)] = f"edit{i}"
+        texts.append(" ".join(copy))
+    sets = [shingles(t) for t in texts]
+    assert all(len(sets[0] & s) >= 0.8 * len(sets[0] | s) for s in sets)
+    assert sum(len(sets[1] & s) >= 0.8 * len(sets[1] | s) for s in sets) < 10
+    out = near_copy_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.class_id for r in out} == {0}
+
+
 def test_odd_rows(odd_docs, no_docs):
     out = near_copy_classes(odd_docs).collect()
     assert len(out) == odd_docs.count()

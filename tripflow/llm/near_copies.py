@@ -30,8 +30,10 @@ BANDS, BAND_ROWS = 21, 6
 COORDINATES = BANDS * BAND_ROWS
 # Sketches this much less alike than the threshold (over four standard errors) need no exact comparison.
 SKETCH_MARGIN = 0.16
-# Groups up to this size compare all pairs; larger ones the links of a spanning tree.
+# Groups up to this size compare all pairs; larger ones the links of a spanning tree first.
 ALL_PAIRS = 16
+# Then every member still apart meets this many of its closest, and so many times more in each round after.
+CLOSEST = 8
 # Members of a band group compared together, and members that every part of a larger group shares.
 GROUP_PART, SHARED = 1000, 8
 # Most texts whose keys are broadcast to pick them from the corpus; beyond, the texts are shuffled.
@@ -223,22 +225,56 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def _across_parts(dealt: DataFrame, classes: DataFrame) -> DataFrame:
-    """Members of large band groups dealt anew so that any two of different classes share a part.
+    """Members of band groups dealt anew, with their ``class``, so that any two of different classes share a part.
 
-    Most members of such a group are linked by now. Only those outside its
-    largest class still have to meet all others, so they are sent to every part.
+    Groups whose pairs have all been looked at are left out. Most members of a
+    group are linked by now. Only those outside its largest class still have to
+    meet all others, so they are sent to every part.
     """
-    large = dealt.where(F.col("_n") > GROUP_PART).select("node", "band", "_n").distinct()
-    large = large.join(classes, "node", "left").select("node", "band", "_n", F.coalesce("component", "node").alias("_class"))
-    sizes = large.groupBy("band", "_class").agg(F.count(F.lit(1)).alias("_size"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("_size", "_class")).alias("_top"))
+    large = dealt.where(F.col("_n") > min(ALL_PAIRS, GROUP_PART)).select("node", "band", "_n").distinct()
+    large = large.join(classes, "node", "left").select("node", "band", "_n", F.coalesce("component", "node").alias("class"))
+    sizes = large.groupBy("band", "class").agg(F.count(F.lit(1)).alias("_size"))
+    largest = sizes.groupBy("band").agg(F.max(F.struct("_size", "class")).alias("_top"))
     open_ = large.join(largest, "band").withColumn("_rest", F.col("_n") - F.col("_top._size")).where(F.col("_rest") > 0)
     rows, columns = (F.ceil(F.col(c) / GROUP_PART).cast("long") for c in ("_n", "_rest"))
     own_row, own_column = (F.pmod(F.xxhash64("node", "band"), x) for x in (rows, columns))
     everyone = F.transform(F.sequence(F.lit(0).cast("long"), columns - 1), lambda c: own_row * columns + c)
     outside = F.transform(F.sequence(F.lit(0).cast("long"), rows - 1), lambda r: r * columns + own_column)
-    parts = F.when(F.col("_class") == F.col("_top._class"), everyone).otherwise(F.array_union(everyone, outside))
-    return open_.select("node", "band", F.explode(parts).alias("part"))
+    parts = F.when(F.col("class") == F.col("_top.class"), everyone).otherwise(F.array_union(everyone, outside))
+    return open_.select("node", "band", "class", F.explode(parts).alias("part"))
+
+
+def closest_apart(sketches: np.ndarray, classes: np.ndarray, least: float, most: int) -> Iterator[tuple[int, np.ndarray, bool]]:
+    """For members outside the largest class: their closest members of other classes, and whether there are more.
+
+    Up to ``most`` that are at least ``least`` alike. Of two members of different
+    classes one is always outside the largest.
+    """
+    names, counts = np.unique(classes, return_counts=True)
+    for i in np.flatnonzero(classes != names[np.argmax(counts)]):
+        other = np.flatnonzero(classes != classes[i])
+        alike = _agreement(sketches[other], sketches[i])
+        other, alike = other[alike >= least], alike[alike >= least]
+        if len(other):
+            yield int(i), other[np.argsort(-alike, kind="stable")[:most]], len(other) > most
+
+
+def _still_apart(members: DataFrame, similarity: float, most: int) -> DataFrame:
+    """Pairs of different classes worth comparing (``a`` < ``b``); ``more`` where a member has others beyond ``most``."""
+    least = similarity - SKETCH_MARGIN
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, ["band", "part"]):
+            sketch = np.stack([np.frombuffer(x, np.uint8) for x in table.column("sketch").to_pylist()])
+            node, class_ = np.asarray(table.column("node")), np.asarray(table.column("class"))
+            for at, end in zip(cuts, cuts[1:]):
+                own = node[at:end]
+                for i, other, more in closest_apart(sketch[at:end], class_[at:end], least, most):
+                    a, b = np.minimum(own[i], own[other]), np.maximum(own[i], own[other])
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), more))], ["a", "b", "more"])
+
+    dealt = members.repartition("band", "part").sortWithinPartitions("band", "part")
+    return dealt.mapInArrow(run, "a long, b long, more boolean").groupBy("a", "b").agg(F.max("more").alias("more"))
 
 
 def near_copy_classes(df: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -253,8 +289,10 @@ def near_copy_classes(df: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     Copies are collapsed before texts are compared. Only candidates' keys and
     sketches are grouped. Groups over ``GROUP_PART`` members are compared in
-    parts that share ``SHARED`` members; then members outside the group's
-    largest class meet all others.
+    parts that share ``SHARED`` members. The links tried first may prove too
+    weak while others would hold, so members of a group that are still apart
+    then meet ever more of their closest, until no pair is left whose sketches
+    allow the similarity.
     """
     texts = df.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text)).alias("key"), F.col(text).alias("text"))
     sketched = cut_lineage(_sketches(texts))
@@ -288,11 +326,17 @@ def near_copy_classes(df: DataFrame, id_col: str = "doc_id", text: str = "text",
     pairs = cut_lineage(_candidates(dealt.drop("_n").join(sketches, "node"), similarity))
     links = _alike(pairs, texts, similarity)
     classes = connected_components(links, "a", "b")
-    if not dealt.where(F.col("_n") > GROUP_PART).isEmpty():
-        more = _candidates(_across_parts(dealt, classes).join(sketches, "node"), similarity)
-        more = cut_lineage(more.join(pairs, ["a", "b"], "left_anti"))
-        links = _alike(more, texts, similarity).unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        classes = connected_components(links, "a", "b")
+    most, more = CLOSEST, True
+    while more:
+        apart = _across_parts(dealt, classes).join(sketches, "node").select("node", "band", "class", "part", "sketch")
+        found = cut_lineage(_still_apart(apart, similarity, most))
+        more = not found.where("more").isEmpty()
+        new = cut_lineage(found.select("a", "b").join(pairs, ["a", "b"], "left_anti"))
+        if not new.isEmpty():
+            links = _alike(new, texts, similarity).unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
+            classes = connected_components(links, "a", "b")
+            pairs = pairs.unionByName(new)
+        most *= CLOSEST
 
     rows = (
         sketched.select("id", "key", "same")
