@@ -93,6 +93,16 @@ def test_mix_meets_targets(spark, odd_docs, no_docs):
     assert mixing.mixed(odd_docs).columns == odd_docs.columns
 
 
+def test_small_sources_meet_their_targets_in_a_large_mix(spark):
+    rows = [(i, "w " * 5000, "large") for i in range(400)]
+    rows += [(1000 + i, "w " * 10, "small") for i in range(10)] + [(2000 + i, "w " * 100, "medium") for i in range(10)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = mixing.mix(df).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert {r.source_size for r in out} == {100, 1000, 2_000_000}
+    assert all(abs(r.taken - r.target) <= 1 for r in out)
+    assert mixing.mixed(df).where("source = 'small'").count() == 20
+
+
 def test_pieces_equal_the_library(spark, odd_docs, no_docs):
     model = pieces.read_model()
     enc = pieces.encoder(model)

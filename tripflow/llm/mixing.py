@@ -1,10 +1,10 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-The mix is a sequence of slots, each filled by a block of about equally many
-words. Slot ``k`` stands at the fractional part of ``k`` times the golden ratio,
+The mix is a sequence of slots, each filled by a block of words. Slot ``k`` stands at the fractional part of ``k`` times the golden ratio,
 and the source whose share of the unit interval covers that point fills it, so
-every stretch of the mix is close to the targets. A source's documents are
-shuffled and laid end to end; its n-th slot takes its n-th block, and a source
+every stretch of the mix is close to the targets. A source too small to cover a
+point gets one slot. A source's documents are shuffled and laid end to end; its
+slots share its target evenly and take one block after the other, and a source
 that runs out starts again.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.sequence import prefix_combine
@@ -22,7 +22,7 @@ from .frames import read_table, without
 WEIGHTS = (3, 1, 2)
 # Words of the mix as a multiple of the words there are, and how often a word may appear.
 TOTAL_SHARE, REPEATS = 1.5, 2
-# Words in a block: the most, and the slots that the average source gets at least.
+# Words in an average block: the most, and the slots that the average source gets at least.
 BLOCK_WORDS, LEAST_SLOTS = 2048, 1000
 GOLDEN = (5**0.5 - 1) / 2
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -61,30 +61,32 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 
 def schedule(targets: DataFrame, block: int) -> DataFrame:
-    """The mix's slots: ``slot``, ``source_no`` and ``block`` (number of the source's block)."""
+    """The mix's slots of about ``block`` words: ``slot``, ``source_no`` and ``turn`` (0 for the source's first slot).
+
+    Every source with a target has a slot; one that covers no point stands beside the slot at its share's place.
+    """
     total = targets.agg(F.sum("target")).first()[0] or 0.0
     if total <= 0:
-        return targets.sparkSession.createDataFrame([], "slot long, source_no long, block long")
+        return targets.sparkSession.createDataFrame([], "slot long, source_no long, turn long")
     up_to = Window.orderBy("source_no")
-    share = targets.select(
+    share = targets.where(F.col("target") > 0).select(
         "source_no",
-        F.ceil(F.col("source_size") / block).alias("_blocks"),
         ((F.sum("target").over(up_to) - F.col("target")) / total).alias("_from"),
         (F.sum("target").over(up_to) / total).alias("_to"),
-    ).where(F.col("_to") > F.col("_from"))
+    )
+    count = round(total / block) or 1
     last = F.least(F.floor(F.col("_to") * _CELLS), F.lit(_CELLS - 1))
-    share = share.withColumn("_cell", F.explode(F.sequence(F.floor(F.col("_from") * _CELLS), last)))
-    slots = targets.sparkSession.range(round(total / block) or 1).withColumnRenamed("id", "slot")
+    cells = share.withColumn("_cell", F.explode(F.sequence(F.least(F.floor(F.col("_from") * _CELLS), last), last)))
+    slots = targets.sparkSession.range(count).withColumnRenamed("id", "slot")
     point = F.col("slot") * F.lit(GOLDEN) + 0.5
     slots = slots.withColumn("_at", point - F.floor(point)).withColumn("_cell", F.floor(F.col("_at") * _CELLS))
     # Rounding may leave the sum of all shares just under 1.
     inside = (F.col("_at") >= F.col("_from")) & ((F.col("_at") < F.col("_to")) | (F.col("_to") > 1 - 1e-9))
-    owned = slots.join(share, "_cell").where(inside).select("slot", "source_no", "_blocks")
-    ranked = prefix_combine(
-        owned, ["source_no"], ["slot"], F.floor(F.col("slot") / _SLOT_BUCKET), F.lit(1), "sum", "_rank", inclusive=False
-    )
-    return ranked.where(F.col("_rank") < F.col("_blocks") * REPEATS).select(
-        "slot", "source_no", (F.col("_rank") % F.col("_blocks")).alias("block")
+    owned = cut_lineage(slots.join(cells, "_cell").where(inside).select("slot", "source_no"))
+    small = share.join(owned.select("source_no").distinct(), "source_no", "left_anti")
+    owned = owned.unionByName(small.select(F.floor(F.col("_from") * count).alias("slot"), "source_no"))
+    return prefix_combine(
+        owned, ["source_no"], ["slot"], F.floor(F.col("slot") / _SLOT_BUCKET), F.lit(1), "sum", "turn", inclusive=False
     )
 
 
@@ -114,7 +116,11 @@ def mix(
     targets = cut_lineage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share))
     sources, words = targets.agg(F.count(F.lit(1)), F.coalesce(F.sum("target"), F.lit(0.0))).first()
     block = int(min(BLOCK_WORDS, max(1, words // (max(1, sources) * LEAST_SLOTS))))
-    uses = schedule(targets, block).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses"))
+    slots = cut_lineage(schedule(targets, block))
+    targets = targets.join(slots.groupBy("source_no").agg(F.count(F.lit(1)).alias("_slots")), "source_no", "left")
+    # A source's first ``_longer`` slots take ``_words`` + 1 words, the others ``_words``.
+    targets = targets.withColumn("_goal", F.round("target").cast("long")).withColumn("_slots", F.coalesce("_slots", F.lit(1)))
+    targets = targets.withColumn("_words", F.floor(F.col("_goal") / F.col("_slots"))).withColumn("_longer", F.col("_goal") % F.col("_slots"))
 
     rows = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop("source")
     bucket = F.shiftrightunsigned("key", 64 - (_SHUFFLE_BUCKETS.bit_length() - 1))
@@ -122,14 +128,26 @@ def mix(
     rows = rows.withColumn("_order", F.col("key").bitwiseXOR(F.lit(-(1 << 63))))
     placed = prefix_combine(rows, ["source_no"], ["_order", "id"], bucket, F.col("size"), "sum", "_end").drop("_order")
     placed = placed.withColumn("_start", F.col("_end") - F.col("size"))
-    first, last = F.floor(F.col("_start") / block), F.floor((F.col("_end") - 1) / block)
-    parts = placed.withColumn("block", F.explode(F.sequence(first, F.greatest(first, last))))
-    inside = F.least(F.col("_end"), (F.col("block") + 1) * block) - F.greatest(F.col("_start"), F.col("block") * block)
+    # The source is laid end to end as often as its target needs.
+    rounds = F.transform(F.sequence(F.lit(0), F.lit(REPEATS - 1)), lambda n: F.col("_start") + n * F.col("source_size"))
+    placed = placed.withColumn("_from", F.explode(rounds)).withColumn("_to", F.least(F.col("_from") + F.col("size"), F.col("_goal")))
+
+    def turn(word: Column) -> Column:
+        long = F.col("_longer") * (F.col("_words") + 1)
+        return F.when(word < long, F.floor(word / (F.col("_words") + 1))).otherwise(
+            F.col("_longer") + F.floor((word - long) / F.greatest("_words", F.lit(1)))
+        )
+
+    turns = F.when(F.col("_to") > F.col("_from"), F.sequence(turn(F.col("_from")), turn(F.col("_to") - 1)))
+    parts = placed.withColumn("turn", F.explode_outer(turns))
+    begin = F.col("turn") * F.col("_words") + F.least("turn", "_longer")
+    end = begin + F.col("_words") + (F.col("turn") < F.col("_longer")).cast("long")
+    inside = F.least(F.col("_to"), end) - F.greatest(F.col("_from"), begin)
     keep = ["id", "key", "size", "source_size", "target", "source_no", "_start"]
     taken = (
-        parts.join(uses, ["source_no", "block"], "left")
+        parts.join(slots.select("source_no", "turn", F.lit(1).alias("_there")), ["source_no", "turn"], "left")
         .groupBy(*keep, F.when(F.col("size") == 0, F.col("id")).alias("_empty"))
-        .agg(F.sum(inside * F.coalesce("uses", F.lit(0))).cast("long").alias("taken"))
+        .agg(F.coalesce(F.sum(F.when(F.col("_there") == 1, inside)), F.lit(0)).cast("long").alias("taken"))
     )
     return taken.select(F.col("id").alias(id_col), "key", "size", "source_size", "target", "taken")
 
