@@ -58,6 +58,17 @@ def test_identifiers_are_learned_from_their_context(spark, odd_docs, no_docs):
     assert redact(no_docs).count() == 0
 
 
+def test_numbers_in_groups_are_learned_whole(spark):
+    # Made-up sentences and numbers.
+    rows = [(i, f"please write to user{i}@mail.example.com today") for i in range(60)]
+    rows += [(100, "please write to 0171 2345678 today"), (101, "please write to 1234 5678 9012 3456 now"), (102, "please write to 12 34 now")]
+    out = redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    text = {r.doc_id: r.text for r in out}
+    assert text[100] == "please write to <EMAIL> today"
+    assert text[101] == "please write to <EMAIL> now"
+    assert text[102] == "please write to 12 34 now"
+
+
 def test_fingerprints_and_search(spark, odd_docs):
     rng = random.Random(4)
     rows = [(i, rng.getrandbits(64) - 2**63, rng.getrandbits(64) - 2**63) for i in range(200)]

@@ -3,7 +3,8 @@
 Mail addresses, IP addresses, card and phone numbers have forms that a pattern
 and a checksum can tell. They serve as seeds: two words that stand before many
 different seeds are a lexical pattern, and what else looks like an identifier
-and follows such a pattern is taken for one too. Patterns and instances score
+(one word with digits, or several in a row) and follows such a pattern is taken
+for one too. Patterns and instances score
 each other over a few rounds of joins, so only patterns that lead to
 identifiers nearly always count. All of it is DataFrame functions.
 """
@@ -62,8 +63,9 @@ def _with_matches(df: DataFrame, text: Column, pattern: str, when: Column, out:
     """Add array ``out`` of ``start``, ``end`` (code points, end exclusive), ``value`` and ``before``.
 
     The text between matches gives their places: splitting at the pattern and
-    extracting it see the same matches. ``before`` is the text from the
-    previous match to this one, its last 80 characters at most.
+    extracting it see the same matches. ``before`` is the text before the match
+    from the match before the last on, its last 80 characters at most, and
+    ``gap`` says whether more than white space parts it from the previous match.
     """
     none = F.array().cast("array<string>")
     df = df.withColumn("__gaps", F.when(when, F.split(text, pattern, -1)).otherwise(none)).withColumn(
@@ -71,13 +73,22 @@ def _with_matches(df: DataFrame, text: Column, pattern: str, when: Column, out:
     )
     steps = F.transform("__hits", lambda m, i: (F.length(m) + F.length(F.get("__gaps", i))).cast("long"))
     df = df.withColumn("__steps", steps).withColumn("__ends", _running_sums(F.col("__steps")))
+
+    def tail(c: str, i: Column) -> Column:
+        return F.when(i >= 0, F.right(F.get(c, F.greatest(i, F.lit(0))), F.lit(80))).otherwise("")
+
+    def before(i: Column) -> Column:
+        parts = [tail("__gaps", i - 2), tail("__hits", i - 2), tail("__gaps", i - 1), tail("__hits", i - 1), tail("__gaps", i)]
+        return F.right(F.concat(*parts), F.lit(80))
+
     spans = F.transform(
         "__hits",
         lambda m, i: F.struct(
             (F.get("__ends", i) - F.length(m)).alias("start"),
             F.get("__ends", i).alias("end"),
             m.alias("value"),
-            F.right(F.get("__gaps", i), F.lit(80)).alias("before"),
+            before(i).alias("before"),
+            ((i == 0) | F.get("__gaps", i).rlike(r"\S")).alias("gap"),
         ),
     )
     return df.withColumn(out, spans).drop("__gaps", "__hits", "__steps", "__ends")
@@ -105,7 +116,8 @@ def _checked(number: int, kind: str) -> Column:
 def find_spans(df: DataFrame, text: str) -> DataFrame:
     """Replace ``text`` by ``base`` (spans of the fixed forms, with their kind's number) and ``other``.
 
-    ``other`` holds the remaining words with a digit or an at sign. Of a kind's
+    ``other`` holds the remaining words with a digit or an at sign, neighbouring
+    ones as one span, so that numbers written in groups stay whole. Of a kind's
     matches, taken from the left without overlap, those that fail its check go.
     """
     t = F.coalesce(F.col(text), F.lit(""))
@@ -116,12 +128,32 @@ def find_spans(df: DataFrame, text: str) -> DataFrame:
     df = _with_matches(df, t, _IDENTIFIER, F.col("__digit") | F.col("__at"), "__words")
     base = F.concat(*[_checked(n, kind) for n, kind in enumerate(KINDS)])
     df = df.withColumn("base", base)
-    other = F.filter(
-        "__words",
-        lambda s: (F.length(s["value"]) >= LEAST_LENGTH)
-        & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
-    )
-    return df.withColumn("other", other).drop(text, "__digit", "__at", "__words", *[f"__{k}" for k in KINDS])
+    free = F.transform("__words", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    df = df.withColumn("__free", free)
+
+    def follows(i: Column) -> Column:
+        """Whether word ``i`` goes on with the run of the word before it."""
+        both = F.get("__free", i) & F.get("__free", F.greatest(i - 1, F.lit(0)))
+        return F.coalesce(both & ~F.get("__words", i)["gap"], F.lit(False))
+
+    places = F.transform("__words", lambda s, i: i)
+    df = df.withColumn("__first", F.filter(places, lambda i: F.get("__free", i) & ~follows(i)))
+    df = df.withColumn("__last", F.filter(places, lambda i: F.get("__free", i) & ~follows(i + 1)))
+
+    def run(first: Column, n: Column) -> Column:
+        last = F.get("__last", n)
+        words = F.transform(F.slice("__words", first + 1, last - first + 1), lambda s: s["value"])
+        start = F.get("__words", first)
+        return F.struct(
+            start["start"].alias("start"),
+            F.get("__words", last)["end"].alias("end"),
+            F.array_join(words, " ").alias("value"),
+            start["before"].alias("before"),
+        )
+
+    other = F.filter(F.transform("__first", run), lambda s: F.length(F.replace(s["value"], F.lit(" "), F.lit(""))) >= LEAST_LENGTH)
+    added = ["__digit", "__at", "__words", "__free", "__first", "__last", *[f"__{k}" for k in KINDS]]
+    return df.withColumn("other", other).drop(text, *added)
 
 
 def _context(before: Column) -> Column:
