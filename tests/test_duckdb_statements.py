@@ -2,7 +2,7 @@
 
 import pytest
 
-from tripflow.plans import gps, matching, meter, od, quality, report, zones
+from tripflow.plans import gps, matching, meter, od, quality, report, traffic, zones
 
 from .conftest import assert_same_rows, duck_at, sf_dir
 
@@ -45,6 +45,9 @@ PAIRS = [
     (zones.zone_band_slices, zones.ZONE_BAND_SLICES_SQL),
     (quality.feed_quality_summary, quality.FEED_QUALITY_SUMMARY_SQL),
     (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
+    (traffic.traffic_speed_map, traffic.TRAFFIC_SPEED_MAP_SQL),
+    (traffic.unmetered_rides, traffic.UNMETERED_RIDES_SQL),
+    (traffic.zone_supply_demand, traffic.ZONE_SUPPLY_DEMAND_SQL),
 ]
 
 

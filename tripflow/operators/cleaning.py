@@ -127,8 +127,8 @@ def parse_gps(raw: DataFrame) -> DataFrame:
     )
 
 
-def _fix_columns(parsed: DataFrame) -> DataFrame:
-    """Normal and repaired lines as fixes, in one pass over the parsed feed.
+def located_lines(parsed: DataFrame, *extra: Column) -> DataFrame:
+    """Normal and repaired lines as fixes, in one pass over the parsed feed, with ``extra`` columns.
 
     Repaired lines have both coordinates multiplied by ten and the plate cut
     to its first seven characters. ``_repaired`` tells the two apart.
@@ -140,6 +140,7 @@ def _fix_columns(parsed: DataFrame) -> DataFrame:
         F.when(repaired, F.col("lat") * 10).otherwise(F.col("lat")).alias("lat"),
         F.col("fix_ts"),
         repaired.alias("_repaired"),
+        *extra,
     )
 
 
@@ -150,14 +151,14 @@ def clean_gps(parsed: DataFrame) -> DataFrame:
     ones are grouped with their count and expanded back, so the feed is read
     once and repeated repaired lines are combined map-side before the shuffle.
     """
-    grouped = _fix_columns(parsed).groupBy(*FIX_COLUMNS, "_repaired").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = located_lines(parsed).groupBy(*FIX_COLUMNS, "_repaired").agg(F.count(F.lit(1)).alias("_n"))
     copies = F.when(F.col("_repaired"), F.col("_n")).otherwise(F.lit(1)).cast("int")
     return grouped.select(*FIX_COLUMNS, F.explode(F.array_repeat(F.lit(0), copies))).select(*FIX_COLUMNS)
 
 
 def distinct_fixes_rows(parsed: DataFrame) -> DataFrame:
     """Cleaned fixes of normal and repaired lines, before de-duplication."""
-    return _fix_columns(parsed).select(*FIX_COLUMNS)
+    return located_lines(parsed).select(*FIX_COLUMNS)
 
 
 def distinct_fixes(parsed: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def distinct_fixes(parsed: DataFrame) -> DataFrame:
 
     Equals de-duplicating :func:`clean_gps`, in one pass and one aggregation.
     """
-    return _fix_columns(parsed).select(*FIX_COLUMNS).distinct()
+    return located_lines(parsed).select(*FIX_COLUMNS).distinct()
 
 
 def parse_meter(raw: DataFrame) -> DataFrame:
