@@ -33,7 +33,7 @@ METER_LINES = [
     "粤B00001,2014-05-25 08:09:00,2014-05-25 08:11:00,240,2000,m,1200,500",
     "粤B00001,2014-05-25 08:09:00,2014-05-25 08:11:00,240,2000,m,1200,500,extra",
     "粤B00001,2014-05-25 08:12:00,2014-05-25 08:15:00,240,1500,m,1000,0",
-    "粤B00001,2014-05-25 08:00:00,2014-05-25 08:20:00,288,1213,m,780,0",
+    "粤B00001,2014-05-25 08:00:00,2014-05-25 08:20:00,250,1640,m,860,0",
     "粤B00002,2014-05-25 12:01:00,2014-05-25 12:06:00,2.5,1.5,m,10.5,0.5",
     "粤B00002,2014-05-25 16:50:00,2014-05-25 17:10:00,2.5,8,m,23.5,0.5",
     "粤B00003,2014-05-24 23:50:00,2014-05-25 00:10:00,312,9000,m,3000,0",
@@ -51,7 +51,7 @@ def T(text):
 # plate, pickup, pickup point, drop-off, drop-off point, km, fare, seconds
 LAST_PROBE_OD = {
     ("粤B00001", T("2014-05-25 08:09:00"), 113.91, 22.5, T("2014-05-25 08:11:00"), 114.05, 22.6, 2.0, 12.0, 120),
-    ("粤B00001", T("2014-05-25 08:00:00"), 113.91, 22.5, T("2014-05-25 08:20:00"), 114.05, 22.6, 1.213, 7.8, 1200),
+    ("粤B00001", T("2014-05-25 08:00:00"), 113.91, 22.5, T("2014-05-25 08:20:00"), 114.05, 22.6, 1.64, 8.6, 1200),
     ("粤B00002", T("2014-05-25 12:01:00"), 113.90625, 22.5, T("2014-05-25 12:06:00"), 113.90625, 22.5, 1.5, 10.5, 300),
     ("粤B00002", T("2014-05-25 16:50:00"), 113.90625, 22.5, T("2014-05-25 17:10:00"), 113.90625, 22.5, 0.008, 0.235, 1200),
     ("粤B00003", T("2014-05-24 23:50:00"), 113.902, 22.481, T("2014-05-25 00:10:00"), 113.99, 22.555, 9.0, 30.0, 1200),

@@ -12,6 +12,7 @@ from tripflow.plans.matching import ALL_DATES
 from tripflow.plans.od import Feeds, od_export, od_import
 
 from .conftest import assert_same_rows, sf_dir
+from .feeds import feed
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,20 @@ def test_import_quarantines_malformed_lines(spark):
     assert od.od_import_quarantine(lines).count() == 3
 
 
+def test_plates_with_semicolons_keep_their_rows(spark, scratch):
+    # Two made-up vehicles, one with the separator of the OD lines in its plate.
+    plates = ["测A1;234", "测B12345"]
+    gps = feed(spark, [f"{p},113.95,22.5,2014-05-25 08:00:00" for p in plates])
+    meter = feed(spark, [f"{p},2014-05-25 08:00:00,2014-05-25 08:20:00,240,2000,m,1200,500" for p in plates])
+    gps.write.parquet(os.path.join(scratch, "gps_feed.parquet"))
+    meter.write.parquet(os.path.join(scratch, "meter_feed.parquet"))
+    for query in (report.region_report, report.region_report_last_probe):
+        assert sorted((r.plate, r.side) for r in query(spark, scratch).collect()) == sorted(
+            (p, s) for p in plates for s in ("pickup", "dropoff")
+        )
+    assert rows_of(od.od_import_query(spark, scratch)) == rows_of(od.od_trips(spark, scratch))
+
+
 def test_report_writer_layout(spark, feeds01, scratch):
     rows = report.region_report_rows(feeds01)
     out = os.path.join(scratch, "report")

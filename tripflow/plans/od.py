@@ -193,9 +193,16 @@ def od_export(od: DataFrame) -> DataFrame:
 
 
 def parse_od_lines(lines: DataFrame) -> DataFrame:
-    """Parse OD text lines; adds the typed OD columns and ``reason`` (null when good)."""
-    groups = F.split(F.coalesce(F.col("value"), F.lit("")), ";", -1)
-    g = [F.split(F.coalesce(F.get(groups, i), F.lit("")), ",", -1) for i in range(4)]
+    """Parse OD text lines; adds the typed OD columns and ``reason`` (null when good).
+
+    The last three groups hold the values; all before them is the plate, which
+    may itself hold a semicolon but, coming from a comma-separated feed, no comma.
+    """
+    value = F.coalesce(F.col("value"), F.lit(""))
+    tail = F.substring_index(value, ";", -3)
+    plate = F.substring(value, F.lit(1), F.length(value) - F.length(tail) - 1)
+    groups = F.split(tail, ";", -1)
+    g = [F.split(F.coalesce(F.get(groups, i), F.lit("")), ",", -1) for i in range(3)]
 
     def strict_ts(c):
         text = F.coalesce(c, F.lit(""))
@@ -203,23 +210,23 @@ def parse_od_lines(lines: DataFrame) -> DataFrame:
 
     parsed = lines.select(
         *[c for c in lines.columns if c not in OD_COLUMNS],
-        F.size(groups).alias("_ng"),
-        F.size(g[1]).alias("_n1"),
-        F.size(g[2]).alias("_n2"),
-        F.size(g[3]).alias("_n3"),
-        F.get(groups, 0).alias("plate"),
-        strict_ts(F.get(g[1], 0)).alias("pickup_ts"),
-        to_number(F.get(g[1], 1)).alias("pickup_lon"),
-        to_number(F.get(g[1], 2)).alias("pickup_lat"),
-        strict_ts(F.get(g[2], 0)).alias("dropoff_ts"),
-        to_number(F.get(g[2], 1)).alias("dropoff_lon"),
-        to_number(F.get(g[2], 2)).alias("dropoff_lat"),
-        to_number(F.get(g[3], 0)).alias("distance_km"),
-        to_number(F.get(g[3], 1)).alias("fare"),
-        to_integer(F.get(g[3], 2)).alias("duration_s"),
+        ((F.length(tail) < F.length(value)) & ~F.contains(plate, F.lit(","))).alias("_plate_ok"),
+        F.size(g[0]).alias("_n1"),
+        F.size(g[1]).alias("_n2"),
+        F.size(g[2]).alias("_n3"),
+        plate.alias("plate"),
+        strict_ts(F.get(g[0], 0)).alias("pickup_ts"),
+        to_number(F.get(g[0], 1)).alias("pickup_lon"),
+        to_number(F.get(g[0], 2)).alias("pickup_lat"),
+        strict_ts(F.get(g[1], 0)).alias("dropoff_ts"),
+        to_number(F.get(g[1], 1)).alias("dropoff_lon"),
+        to_number(F.get(g[1], 2)).alias("dropoff_lat"),
+        to_number(F.get(g[2], 0)).alias("distance_km"),
+        to_number(F.get(g[2], 1)).alias("fare"),
+        to_integer(F.get(g[2], 2)).alias("duration_s"),
     )
     shape_ok = (
-        (F.col("_ng") == 4) & (F.col("_n1") == 3) & (F.col("_n2") == 3) & (F.col("_n3") == 3)
+        F.col("_plate_ok") & (F.col("_n1") == 3) & (F.col("_n2") == 3) & (F.col("_n3") == 3)
     )
     values_ok = F.lit(True)
     for c in OD_COLUMNS[1:]:

@@ -89,8 +89,8 @@ def region_report_rows(
     return region_slices(od, service_date, box, bands)
 
 
-def write_report(spark: SparkSession, report: DataFrame, out: str, quarantine: DataFrame | None = None) -> None:
-    """Write the day and band slices (and the quarantine) under ``out``.
+def write_report(spark: SparkSession, report: DataFrame, out: str, quarantine: DataFrame | None = None) -> DataFrame:
+    """Write the day and band slices (and the quarantine) under ``out``; returns the report's stored rows.
 
     Fails before writing anything if ``out`` exists. The report is stored
     once in the shared checkpoint folder so both slice writes read the same
@@ -100,11 +100,12 @@ def write_report(spark: SparkSession, report: DataFrame, out: str, quarantine: D
     """
     if sinks.path_exists(spark, out):
         raise FileExistsError(f"output root already exists: {out}")
-    stored = sinks.cut_lineage(report.select(od_line().alias("value"), "side", "band"))
+    stored = sinks.cut_lineage(report)
+    lines = stored.select(od_line().alias("value"), "side", "band")
     attempt = f"{out.rstrip('/')}.attempt-{uuid.uuid4().hex}"
-    stored.select("value", "side").write.mode("errorifexists").partitionBy("side").text(f"{attempt}/day")
+    lines.select("value", "side").write.mode("errorifexists").partitionBy("side").text(f"{attempt}/day")
     (
-        stored.where(F.col("band").isNotNull())
+        lines.where(F.col("band").isNotNull())
         .write.mode("errorifexists")
         .partitionBy("side", "band")
         .text(f"{attempt}/bands")
@@ -119,6 +120,7 @@ def write_report(spark: SparkSession, report: DataFrame, out: str, quarantine: D
     if sinks.path_exists(spark, out):
         raise FileExistsError(f"output root already exists: {out}")
     sinks.rename(spark, attempt, out)
+    return stored
 
 
 def run_region_report(
@@ -161,12 +163,11 @@ def read_slices(
 
 def _written_report(spark: SparkSession, root: str, match: str) -> DataFrame:
     fd, out = Feeds.at(spark, root), sinks.fresh_dir(spark, "region_report")
-    write_report(spark, region_report_rows(fd, match=match), out, cleaning.quarantine(fd.gps, fd.meter))
-    return read_slices(spark, out)
+    return write_report(spark, region_report_rows(fd, match=match), out, cleaning.quarantine(fd.gps, fd.meter))
 
 
 def region_report(spark: SparkSession, root: str) -> DataFrame:
-    """Region report of the service day, nearest-fix match: slices and quarantine written, day slices read back."""
+    """Region report of the service day, nearest-fix match: slices and quarantine are written, too."""
     return _written_report(spark, root, NEAREST)
 
 
