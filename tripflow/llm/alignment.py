@@ -47,7 +47,7 @@ PARTS, RUNS_PER_TASK = 32, 256
 # Keys of runs that a task holds at a time; beyond it they are merged early.
 HELD_KEYS = 8_000_000
 # Texts in one run, and words that a Python worker remembers.
-RUN_TEXTS, KNOWN_WORDS = 1 << 16, 400_000
+RUN_TEXTS, KNOWN_WORDS = 1 << 16, 600_000
 # A pair is one number: the second tokenizer's id, then the first one's.
 ID_BITS = np.uint64(24)
 _BLOCK = 4096
@@ -108,7 +108,7 @@ class WordLinks:
         firsts = [e.ids for e in self.first.encode_batch_fast(words, add_special_tokens=False)]
         seconds = self.second.encode([w[1:] for w in words], num_threads=1)
         for side, names in ((firsts, self.first_bytes), (seconds, self.second_bytes)):
-            if b"".join(names[i] for ids in side for i in ids) != b"".join(raw):
+            if b"".join(map(names.__getitem__, chain.from_iterable(side))) != b"".join(raw):
                 for n, ids in enumerate(side):
                     if b"".join(names[i] for i in ids) != raw[n]:
                         # A word that is not given back exactly has no links.
@@ -120,18 +120,20 @@ class WordLinks:
             ends.append(np.cumsum(length[tokens[-1]]))
             sizes.append(np.fromiter(map(len, side), np.int64))
         # Between two neighbouring borders of either tokenizer lies exactly one link.
-        borders = np.union1d(*ends)
+        borders = np.sort(np.concatenate(ends), kind="stable")
+        twice = borders[1:] == borders[:-1]
+        shared, borders = borders[1:][twice], borders[np.append(~twice, True)]
         i, j = (np.searchsorted(e, borders) for e in ends)
         pairs = tokens[1][j] << int(ID_BITS) | tokens[0][i]
-        shared = np.intersect1d(*ends, assume_unique=True)
         self.pairs.frombytes(pairs.astype(np.uint64).tobytes())
         self.ends.frombytes((self.ends[-1] + np.searchsorted(borders, word_end, "right")).tobytes())
         groups = np.searchsorted(shared, word_end, "right")
         self.sizes.frombytes(np.stack([*sizes, np.diff(groups, prepend=0)], axis=1).tobytes())
         # Groups as text: each token is written with the mark that follows it.
         group = [np.searchsorted(shared, e) for e in ends]
-        last = np.isin(ends[1], shared)
-        marks = [np.where(np.isin(ends[0], shared), 1, 0), np.where(last, 2, 0) + (last & np.isin(ends[1], word_end))]
+        last = [shared[g] == e for g, e in zip(group, ends)]
+        final = word_end[np.minimum(np.searchsorted(word_end, ends[1]), len(word_end) - 1)] == ends[1]
+        marks = [last[0].astype(int), last[1] * 2 + (last[1] & final)]
         order = np.argsort(np.concatenate([group[0] * 2, group[1] * 2 + 1]), kind="stable")
         written = np.concatenate([t * 4 + m for t, m in zip(tokens, marks)])[order]
         texts = iter("".join(map(self.marked.__getitem__, written.tolist())).split("\n"))
@@ -170,8 +172,8 @@ def _encode(links: WordLinks, texts: list[str | None]) -> tuple[list[tuple], lis
     if new:
         links.learn(list(new))
     numbers = [list(map(links.number.__getitem__, w)) for w in words]
-    count = np.array([len(n) for n in numbers])
-    word = np.fromiter((x for n in numbers for x in n), np.int64, int(count.sum()))
+    count = np.array([len(n) for n in numbers], np.int64)
+    word = np.fromiter(chain.from_iterable(numbers), np.int64, int(count.sum()))
     text = np.repeat(np.arange(len(texts)), count)
     sizes = np.array(links.sizes, np.int64).reshape(-1, 3)
     ends, pairs = np.array(links.ends, np.int64), np.array(links.pairs, np.uint64)
