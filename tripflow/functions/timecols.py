@@ -36,9 +36,3 @@ def hour_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
     )
-
-
-def window_start(ts: Column, width_s: int) -> Column:
-    """Start of the ``width_s``-second window holding ``ts``, aligned to the epoch."""
-    secs = epoch_seconds(ts)
-    return F.timestamp_add("SECOND", secs - F.pmod(secs, F.lit(width_s)), _epoch())

@@ -124,8 +124,8 @@ def region_dwell(fixes: DataFrame, box: Box = NANSHAN, max_step_s: int = DWELL_M
 def daily_tracks(fixes: DataFrame) -> DataFrame:
     """One row per plate and day with the day's fixes in time order.
 
-    The array is built per plate and day, so a track's size is bounded by one
-    day of one vehicle's reports.
+    A track is one array, as long as a plate's reports of a day; the track of a
+    plate that many devices share holds them all.
     """
     return (
         fixes.groupBy("plate", F.to_date("fix_ts").alias("fix_date"))
@@ -259,16 +259,3 @@ WHERE p_ts IS NOT NULL AND date_diff('second', p_ts, fix_ts) <= 300
   AND p_lon BETWEEN 113.902 AND 113.99 AND p_lat BETWEEN 22.481 AND 22.555
 GROUP BY 1, 2 HAVING sum(date_diff('second', p_ts, fix_ts)) > 0
 """
-
-
-def region_occupancy(fixes: DataFrame, box: Box = NANSHAN, width_s: int = 900) -> DataFrame:
-    """Distinct plates inside ``box`` per window of fix time (batch form of the stream)."""
-    from ..functions.timecols import window_start
-
-    start = window_start(F.col("fix_ts"), width_s)
-    return (
-        fixes.where(box.contains(F.col("lon"), F.col("lat")))
-        .groupBy(start.alias("window_start"))
-        .agg(F.countDistinct("plate").alias("vehicles"))
-        .select("window_start", F.timestamp_add("SECOND", F.lit(width_s), F.col("window_start")).alias("window_end"), "vehicles")
-    )

@@ -12,7 +12,7 @@ from ..functions.timecols import _epoch, epoch_seconds, seconds_between
 from ..operators import cleaning
 from ..operators.sequence import previous_row, time_bucket
 from ..sources.feeds import FEED_SCHEMA
-from .tables import VersionedTable, upsert
+from .tables import ChangeTable
 
 # Width of the occupancy windows.
 OCCUPANCY_WINDOW = "15 minutes"
@@ -45,6 +45,8 @@ OCCUPANCY_SCHEMA = T.StructType(
         T.StructField("vehicles", T.LongType()),
     ]
 )
+# Keys of the tables that the streams keep.
+POSITION_KEY, OCCUPANCY_KEY, ALERT_KEY = ["plate"], ["window_start"], ["plate", "gap_start"]
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("plate", T.StringType()),
@@ -110,13 +112,13 @@ def clean_gps_stream(
     return [q1, q2]
 
 
-def vehicle_positions_stream(raw: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
+def vehicle_positions_stream(raw: DataFrame, table: ChangeTable, checkpoint: str) -> StreamingQuery:
     """Keep ``table`` at one row per plate: its latest fix by ``(fix_ts, lon, lat)``."""
     fixes, _ = _stream_fixes(raw)
     latest = fixes.groupBy("plate").agg(F.max(F.struct("fix_ts", "lon", "lat")).alias("_f"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, batch.select("plate", "_f.fix_ts", "_f.lon", "_f.lat"), ["plate"], batch_id)
+        table.commit(batch.select("plate", "_f.fix_ts", "_f.lon", "_f.lat"), batch_id)
 
     return (
         latest.writeStream.outputMode("update")
@@ -127,66 +129,61 @@ def vehicle_positions_stream(raw: DataFrame, table: VersionedTable, checkpoint:
 
 
 def region_occupancy_stream(
-    raw: DataFrame, table: VersionedTable, checkpoint: str, box: Box = NANSHAN
+    raw: DataFrame, table: ChangeTable, checkpoint: str, box: Box = NANSHAN
 ) -> StreamingQuery:
     """Distinct plates inside ``box`` per 15-minute window of fix time, kept in ``table``.
 
-    Windows never close: a watermark would follow the devices' clocks, and one
-    fix dated in the future would then discard all others.
+    Each plate and window is let through once, and a batch adds what is new to the
+    windows' counts. Windows never close: a watermark would follow the devices'
+    clocks, and one fix dated in the future would then discard all others.
     """
     fixes, _ = _stream_fixes(raw)
-    inside = (
+    present = (
         fixes.where(box.contains(F.col("lon"), F.col("lat")))
-        .withColumn("_event", _event_time("fix_ts"))
-    )
-    per_window = inside.groupBy(F.window("_event", OCCUPANCY_WINDOW).alias("w")).agg(
-        F.collect_set("plate").alias("_plates")
+        .select("plate", F.window(_event_time("fix_ts"), OCCUPANCY_WINDOW).alias("w"))
+        .select("plate", _wallclock(F.col("w.start")).alias("window_start"), _wallclock(F.col("w.end")).alias("window_end"))
+        .dropDuplicates(["plate", "window_start"])
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            _wallclock(F.col("w.start")).alias("window_start"),
-            _wallclock(F.col("w.end")).alias("window_end"),
-            F.size("_plates").cast("bigint").alias("vehicles"),
+        if table.has(batch_id):
+            return
+        new = batch.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("vehicles"))
+        before = table.read(before=batch_id, only=new.select("window_start"))
+        table.commit(
+            new.unionByName(before).groupBy("window_start", "window_end").agg(F.sum("vehicles").alias("vehicles")), batch_id
         )
-        upsert(table, rows, ["window_start"], batch_id)
 
-    return (
-        per_window.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-        .start()
-    )
+    return present.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).start()
 
 
 def signal_loss_stream(
-    raw: DataFrame, times: VersionedTable, alerts: VersionedTable, checkpoint: str, min_gap_s: int = SIGNAL_GAP_S
+    raw: DataFrame, times: ChangeTable, alerts: ChangeTable, checkpoint: str, min_gap_s: int = SIGNAL_GAP_S
 ) -> StreamingQuery:
     """Alerts for silences over ``min_gap_s`` seconds, revised as late fixes land.
 
-    Each batch adds its new distinct fix times to ``times`` and recomputes the
-    gaps of the plates it touched (a late fix inside an alert's gap splits or
-    cancels it); other plates' alerts are kept.
+    Each batch adds its new distinct fix times to ``times`` (which has no key) and
+    looks at the gaps of the plates it touched; a late fix inside an alert's gap splits
+    or cancels it. Only alerts that changed are written.
     """
     fixes, _ = _stream_fixes(raw)
     batch_times = fixes.select("plate", "fix_ts")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if times.has(batch_id) and alerts.has(batch_id):
-            return
         new = batch.distinct()
-        old = times.read(before=batch_id)
-        times.commit(old.unionByName(new.join(old, ["plate", "fix_ts"], "left_anti")), batch_id)
-        everything = times.read(before=batch_id + 1)
         touched = new.select("plate").distinct()
-        tracks = everything.join(touched, "plate", "left_semi")
-        pairs = previous_row(tracks, ["plate"], ["fix_ts"], [], time_bucket(F.col("fix_ts")))
+        times.commit(new.join(times.read(before=batch_id, only=touched), ["plate", "fix_ts"], "left_anti"), batch_id)
+        if alerts.has(batch_id):
+            return
+        pairs = previous_row(times.read(only=touched), ["plate"], ["fix_ts"], [], time_bucket(F.col("fix_ts")))
         gap = seconds_between(F.col("prev.fix_ts"), F.col("fix_ts"))
-        fresh = pairs.where(gap > min_gap_s).select(
+        now = pairs.where(gap > min_gap_s).select(
             "plate", F.col("prev.fix_ts").alias("gap_start"), F.col("fix_ts").alias("gap_end"), gap.alias("gap_s")
         )
-        kept = alerts.read(before=batch_id).join(touched, "plate", "left_anti")
-        alerts.commit(kept.unionByName(fresh), batch_id)
+        before = alerts.read(before=batch_id, only=touched)
+        alerts.commit(
+            now.join(before, alerts.schema.names, "left_anti"), batch_id, gone=before.join(now, alerts.key, "left_anti")
+        )
 
     return (
         batch_times.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).start()

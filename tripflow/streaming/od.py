@@ -1,99 +1,146 @@
-"""Streaming OD matching: meter lines matched to the GPS fixes landed so far.
+"""Streaming OD matching: trips located by the GPS fixes landed so far.
 
-Each micro-batch of meter lines is cleaned (trips of the service date), its
-trips are matched to the current fix table (the output of
-:func:`tripflow.streaming.gps.clean_gps_stream`), and the OD rows are
-appended to a versioned table; the running per-side, per-band counts of
-in-region rows are upserted alongside.
+Both feeds land in any order. A trip whose plate has no fix yet waits in the
+table of trips, and every later fix that lies nearer in time to one of a trip's
+ends improves its match, so the table ends where a batch job over all lines would.
+Only trips that a batch's fixes can change are looked at again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.timecols import seconds_between
 from ..operators import cleaning
-from ..plans.od import NEAREST, SERVICE_DATE, match_ends, od_measures
+from ..operators.cleaning import TRIP_COLUMNS
+from ..plans.od import SERVICE_DATE, match_ends, od_measures
 from ..plans.report import region_slices
-from .tables import VersionedTable
+from .tables import ChangeTable
 
-# Matched trips: the trip's own fields plus the located ends.
-MATCHED_SCHEMA = T.StructType(
-    [
-        T.StructField("plate", T.StringType()),
-        T.StructField("pickup_ts", T.TimestampNTZType()),
-        T.StructField("dropoff_ts", T.TimestampNTZType()),
-        T.StructField("unit_price_minor", T.DoubleType()),
-        T.StructField("distance_m", T.DoubleType()),
-        T.StructField("meter_time", T.StringType()),
-        T.StructField("fare_minor", T.DoubleType()),
-        T.StructField("empty_distance_m", T.DoubleType()),
-        T.StructField("pickup_lon", T.DoubleType()),
-        T.StructField("pickup_lat", T.DoubleType()),
-        T.StructField("dropoff_lon", T.DoubleType()),
-        T.StructField("dropoff_lat", T.DoubleType()),
+SIDES = ("pickup", "dropoff")
+# Trips with the fix matched to each end; without one while the trip waits.
+LOCATED_SCHEMA = T.StructType(
+    [T.StructField("plate", T.StringType())]
+    + [T.StructField(c, T.TimestampNTZType()) for c in ("pickup_ts", "dropoff_ts")]
+    + [T.StructField(c, T.DoubleType()) for c in ("unit_price_minor", "distance_m")]
+    + [T.StructField("meter_time", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in ("fare_minor", "empty_distance_m")]
+    + [
+        T.StructField(f"{side}_{c}", kind)
+        for side in SIDES
+        for c, kind in (("fix_ts", T.TimestampNTZType()), ("lon", T.DoubleType()), ("lat", T.DoubleType()))
     ]
 )
+# Exact sums: contributions are taken away again when a trip's match improves.
 BAND_COUNT_SCHEMA = T.StructType(
     [
         T.StructField("side", T.StringType()),
         T.StructField("band", T.StringType()),
         T.StructField("trips", T.LongType()),
-        T.StructField("fare_total", T.DoubleType()),
+        T.StructField("fare_total", T.DecimalType(38, 6)),
     ]
 )
+LOCATED_KEY, BAND_KEY = TRIP_COLUMNS, ["side", "band"]
+
+
+def tagged_feeds(gps_raw: DataFrame, meter_raw: DataFrame) -> DataFrame:
+    """The raw lines of both feeds as one stream, with ``feed``."""
+    return gps_raw.withColumn("feed", F.lit("gps")).unionByName(meter_raw.withColumn("feed", F.lit("meter")))
+
+
+def _gap(side: str):
+    return F.abs(seconds_between(F.col(f"{side}_ts"), F.col(f"{side}_fix_ts")))
+
+
+def _match(side: str, prefix: str = ""):
+    """A match in the order of preference: by time gap, then the earlier fix, then by position."""
+    fix = [F.col(f"{prefix}{side}_{c}").alias(c) for c in ("fix_ts", "lon", "lat")]
+    gap = F.abs(seconds_between(F.col(f"{side}_ts"), F.col(f"{prefix}{side}_fix_ts"))).alias("gap")
+    return F.when(F.col(f"{prefix}{side}_fix_ts").isNotNull(), F.struct(gap, *fix))
+
+
+def _improved(located: DataFrame, new_fixes: DataFrame) -> DataFrame:
+    """Trips of ``located`` whose match is better with ``new_fixes``."""
+    spans = new_fixes.groupBy("plate").agg(F.min("fix_ts").alias("_from"), F.max("fix_ts").alias("_to"))
+    within = F.lit(False)
+    for side in SIDES:
+        early, late = (seconds_between(F.col(f"{side}_ts"), F.col(c)) for c in ("_from", "_to"))
+        within = within | F.col(f"{side}_fix_ts").isNull() | ((early <= _gap(side)) & (late >= -_gap(side)))
+    open_trips = located.join(spans, "plate").where(within).drop("_from", "_to")
+    ends = [f"{side}_{c}" for side in SIDES for c in ("fix_ts", "lon", "lat")]
+    found = match_ends(open_trips.select(*TRIP_COLUMNS, F.struct(*ends).alias("_old")), new_fixes)
+    found = found.select(*TRIP_COLUMNS, *[F.col(c).alias(f"new_{c}") for c in ends], "_old.*")
+    best = found.select(
+        *TRIP_COLUMNS,
+        *[F.least(_match(side), _match(side, "new_")).alias(f"_{side}") for side in SIDES],
+        F.struct(*ends).alias("_old"),
+    )
+    chosen = best.select(*TRIP_COLUMNS, "_old", *[F.col(f"_{side}.{c}").alias(f"{side}_{c}") for side in SIDES for c in ("fix_ts", "lon", "lat")])
+    return chosen.where(~F.col("_old").eqNullSafe(F.struct(*ends))).drop("_old")
 
 
 def od_stream(
-    meter_raw: DataFrame,
-    current_fixes: Callable[[], DataFrame],
-    od_table: VersionedTable,
-    band_counts: VersionedTable,
+    lines: DataFrame,
+    fixes: ChangeTable,
+    trips: ChangeTable,
+    band_counts: ChangeTable,
     checkpoint: str,
     service_date=SERVICE_DATE,
-    match: str = NEAREST,
 ) -> StreamingQuery:
-    """Match each batch's new trips against ``current_fixes()`` and keep both tables current.
+    """Keep the service date's trips located as lines of :func:`tagged_feeds` land.
 
-    A trip already matched in an earlier batch is not matched again (its
-    resend adds nothing); trips whose plate has no fix yet are left out.
-    ``od_table`` holds matched trips (:data:`MATCHED_SCHEMA`); read it with
-    :func:`read_od`.
+    ``fixes`` stores the fixes so far, ``trips`` every trip with its nearest
+    fixes (read it with :func:`read_od`) and ``band_counts`` the region's trips and
+    fares per side and hour band, always those of the trips committed so far.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if od_table.has(batch_id) and band_counts.has(batch_id):
-            return
-        trips = cleaning.clean_trips(cleaning.parse_meter(batch), service_date)
-        seen = od_table.read(before=batch_id)
-        new_trips = trips.join(seen.select(*cleaning.TRIP_COLUMNS), cleaning.TRIP_COLUMNS, "left_anti")
-        matched = match_ends(new_trips, current_fixes(), match).select(*MATCHED_SCHEMA.fieldNames())
-        od_table.commit(seen.unionByName(matched), batch_id)
-        rows = od_measures(matched)
-        delta = (
-            region_slices(rows, service_date)
-            .groupBy("side", "band")
-            .agg(F.count(F.lit(1)).alias("_n"), F.sum("fare").alias("_f"))
-        )
-        prev = band_counts.read(before=batch_id)
-        joined = prev.join(delta, [prev["side"] == delta["side"], prev["band"].eqNullSafe(delta["band"])], "full_outer")
-        band_counts.commit(
-            joined.select(
-                F.coalesce(prev["side"], delta["side"]).alias("side"),
-                F.coalesce(prev["band"], delta["band"]).alias("band"),
-                (F.coalesce(F.col("trips"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("trips"),
-                (F.coalesce(F.col("fare_total"), F.lit(0.0)) + F.coalesce(F.col("_f"), F.lit(0.0))).alias("fare_total"),
-            ),
-            batch_id,
+        new_fixes = cleaning.distinct_fixes(cleaning.parse_gps(batch.where(F.col("feed") == "gps").drop("feed")))
+        fixes.commit(new_fixes, batch_id)
+        if not trips.has(batch_id):
+            new_fixes = fixes.changes(batch_id)
+            landed = cleaning.clean_trips(cleaning.parse_meter(batch.where(F.col("feed") == "meter").drop("feed")), service_date)
+            known = trips.read(before=batch_id, only=landed.select("plate").distinct())
+            new = landed.join(known, TRIP_COLUMNS, "left_anti")
+            located = match_ends(new, fixes.read(only=new.select("plate").distinct()))
+            waiting = new.join(located, TRIP_COLUMNS, "left_anti")
+            better = _improved(trips.read(before=batch_id, only=new_fixes.select("plate").distinct()), new_fixes)
+            trips.commit(located.unionByName(waiting, allowMissingColumns=True).unionByName(better), batch_id)
+        if not band_counts.has(batch_id):
+            now = trips.changes(batch_id)
+            before = trips.read(before=batch_id, only=now.select(*TRIP_COLUMNS))
+            change = _band_sums(now, 1, service_date).unionByName(_band_sums(before, -1, service_date))
+            sums = change.unionByName(band_counts.read(before=batch_id)).groupBy(*BAND_KEY).agg(
+                F.sum("trips").alias("trips"), F.sum("fare_total").cast("decimal(38,6)").alias("fare_total")
+            )
+            band_counts.commit(sums.where("trips > 0"), batch_id, gone=sums.where("trips = 0"))
+
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).start()
+
+
+def _od(located: DataFrame) -> DataFrame:
+    return od_measures(located.where(F.col("pickup_fix_ts").isNotNull()))
+
+
+def _band_sums(located: DataFrame, sign: int, service_date) -> DataFrame:
+    return (
+        region_slices(_od(located), service_date)
+        .groupBy(*BAND_KEY)
+        .agg(
+            (F.count(F.lit(1)) * sign).alias("trips"),
+            (F.sum(F.col("fare").cast("decimal(28,6)")) * sign).cast("decimal(38,6)").alias("fare_total"),
         )
+    )
+
 
-    return meter_raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).start()
+def read_od(trips: ChangeTable) -> DataFrame:
+    """The OD rows of the trips located so far."""
+    return _od(trips.read())
 
 
-def read_od(od_table: VersionedTable) -> DataFrame:
-    """The OD rows of the matched trips so far."""
-    return od_measures(od_table.read())
+def read_band_counts(band_counts: ChangeTable) -> DataFrame:
+    """Trips and fares per side and band so far."""
+    return band_counts.read().withColumn("fare_total", F.col("fare_total").cast("double"))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import cleaning
-from .tables import VersionedTable
+from .tables import ChangeTable
 
 QUALITY_SCHEMA = T.StructType(
     [
@@ -21,6 +21,7 @@ QUALITY_SCHEMA = T.StructType(
         T.StructField("repeats", T.LongType()),
     ]
 )
+QUALITY_KEY = ["feed", "src_file"]
 SEEN_SCHEMA = T.StructType(
     [
         T.StructField("feed", T.StringType()),
@@ -38,45 +39,34 @@ def tagged_lines(gps_raw: DataFrame, meter_raw: DataFrame) -> DataFrame:
 
 
 def feed_quality_stream(
-    lines: DataFrame, seen: VersionedTable, summary: VersionedTable, checkpoint: str
+    lines: DataFrame, seen: ChangeTable, summary: ChangeTable, checkpoint: str
 ) -> StreamingQuery:
     """Keep per-file line, bad, repaired, dropped and repeat counts up to date.
 
     A batch adds its counts to the previous summary. A line text counts as a
     repeat when the same text was seen before in the same file, in this or
-    any earlier batch; ``seen`` keeps each file's distinct texts so far.
+    any earlier batch; ``seen`` (without a key) keeps each file's distinct texts so far.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        texts = batch.select("feed", "src_file", "value").distinct()
+        before = seen.read(before=batch_id, only=texts.select("feed", "src_file").distinct())
+        seen.commit(texts.join(before, ["feed", "src_file", "value"], "left_anti"), batch_id)
         if summary.has(batch_id):
             return
         s = F.col("status")
-        counts = batch.groupBy("feed", "src_file").agg(
-            F.count(F.lit(1)).alias("_lines"),
-            F.count(F.when(s == "bad", 1)).alias("_bad"),
-            F.count(F.when(s == "repaired", 1)).alias("_repaired"),
-            F.count(F.when(s == "dropped", 1)).alias("_dropped"),
+        lines = batch.groupBy("feed", "src_file").agg(
+            F.count(F.lit(1)).alias("lines"),
+            *[F.count_if(s == c).alias(c) for c in ("bad", "repaired", "dropped")],
+            F.count(F.lit(1)).alias("repeats"),
         )
-        texts = batch.select("feed", "src_file", "value").distinct()
-        before = seen.read(before=batch_id)
-        new_texts = texts.join(before, ["feed", "src_file", "value"], "left_anti")
-        seen.commit(before.unionByName(new_texts), batch_id)
-        fresh = new_texts.groupBy("feed", "src_file").agg(F.count(F.lit(1)).alias("_new"))
-        delta = counts.join(fresh, ["feed", "src_file"], "left").fillna(0, ["_new"])
-        prev = summary.read(before=batch_id)
-        joined = prev.join(delta, ["feed", "src_file"], "full_outer")
-        def z(c: str):
-            return F.coalesce(F.col(c), F.lit(0))
-
-        out = joined.select(
-            "feed",
-            "src_file",
-            (z("lines") + z("_lines")).alias("lines"),
-            (z("bad") + z("_bad")).alias("bad"),
-            (z("repaired") + z("_repaired")).alias("repaired"),
-            (z("dropped") + z("_dropped")).alias("dropped"),
-            (z("repeats") + z("_lines") - z("_new")).alias("repeats"),
+        # Every line but the first of its text is a repeat.
+        firsts = seen.changes(batch_id).groupBy("feed", "src_file").agg((-F.count(F.lit(1))).alias("repeats"))
+        counts = [c for c in QUALITY_SCHEMA.names if c not in QUALITY_KEY]
+        added = lines.unionByName(firsts, allowMissingColumns=True)
+        old = summary.read(before=batch_id, only=lines.select(*QUALITY_KEY))
+        summary.commit(
+            added.unionByName(old).groupBy(*QUALITY_KEY).agg(*[F.sum(c).alias(c) for c in counts]), batch_id
         )
-        summary.commit(out, batch_id)
 
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).start()
