@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -32,8 +32,6 @@ COORDINATES = BANDS * BAND_ROWS
 SKETCH_MARGIN = 0.16
 # Groups up to this size compare all pairs; larger ones the links of a spanning tree first.
 ALL_PAIRS = 16
-# Then every member still apart meets this many of its closest, and so many times more in each round after.
-CLOSEST = 8
 # Members of a band group compared together, and members that every part of a larger group shares.
 GROUP_PART, SHARED = 1000, 8
 # Most texts whose keys are broadcast to pick them from the corpus; beyond, the texts are shuffled.
@@ -191,10 +189,8 @@ def _candidates(members: DataFrame, similarity: float) -> DataFrame:
     return members.repartition("band", "part").sortWithinPartitions("band", "part").mapInArrow(run, "a long, b long").distinct()
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` of text keys whose shingle sets are at least ``similarity`` alike."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    ends = F.broadcast(ends) if ends.count() <= BROADCAST_KEYS else ends
+def _shingle_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Sorted shingle hashes (``words``, 32 bits each) of the texts whose ``key`` is in ``keys``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +204,13 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
                 sets = [np.unique(found[order[i:j]] >> np.uint64(32)).astype("<u4").tobytes() for i, j in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(sets, pa.binary())], ["key", "words"])
 
-    sets = texts.select("key", "text").join(ends, "key", "left_semi").mapInArrow(run, "key long, words binary").dropDuplicates(["key"])
+    keys = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    return texts.select("key", "text").join(keys, "key", "left_semi").mapInArrow(run, "key long, words binary").dropDuplicates(["key"])
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` of text keys whose shingle sets are at least ``similarity`` alike."""
+    sets = _shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,37 +246,40 @@ def _across_parts(dealt: DataFrame, classes: DataFrame) -> DataFrame:
     return open_.select("node", "band", "class", F.explode(parts).alias("part"))
 
 
-def closest_apart(sketches: np.ndarray, classes: np.ndarray, least: float, most: int) -> Iterator[tuple[int, np.ndarray, bool]]:
-    """For members outside the largest class: their closest members of other classes, and whether there are more.
+def links_apart(sets: list[np.ndarray], classes: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """For members outside the largest class: one link to each other class that they are ``similarity`` alike to.
 
-    Up to ``most`` that are at least ``least`` alike. Of two members of different
-    classes one is always outside the largest.
+    Of two members of different classes one is always outside the largest, so no
+    two classes with a link between them are missed.
     """
+    size = np.array([len(x) for x in sets])
+    starts = np.cumsum(size) - size
+    known, code = np.unique(np.concatenate(sets), return_inverse=True)
     names, counts = np.unique(classes, return_counts=True)
+    own = np.zeros(len(known), bool)
     for i in np.flatnonzero(classes != names[np.argmax(counts)]):
-        other = np.flatnonzero(classes != classes[i])
-        alike = _agreement(sketches[other], sketches[i])
-        other, alike = other[alike >= least], alike[alike >= least]
-        if len(other):
-            yield int(i), other[np.argsort(-alike, kind="stable")[:most]], len(other) > most
+        mine = code[starts[i] : starts[i] + size[i]]
+        own[mine] = True
+        both = np.add.reduceat(own[code], starts, dtype=np.int64)
+        own[mine] = False
+        linked = np.flatnonzero((both >= similarity * (size + size[i] - both)) & (classes != classes[i]))
+        for j in linked[np.unique(classes[linked], return_index=True)[1]]:
+            yield int(i), int(j)
 
 
-def _still_apart(members: DataFrame, similarity: float, most: int) -> DataFrame:
-    """Pairs of different classes worth comparing (``a`` < ``b``); ``more`` where a member has others beyond ``most``."""
-    least = similarity - SKETCH_MARGIN
+def _links_apart(members: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between members of different classes, found within their ``band`` and ``part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, ["band", "part"]):
-            sketch = np.stack([np.frombuffer(x, np.uint8) for x in table.column("sketch").to_pylist()])
-            node, class_ = np.asarray(table.column("node")), np.asarray(table.column("class"))
+            node, class_, words = np.asarray(table.column("node")), np.asarray(table.column("class")), table.column("words")
             for at, end in zip(cuts, cuts[1:]):
-                own = node[at:end]
-                for i, other, more in closest_apart(sketch[at:end], class_[at:end], least, most):
-                    a, b = np.minimum(own[i], own[other]), np.maximum(own[i], own[other])
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), more))], ["a", "b", "more"])
+                sets = [np.frombuffer(x.as_buffer(), "<u4") for x in words.slice(at, end - at)]
+                found = np.array(list(links_apart(sets, class_[at:end], similarity)), np.int64).reshape(-1, 2) + at
+                if len(found):
+                    yield pa.RecordBatch.from_arrays([pa.array(node[found[:, 0]]), pa.array(node[found[:, 1]])], ["a", "b"])
 
-    dealt = members.repartition("band", "part").sortWithinPartitions("band", "part")
-    return dealt.mapInArrow(run, "a long, b long, more boolean").groupBy("a", "b").agg(F.max("more").alias("more"))
+    return members.repartition("band", "part").sortWithinPartitions("band", "part").mapInArrow(run, "a long, b long")
 
 
 def near_copy_classes(df: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -289,10 +294,9 @@ def near_copy_classes(df: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     Copies are collapsed before texts are compared. Only candidates' keys and
     sketches are grouped. Groups over ``GROUP_PART`` members are compared in
-    parts that share ``SHARED`` members. The links tried first may prove too
-    weak while others would hold, so members of a group that are still apart
-    then meet ever more of their closest, until no pair is left whose sketches
-    allow the similarity.
+    parts that share about ``SHARED`` members. The links tried first may prove too
+    weak while others would hold, so members outside a group's largest class then
+    meet all others: tasks hold the shingles of two parts and give only links back.
     """
     texts = df.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text)).alias("key"), F.col(text).alias("text"))
     sketched = cut_lineage(_sketches(texts))
@@ -305,38 +309,24 @@ def near_copy_classes(df: DataFrame, id_col: str = "doc_id", text: str = "text",
     )
     distinct = cut_lineage(distinct)
 
-    by_band = Window.partitionBy("band")
+    banded = distinct.select("node", F.explode("bands").alias("band"))
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    parts = F.ceil(F.col("_n") / GROUP_PART).cast("int")
+    shared = (parts > 1) & (F.pmod(F.xxhash64("node"), F.col("_n")) < SHARED)
+    own_part = F.pmod(F.xxhash64("band", "node"), parts).cast("int")
     dealt = cut_lineage(
-        distinct.select("node", F.explode("bands").alias("band"))
-        .withColumn("_n", F.count(F.lit(1)).over(by_band))
-        .where(F.col("_n") > 1)
-        .withColumn("_at", F.row_number().over(by_band.orderBy(F.xxhash64("band", "node"), "node")))
-        .withColumn("_parts", F.ceil(F.col("_n") / GROUP_PART).cast("int"))
-        .withColumn(
-            "part",
-            F.explode(
-                F.when((F.col("_parts") > 1) & (F.col("_at") <= SHARED), F.sequence(F.lit(0), F.col("_parts") - 1)).otherwise(
-                    F.array((F.col("_at") % F.col("_parts")).cast("int"))
-                )
-            ),
+        banded.join(sizes, "band").select(
+            "node", "band", F.explode(F.when(shared, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own_part))).alias("part"), "_n"
         )
-        .select("node", "band", "part", "_n")
     )
-    sketches = distinct.select("node", "sketch")
-    pairs = cut_lineage(_candidates(dealt.drop("_n").join(sketches, "node"), similarity))
-    links = _alike(pairs, texts, similarity)
-    classes = connected_components(links, "a", "b")
-    most, more = CLOSEST, True
-    while more:
-        apart = _across_parts(dealt, classes).join(sketches, "node").select("node", "band", "class", "part", "sketch")
-        found = cut_lineage(_still_apart(apart, similarity, most))
-        more = not found.where("more").isEmpty()
-        new = cut_lineage(found.select("a", "b").join(pairs, ["a", "b"], "left_anti"))
-        if not new.isEmpty():
-            links = _alike(new, texts, similarity).unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
-            classes = connected_components(links, "a", "b")
-            pairs = pairs.unionByName(new)
-        most *= CLOSEST
+    pairs = cut_lineage(_candidates(dealt.drop("_n").join(distinct.select("node", "sketch"), "node"), similarity))
+    classes = connected_components(_alike(pairs, texts, similarity), "a", "b")
+    apart = cut_lineage(_across_parts(dealt, classes))
+    sets = _shingle_sets(texts, apart.select(F.col("node").alias("key")).distinct())
+    links = cut_lineage(_links_apart(apart.join(sets, apart["node"] == sets["key"]).drop("key"), similarity))
+    if not links.isEmpty():
+        joined = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        classes = connected_components(links.unionByName(joined), "a", "b")
 
     rows = (
         sketched.select("id", "key", "same")
