@@ -1,3 +1,5 @@
+import tempfile
+
 import pytest
 
 # Texts made up for the tests, odd ones among them.
@@ -18,3 +20,9 @@ def odd_docs(spark):
 @pytest.fixture
 def no_docs(odd_docs):
     return odd_docs.where("false")
+
+
+@pytest.fixture
+def scratch_dir():
+    """A new folder for this test."""
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")

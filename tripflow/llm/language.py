@@ -82,11 +82,12 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", id_col: str
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             data, offsets = w.column_bytes(batch.column(1))
-            slots, cuts = _sequences(data, offsets)
             names = np.array(batch.column(0).to_pylist(), object)
-            for name in set(names):
-                own = np.repeat(names == name, np.diff(cuts))
-                totals[name] = totals.get(name, 0) + np.bincount(slots[own], minlength=_SLOTS)
+            for a, b in w.pieces(offsets, w.PIECE_BYTES // 4):
+                slots, cuts = _sequences(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                for name in set(names[a:b]):
+                    own = np.repeat(names[a:b] == name, np.diff(cuts))
+                    totals[name] = totals.get(name, 0) + np.bincount(slots[own], minlength=_SLOTS)
         if totals:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(totals)), pa.array([x.astype("<i8").tobytes() for x in totals.values()], pa.binary())], ["lang", "counts"]
