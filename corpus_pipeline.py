@@ -12,33 +12,33 @@ from tripflow.llm.language import accepted_documents
 from tripflow.llm.mixing import mixed
 from tripflow.llm.near_copies import without_near_copies
 from tripflow.llm.personal_data import redact
-from tripflow.llm.pieces import encode
+from tripflow.llm.pieces import decode, encode
 from tripflow.sources.sinks import fresh_dir
 
 
 def language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told."""
+    """Documents whose language can be told; a null or empty text has none."""
     return accepted_documents(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-copies."""
+    """One document of each group of near-copies, repeated rows among them."""
     return without_near_copies(docs)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with personal identifiers replaced by their kind."""
+    """All documents, with personal identifiers replaced by their kind; null texts stay null."""
     return redact(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as often as a mix by source weights takes them."""
+    """Documents as often as a mix by source weights takes them; those without a source are one source."""
     return mixed(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents with their token ids."""
-    return encode(docs)
+    """All documents with their token ids and the text that these stand for; a null text counts as empty."""
+    return decode(encode(docs))
 
 
 STAGES = [
