@@ -24,19 +24,24 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def add_columns(
-    df: DataFrame, fields: list[StructField], compute: Callable[[pa.RecordBatch], list[pa.Array]]
+    df: DataFrame, fields: list[StructField], compute: Callable[[pa.RecordBatch], list[pa.Array]], used_up: str | None = None
 ) -> DataFrame:
-    """``df`` with the Arrow arrays that ``compute`` makes of each batch appended as ``fields``."""
+    """``df`` with the Arrow arrays that ``compute`` makes of each batch appended as ``fields``.
+
+    Column ``used_up`` is there for ``compute`` only and isn't sent back.
+    """
     names = [f.name for f in fields]
     df = without(df, names)
-    schema = StructType([*df.schema.fields, *fields])
+    kept = [i for i, c in enumerate(df.columns) if c != used_up]
+    schema = StructType([*(df.schema.fields[i] for i in kept), *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             made = compute(batch)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *names])
+            own, batch = batch.select(kept), None
+            yield pa.RecordBatch.from_arrays([*own.columns, *made], [*own.schema.names, *names])
 
     return df.mapInArrow(run, schema)
 

@@ -63,7 +63,7 @@ class LanguageModel:
         """Log-likelihood of each text in each language; a text without letters has the same in all."""
         data, offsets = w.column_bytes(column)
         out = np.zeros((len(offsets) - 1, len(self.languages)))
-        for a, b in w.pieces(offsets, w.PIECE_BYTES // 4):
+        for a, b in w.pieces(offsets, w.PIECE_BYTES // 16):
             slots, cuts = _sequences(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             sums = np.zeros((len(slots) + 1, len(self.languages)))
             np.cumsum(self.logs[slots], axis=0, dtype=float, out=sums[1:])
@@ -83,7 +83,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", id_col: str
         for batch in batches:
             data, offsets = w.column_bytes(batch.column(1))
             names = np.array(batch.column(0).to_pylist(), object)
-            for a, b in w.pieces(offsets, w.PIECE_BYTES // 4):
+            for a, b in w.pieces(offsets, w.PIECE_BYTES // 16):
                 slots, cuts = _sequences(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 for name in set(names[a:b]):
                     own = np.repeat(names[a:b] == name, np.diff(cuts))
@@ -130,8 +130,9 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", host: str
         df.withColumn("__letters", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))),
         [StructField("__scores", ArrayType(DoubleType()))],
         lambda batch: [pa.array(list(model.score(batch.column(at))), pa.list_(pa.float64()))],
+        used_up=text,
     )
-    scored = cut_lineage(scored.drop(text))
+    scored = cut_lineage(scored)
 
     guess = _normal(F.col("__scores"))
     sums = lambda c: F.array(*[F.sum(F.get(c, i)) for i in range(len(names))])

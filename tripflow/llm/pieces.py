@@ -184,21 +184,27 @@ def _ids(enc: PieceEncoder, text: str | None) -> bytes:
     return packed([enc.library.bos_id()]) + enc.encode(text or "") + packed([enc.library.eos_id()])
 
 
-def encode(df: DataFrame, text: str = "text", model: str | None = None) -> DataFrame:
+def encode(df: DataFrame, text: str = "text", model: str | None = None, decoded: bool = False) -> DataFrame:
     """Add ``token_ids``: the text's piece ids between the begin and the end id.
 
-    A null text counts as empty and gives just those two. A column of that name
-    is replaced. Texts are encoded whole, whatever their length.
+    With ``decoded``, also add the text that these ids stand for, in the same pass.
+    A null text counts as empty and gives just the two ids. Columns of these names
+    are replaced. Texts are encoded whole, whatever their length.
     """
-    df = without(df, ["token_ids"])
+    fields = [StructField("token_ids", ArrayType(IntegerType()))] + [StructField("decoded", StringType())] * decoded
+    df = without(df, [f.name for f in fields])
     proto, at = read_model(model), df.columns.index(text)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        ids = [_ids(encoder(proto), t.as_py()) for t in batch.column(at)]
+        enc = encoder(proto)
+        ids = [_ids(enc, t.as_py()) for t in batch.column(at)]
         ends = np.cumsum([0] + [len(x) // 4 for x in ids]).astype(np.int32)
-        return [pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))]
+        out = [pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))]
+        if decoded:
+            out.append(pa.array([enc.library.decode(np.frombuffer(x, "<u4").tolist()) for x in ids], pa.string()))
+        return out
 
-    return add_columns(df, [StructField("token_ids", ArrayType(IntegerType()))], compute)
+    return add_columns(df, fields, compute)
 
 
 def decode(df: DataFrame, ids: str = "token_ids", model: str | None = None) -> DataFrame:
