@@ -12,7 +12,7 @@ from tripflow.llm.language import accepted_documents
 from tripflow.llm.mixing import mixed
 from tripflow.llm.near_copies import without_near_copies
 from tripflow.llm.personal_data import redact
-from tripflow.llm.pieces import decode, encode
+from tripflow.llm.pieces import encode
 from tripflow.sources.sinks import fresh_dir
 
 
@@ -38,7 +38,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents with their token ids and the text that these stand for; a null text counts as empty."""
-    return decode(encode(docs))
+    return encode(docs, decoded=True)
 
 
 STAGES = [
