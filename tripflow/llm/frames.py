@@ -13,6 +13,10 @@ from pyspark.sql.types import StructField, StructType
 from ..sources.feeds import table_path
 
 
+# Rows worked on and sent back at a time, so that results add little to a batch's memory.
+ROWS_AT_ONCE = 1000
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
@@ -36,12 +40,11 @@ def add_columns(
     schema = StructType([*(df.schema.fields[i] for i in kept), *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            made = compute(batch)
-            own, batch = batch.select(kept), None
-            yield pa.RecordBatch.from_arrays([*own.columns, *made], [*own.schema.names, *names])
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                own = batch.select(kept)
+                yield pa.RecordBatch.from_arrays([*own.columns, *compute(batch)], [*own.schema.names, *names])
 
     return df.mapInArrow(run, schema)
 
