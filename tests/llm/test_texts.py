@@ -58,6 +58,20 @@ def test_identifiers_are_learned_from_their_context(spark, odd_docs, no_docs):
     assert redact(no_docs).count() == 0
 
 
+def test_found_identifiers_lead_to_new_patterns(spark):
+    # Made-up sentences: account names follow a pattern of addresses, then a pattern of their own.
+    rows = [(i, f"please write to user{i}@mail.example.com today") for i in range(600)]
+    rows += [(1000 + i, f"please write to account-{i:03} today") for i in range(30)]
+    rows += [(2000 + i, f"the bill names account-{i:03} again") for i in range(31)]
+    rows += [(3000 + i, f"we counted {100000 + i} cars") for i in range(40)]
+    out = redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    text = {r.doc_id: r.text for r in out}
+    assert all(text[i] == "please write to <EMAIL> today" for i in [*range(600), *range(1000, 1030)])
+    # The last one is known by the new pattern alone.
+    assert all(text[2000 + i] == "the bill names <EMAIL> again" for i in range(31))
+    assert all(text[3000 + i] == f"we counted {100000 + i} cars" for i in range(40))
+
+
 def test_numbers_in_groups_are_learned_whole(spark):
     # Made-up sentences and numbers.
     rows = [(i, f"please write to user{i}@mail.example.com today") for i in range(60)]

@@ -1,12 +1,12 @@
 """Personal identifiers in text: fixed forms, and others learned from the words before them.
 
 Mail addresses, IP addresses, card and phone numbers have forms that a pattern
-and a checksum can tell. They serve as seeds: two words that stand before many
-different seeds are a lexical pattern, and what else looks like an identifier
+and a checksum can tell. They serve as seeds: one or two words that stand before
+many different seeds are a lexical pattern, and what else looks like an identifier
 (one word with digits, or several in a row) and follows such a pattern is taken
-for one too. Patterns and instances score
-each other over a few rounds of joins, so only patterns that lead to
-identifiers nearly always count. All of it is DataFrame functions.
+for one too. What was found so supports further patterns, round by round until
+nothing new turns up, and only patterns that lead to identifiers nearly always
+count. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -34,9 +34,8 @@ _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.|$)){4}$"
 _IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 _CONTEXT = r"(\S+)\s+(\S+)\s*$"
 
-# A pattern needs this many different seeds and this share of identifiers among what follows it.
+# A pattern needs this many different known identifiers and this share of them among what follows it.
 LEAST_SEEDS, CONFIDENCE = 5, 0.9
-ROUNDS = 3
 # Identifiers shorter than this are too common to learn (counts, versions).
 LEAST_LENGTH = 6
 _BLOCK = 128
@@ -156,50 +155,53 @@ def find_spans(df: DataFrame, text: str) -> DataFrame:
     return df.withColumn("other", other).drop(text, *added)
 
 
-def _context(before: Column) -> Column:
-    """The last two words before a place, in lower case; null where there are fewer."""
-    pair = F.concat_ws(" ", F.regexp_extract(before, _CONTEXT, 1), F.regexp_extract(before, _CONTEXT, 2))
-    return F.when(F.length(pair) > 1, F.lower(pair))
+def _contexts(before: Column) -> Column:
+    """The last word before a place and the last two, in lower case; only those that are there."""
+    one = F.regexp_extract(before, r"(\S+)\s*$", 1)
+    two = F.concat_ws(" ", F.regexp_extract(before, _CONTEXT, 1), F.regexp_extract(before, _CONTEXT, 2))
+    return F.transform(F.filter(F.array(one, two), lambda c: F.length(c) > 1), lambda c: F.xxhash64(F.lower(c)))
 
 
 def learned_identifiers(found: DataFrame) -> DataFrame:
     """Identifiers that follow a trusted pattern: ``key``, ``kind``, ``start``, ``end``.
 
-    ``found`` has ``key``, ``base`` and ``other``. A pattern's confidence in a
-    kind is the share of its distinct instances that count as that kind, with
-    one doubtful instance added; an instance is as sure as its patterns make it
-    together. Seeds are sure from the start.
+    ``found`` has ``key``, ``base`` and ``other``. Seeds score 1. A pattern's
+    trust in a kind is the sum of its distinct instances' scores for that kind,
+    divided by the number of its instances with one doubtful instance added.
+    What follows a trusted pattern joins the known instances, scored by its
+    patterns together, and so lets further patterns be trusted. This goes on
+    until a round finds nothing new. Scores shrink with every step away from
+    the seeds, so patterns far from them need ever more instances.
     """
     seeds = found.select(F.explode("base").alias("s")).select(
-        _context(F.col("s.before")).alias("pattern"), F.col("s.kind").alias("kind"), F.xxhash64("s.value").alias("value")
+        F.explode(_contexts(F.col("s.before"))).alias("pattern"), F.col("s.kind").alias("kind"), F.xxhash64("s.value").alias("value")
     )
     others = found.select("key", F.explode("other").alias("s")).select(
-        "key", _context(F.col("s.before")).alias("pattern"), F.xxhash64("s.value").alias("value"), "s.start", "s.end"
+        "key", F.explode(_contexts(F.col("s.before"))).alias("pattern"), F.xxhash64("s.value").alias("value"), "s.start", "s.end"
     )
-    seeds = seeds.where(F.col("pattern").isNotNull()).distinct()
-    strong = cut_lineage(seeds.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds")))
-    # Only patterns with enough seeds can ever be trusted; the rest need no scoring.
-    strong = strong.where(F.col("seeds") >= LEAST_SEEDS)
-    others = cut_lineage(others.join(strong.select("pattern").distinct(), "pattern", "left_semi"))
-    edges = others.select("pattern", "value").distinct()
-    totals = strong.groupBy("pattern").agg(F.sum("seeds").alias("all_seeds"))
-    counts = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("others"))
-    patterns = cut_lineage(
-        strong.join(totals, "pattern").join(counts, "pattern").withColumn("instances", F.col("all_seeds") + F.col("others") + 1)
-    )
-    confidence = patterns.select("pattern", "kind", (F.col("seeds") / F.col("instances")).alias("trust"))
-    for _ in range(ROUNDS):
-        sure = (
-            edges.join(confidence, "pattern")
-            .groupBy("value", "kind")
-            .agg((1 - F.exp(F.sum(F.log1p(-F.least("trust", F.lit(0.999999)))))).alias("sure"))
-        )
-        gained = edges.join(sure, "value").groupBy("pattern", "kind").agg(F.sum("sure").alias("gained"))
-        confidence = patterns.join(gained, ["pattern", "kind"], "left").select(
-            "pattern", "kind", ((F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("instances")).alias("trust")
-        )
-    trusted = confidence.where(F.col("trust") >= CONFIDENCE).groupBy("pattern").agg(F.max(F.struct("trust", "kind")).alias("t"))
-    return others.join(trusted, "pattern").select("key", F.col("t.kind").alias("kind"), "start", "end")
+    edges = seeds.distinct().unionByName(others.select("pattern", F.lit(None).cast("int").alias("kind"), "value").distinct())
+    # A pattern with fewer instances than this can never be trusted.
+    instances = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("instances")).where(F.col("instances") >= LEAST_SEEDS)
+    edges = cut_lineage(edges.join(instances, "pattern"))
+    unknown = edges.where(F.col("kind").isNull()).drop("kind")
+    gains = edges.where(F.col("kind").isNotNull()).withColumn("score", F.lit(1.0))
+    support, known = None, None
+    while True:
+        gained = gains.groupBy("pattern", "instances", "kind").agg(F.count(F.lit(1)).alias("known"), F.sum("score").alias("score"))
+        support = gained if support is None else support.unionByName(gained)
+        support = cut_lineage(support.groupBy("pattern", "instances", "kind").agg(F.sum("known").alias("known"), F.sum("score").alias("score")))
+        trust = F.col("score") / (F.col("instances") + 1)
+        trusted = support.where((F.col("known") >= LEAST_SEEDS) & (trust >= CONFIDENCE)).select("pattern", "kind", trust.alias("trust"))
+        sure = 1 - F.exp(F.sum(F.log1p(-F.col("trust"))))
+        new = unknown.join(trusted, "pattern").groupBy("value", "kind").agg(sure.alias("score"))
+        new = new.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("b")).select("value", "b.kind", "b.score")
+        new = cut_lineage(new if known is None else new.join(known, "value", "left_anti"))
+        known = new if known is None else known.unionByName(new)
+        if new.isEmpty():
+            break
+        gains = unknown.join(new, "value")
+    places = others.join(trusted.select("pattern").distinct(), "pattern", "left_semi").select("key", "value", "start", "end").distinct()
+    return places.join(known, "value").select("key", "kind", "start", "end")
 
 
 def personal_spans(df: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
