@@ -1,6 +1,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -118,6 +119,26 @@ def test_mix_meets_targets(spark, odd_docs, no_docs):
     assert mixing.mixed(odd_docs).columns == odd_docs.columns
 
 
+def test_every_stretch_of_a_mix_is_near_the_targets(spark, monkeypatch):
+    rows = [(i, "w " * 20, "abc"[i % 3]) for i in range(6000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = [(r.doc_id, r.source) for r in mixing.mixed(df).collect()]
+    # Sources a, b and c weigh 3, 1 and 2; none reaches twice its size before its target.
+    want = {"a": 4000, "b": 5000 / 3, "c": 10000 / 3}
+    for at in range(0, len(order) - 900, 300):
+        seen = Counter(s for _, s in order[at : at + 900])
+        assert all(abs(seen[s] / 900 - want[s] / 9000) < 0.02 for s in want)
+    monkeypatch.setattr(mixing, "GOLDEN", 2**0.5 - 1)
+    other = [(r.doc_id, r.source) for r in mixing.mixed(df).collect()]
+    assert other != order and Counter(other) == Counter(order)
+
+
+def test_repeated_rows_without_words_are_all_in_the_mix(spark):
+    rows = [(1, None, "a"), (1, None, "a"), (2, "one two", None), (2, "one two", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert mixing.mix(df).count() == 4
+
+
 def test_small_sources_meet_their_targets_in_a_large_mix(spark):
     rows = [(i, "w " * 5000, "large") for i in range(400)]
     rows += [(1000 + i, "w " * 10, "small") for i in range(10)] + [(2000 + i, "w " * 100, "medium") for i in range(10)]

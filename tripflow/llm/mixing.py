@@ -1,11 +1,11 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-The mix is a sequence of slots, each filled by a block of words. Slot ``k`` stands at the fractional part of ``k`` times the golden ratio,
-and the source whose share of the unit interval covers that point fills it, so
-every stretch of the mix is close to the targets. A source too small to cover a
-point gets one slot. A source's documents are shuffled and laid end to end; its
-slots share its target evenly and take one block after the other, and a source
-that runs out starts again.
+The mix is a sequence of slots, each filled by a block of equally many words.
+Slot ``k`` stands at the fractional part of ``k`` times the golden ratio, and
+the source whose share of the unit interval covers that point fills it, so
+every stretch of the mix is close to the targets. A source's documents are
+shuffled and laid end to end, again from the start when they run out; its
+first slot takes the first block, and so on until its target is met.
 """
 
 from __future__ import annotations
@@ -61,16 +61,19 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 
 def schedule(targets: DataFrame, block: int) -> DataFrame:
-    """The mix's slots of about ``block`` words: ``slot``, ``source_no`` and ``turn`` (0 for the source's first slot).
+    """The mix's slots of ``block`` words: ``slot``, ``source_no`` and ``turn`` (0 for the source's first slot).
 
-    Every source with a target has a slot; one that covers no point stands beside the slot at its share's place.
+    Every source gets the slots that its target fills, the last one in part. What
+    the points give it beyond that stays empty, at the end of the mix; what they
+    leave it short of, mostly a small source, is spread evenly over the mix.
     """
     total = targets.agg(F.sum("target")).first()[0] or 0.0
     if total <= 0:
         return targets.sparkSession.createDataFrame([], "slot long, source_no long, turn long")
     up_to = Window.orderBy("source_no")
-    share = targets.where(F.col("target") > 0).select(
+    share = targets.where(F.round("target") > 0).select(
         "source_no",
+        F.ceil(F.round("target") / block).alias("_need"),
         ((F.sum("target").over(up_to) - F.col("target")) / total).alias("_from"),
         (F.sum("target").over(up_to) / total).alias("_to"),
     )
@@ -83,11 +86,17 @@ def schedule(targets: DataFrame, block: int) -> DataFrame:
     # Rounding may leave the sum of all shares just under 1.
     inside = (F.col("_at") >= F.col("_from")) & ((F.col("_at") < F.col("_to")) | (F.col("_to") > 1 - 1e-9))
     owned = cut_lineage(slots.join(cells, "_cell").where(inside).select("slot", "source_no"))
-    small = share.join(owned.select("source_no").distinct(), "source_no", "left_anti")
-    owned = owned.unionByName(small.select(F.floor(F.col("_from") * count).alias("slot"), "source_no"))
-    return prefix_combine(
-        owned, ["source_no"], ["slot"], F.floor(F.col("slot") / _SLOT_BUCKET), F.lit(1), "sum", "turn", inclusive=False
+    short = (
+        share.join(owned.groupBy("source_no").agg(F.count(F.lit(1)).alias("_have")), "source_no", "left")
+        .withColumn("_short", F.col("_need") - F.coalesce("_have", F.lit(0)))
+        .where(F.col("_short") > 0)
+        .withColumn("_n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_short"))))
+        .select(F.floor((F.col("_n") - 0.5) / F.col("_short") * count).alias("slot"), "source_no")
     )
+    ranked = prefix_combine(
+        owned.unionByName(short), ["source_no"], ["slot"], F.floor(F.col("slot") / _SLOT_BUCKET), F.lit(1), "sum", "turn", inclusive=False
+    )
+    return ranked.join(share.select("source_no", "_need"), "source_no").where(F.col("turn") < F.col("_need")).drop("_need")
 
 
 def mix(
@@ -98,12 +107,14 @@ def mix(
     weights: Sequence[float] = WEIGHTS,
     share: float = TOTAL_SHARE,
 ) -> DataFrame:
-    """What the mix takes of every row: ``id_col``, ``key``, ``size``, ``source_size``, ``target``, ``taken``.
+    """What the mix takes of every row: ``id_col``, ``key``, ``size``, ``source_size``, ``target``, ``taken``, ``slots``.
 
     ``size`` counts the text's words (0 for null), ``taken`` the words that the
-    mix takes, repeats counted, at most ``REPEATS`` times ``size``. Null is a
-    source of its own. A source's documents are shuffled by a hash of their id
-    and text, so reruns agree; ``key`` is that hash.
+    mix takes, repeats counted, at most ``REPEATS`` times ``size``. ``slots``
+    are the places in the mix where the text begins, one for each time; a text
+    without words has none. Null is a source of its own. A source's documents
+    are shuffled by a hash of their id and text, so reruns agree; ``key`` is
+    that hash. Repeated rows count one by one.
     """
     sized = cut_lineage(
         df.select(
@@ -111,60 +122,63 @@ def mix(
             F.xxhash64(F.col(id_col), F.col(text)).alias("key"),
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(F.col(text), F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
+            F.monotonically_increasing_id().alias("_row"),
         )
     )
     targets = cut_lineage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share))
     sources, words = targets.agg(F.count(F.lit(1)), F.coalesce(F.sum("target"), F.lit(0.0))).first()
     block = int(min(BLOCK_WORDS, max(1, words // (max(1, sources) * LEAST_SLOTS))))
-    slots = cut_lineage(schedule(targets, block))
-    targets = targets.join(slots.groupBy("source_no").agg(F.count(F.lit(1)).alias("_slots")), "source_no", "left")
-    # A source's first ``_longer`` slots take ``_words`` + 1 words, the others ``_words``.
-    targets = targets.withColumn("_goal", F.round("target").cast("long")).withColumn("_slots", F.coalesce("_slots", F.lit(1)))
-    targets = targets.withColumn("_words", F.floor(F.col("_goal") / F.col("_slots"))).withColumn("_longer", F.col("_goal") % F.col("_slots"))
+    slots = schedule(targets, block)
 
     rows = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop("source")
     bucket = F.shiftrightunsigned("key", 64 - (_SHUFFLE_BUCKETS.bit_length() - 1))
     # Unsigned order of the key, so that buckets follow it.
     rows = rows.withColumn("_order", F.col("key").bitwiseXOR(F.lit(-(1 << 63))))
     placed = prefix_combine(rows, ["source_no"], ["_order", "id"], bucket, F.col("size"), "sum", "_end").drop("_order")
-    placed = placed.withColumn("_start", F.col("_end") - F.col("size"))
     # The source is laid end to end as often as its target needs.
-    rounds = F.transform(F.sequence(F.lit(0), F.lit(REPEATS - 1)), lambda n: F.col("_start") + n * F.col("source_size"))
-    placed = placed.withColumn("_from", F.explode(rounds)).withColumn("_to", F.least(F.col("_from") + F.col("size"), F.col("_goal")))
+    rounds = F.transform(F.sequence(F.lit(0), F.lit(REPEATS - 1)), lambda n: F.col("_end") - F.col("size") + n * F.col("source_size"))
+    placed = placed.withColumn("_from", F.explode(rounds)).withColumn(
+        "_to", F.least(F.col("_from") + F.col("size"), F.round("target").cast("long"))
+    )
 
     def turn(word: Column) -> Column:
-        long = F.col("_longer") * (F.col("_words") + 1)
-        return F.when(word < long, F.floor(word / (F.col("_words") + 1))).otherwise(
-            F.col("_longer") + F.floor((word - long) / F.greatest("_words", F.lit(1)))
-        )
+        return F.floor(word / block)
 
     turns = F.when(F.col("_to") > F.col("_from"), F.sequence(turn(F.col("_from")), turn(F.col("_to") - 1)))
     parts = placed.withColumn("turn", F.explode_outer(turns))
-    begin = F.col("turn") * F.col("_words") + F.least("turn", "_longer")
-    end = begin + F.col("_words") + (F.col("turn") < F.col("_longer")).cast("long")
-    inside = F.least(F.col("_to"), end) - F.greatest(F.col("_from"), begin)
-    keep = ["id", "key", "size", "source_size", "target", "source_no", "_start"]
+    inside = F.least(F.col("_to"), (F.col("turn") + 1) * block) - F.greatest(F.col("_from"), F.col("turn") * block)
+    begins = F.when(F.col("turn") == turn(F.col("_from")), F.col("slot"))
     taken = (
-        parts.join(slots.select("source_no", "turn", F.lit(1).alias("_there")), ["source_no", "turn"], "left")
-        .groupBy(*keep, F.when(F.col("size") == 0, F.col("id")).alias("_empty"))
-        .agg(F.coalesce(F.sum(F.when(F.col("_there") == 1, inside)), F.lit(0)).cast("long").alias("taken"))
+        parts.join(slots, ["source_no", "turn"], "left")
+        .groupBy("_row", "id", "key", "size", "source_size", "target")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), inside)), F.lit(0)).cast("long").alias("taken"),
+            F.array_sort(F.collect_list(begins)).alias("slots"),
+        )
     )
-    return taken.select(F.col("id").alias(id_col), "key", "size", "source_size", "target", "taken")
+    return taken.select(F.col("id").alias(id_col), "key", "size", "source_size", "target", "taken", "slots")
 
 
 def mixed(df: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``df`` with every row as often as the mix takes it, to the nearest whole number."""
-    df = without(df, ["__key", "__times"])
-    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    taken = mix(df, id_col, text, source).groupBy(F.col("key").alias("__key")).agg(F.max(times).alias("__times"))
+    """``df`` in the order of the mix, every row as often as the mix begins it.
+
+    The text at which a source meets its target stays whole. Rows without words
+    come once each, before all others.
+    """
+    df = without(df, ["__key", "__slots", "__slot"])
+    places = F.when(F.col("size") > 0, F.col("slots")).otherwise(F.array(F.lit(-1).cast("long")))
+    taken = mix(df, id_col, text, source).groupBy(F.col("key").alias("__key"))
+    # Repeated rows share a key; each comes as often as the one taken most.
+    taken = taken.agg(F.max(F.struct(F.size(places).alias("n"), places.alias("at")))["at"].alias("__slots"))
     return (
         df.withColumn("__key", F.xxhash64(F.col(id_col), F.col(text)))
-        .join(taken.where(F.col("__times") > 0), "__key")
-        .withColumn("__times", F.explode(F.array_repeat(F.lit(1), F.col("__times"))))
-        .drop("__key", "__times")
+        .join(taken, "__key")
+        .withColumn("__slot", F.explode("__slots"))
+        .orderBy("__slot", "__key")
+        .drop("__key", "__slots", "__slot")
     )
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Words that a mix of all documents takes of each, with its source's size and target."""
+    """Words that a mix of all documents takes of each and where it begins them, with its source's size and target."""
     return mix(read_table(spark, root, "documents")).drop("key")
