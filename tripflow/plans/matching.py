@@ -150,24 +150,49 @@ def trips_with_fixes(trips: DataFrame, fixes: DataFrame) -> DataFrame:
 
 
 def path_lengths(trips: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Metered against GPS path length per trip with positive duration."""
+    """Metered against GPS path length per trip with positive duration.
+
+    Each step between consecutive fixes counts once where it begins and once
+    where it ends. The steps that ended by the drop-off, less those begun
+    before the pickup, are the path inside the trip, so running sums at the
+    trip's two ends are enough and no fix is listed per trip.
+    """
     good = trips_with_fixes(trips.where(seconds_between(F.col("pickup_ts"), F.col("dropoff_ts")) > 0), fixes)
-    inside = fixes_during(good, fixes)
-    steps = previous_row(
-        inside, TRIP_COLUMNS, ["fix_ts", "lon", "lat"], [], time_bucket(F.col("fix_ts"))
-    )
-    step_km = F.when(
-        F.col("prev").isNotNull(),
-        haversine_km(F.col("prev.lon"), F.col("prev.lat"), F.col("lon"), F.col("lat")),
+    track = previous_row(fixes.select("plate", "fix_ts", "lon", "lat"), ["plate"], ["fix_ts", "lon", "lat"], [], time_bucket(F.col("fix_ts")))
+    # Decimals add up exactly, so a path without movement is exactly zero.
+    none = F.lit(0).cast("decimal(20,14)")
+    km = haversine_km(F.col("prev.lon"), F.col("prev.lat"), F.col("lon"), F.col("lat"))
+    step = F.when(F.col("prev").isNotNull(), km.cast("decimal(20,14)")).otherwise(none)
+    here = F.struct(F.col("fix_ts").alias("at"), F.lit(1).alias("n"), step.alias("ended"), none.alias("begun"))
+    there = F.struct(F.col("prev.fix_ts").alias("at"), F.lit(0).alias("n"), none.alias("ended"), step.alias("begun"))
+    events = (
+        track.select("plate", F.explode(F.array(here, there)).alias("e"))
+        .where(F.col("e.at").isNotNull())
+        .groupBy("plate", F.col("e.at").alias("at"))
+        .agg(F.sum("e.n").alias("n"), F.sum("e.ended").alias("ended"), F.sum("e.begun").alias("begun"))
     )
-    per_trip = steps.groupBy(*TRIP_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n_fixes"), F.coalesce(F.sum(step_km), F.lit(0.0)).alias("gps_km")
+    # Fixes of a second come after a pickup in it and before a drop-off.
+    trip = F.struct(*TRIP_COLUMNS)
+    sides = F.explode(F.array(*[F.struct(F.col(f"{s}_ts").alias("at"), F.lit(k).alias("kind")) for s, k in (("pickup", 0), ("dropoff", 2))]))
+    ends = good.select("plate", trip.alias("trip"), sides.alias("e")).select("plate", "e.at", "e.kind", "trip")
+    timeline = ends.unionByName(events.withColumn("kind", F.lit(1)), allowMissingColumns=True)
+    for c in ("n", "ended", "begun"):
+        timeline = prefix_combine(timeline, ["plate"], ["at", "kind"], time_bucket(F.col("at")), F.col(c), "sum", f"all_{c}")
+    at_pickup, at_dropoff = F.col("kind") == 0, F.col("kind") == 2
+    per_trip = (
+        timeline.where(F.col("kind") != 1)
+        .groupBy("trip")
+        .agg(
+            (F.max(F.when(at_dropoff, F.col("all_n"))) - F.max(F.when(at_pickup, F.col("all_n")))).alias("n_fixes"),
+            (F.max(F.when(at_dropoff, F.col("all_ended"))) - F.max(F.when(at_pickup, F.col("all_begun")))).alias("km"),
+        )
     )
-    out = good.join(per_trip, TRIP_COLUMNS, "left").select(
-        *TRIP_COLUMNS,
-        F.coalesce(F.col("n_fixes"), F.lit(0)).cast("bigint").alias("n_fixes"),
-        F.coalesce(F.col("gps_km"), F.lit(0.0)).alias("gps_km"),
-        (F.col("distance_m") / 1000).alias("meter_km"),
+    out = per_trip.select(
+        "trip.*",
+        F.col("n_fixes").cast("bigint").alias("n_fixes"),
+        # Without fixes inside, the difference is the step that spans the whole trip, below zero.
+        F.when(F.col("n_fixes") > 0, F.col("km").cast("double")).otherwise(0.0).alias("gps_km"),
+        (F.col("trip.distance_m") / 1000).alias("meter_km"),
     )
     return out.withColumn("ratio", F.when(F.col("gps_km") != 0, F.col("meter_km") / F.col("gps_km")))
 
