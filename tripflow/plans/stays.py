@@ -1,141 +1,132 @@
 """Stay points: where a vehicle stayed within 200 m for ten minutes or more.
 
-The scan over a plate's ordered fixes starts at fix ``i``, finds ``j(i)``,
-the first later fix more than 200 m from fix ``i``, and records a stay
-``i .. j(i)-1`` when it lasts ten minutes, continuing at ``j(i)``; otherwise
-it continues at ``i + 1``. The same result is computed without walking any
-track in one task:
-
-1. ``j(i)`` for every fix, by checking growing windows of later fixes through
-   equi-joins on (plate, position); only fixes still unresolved go on to the
-   next, wider window.
-2. A fix is a *candidate* when ``i .. j(i)-1`` lasts ten minutes. The scan
-   reaches candidate ``s`` and next stops at the first candidate at or after
-   ``j(s)``: a pointer per candidate, from a running minimum over positions.
-3. The stays are the candidates on the pointer chain from each plate's first
-   candidate, marked by pointer doubling (log of the chain length rounds).
+The scan over a plate's ordered fixes starts at fix ``i``, finds ``j``, the
+first later fix more than 200 m from fix ``i``, and records a stay
+``i .. j-1`` when it lasts ten minutes, continuing at ``j``; otherwise it
+continues at ``i + 1``. Tracks are cut where no stay can reach across, and
+each stretch between two cuts is scanned on its own:
+
+1. A track falls into buckets of half the least stay. A bucket is *restless*
+   when two of its fixes lie more than twice the radius apart, so that no
+   stay holds all of it.
+2. Between two restless buckets in a row is a cut: a stay that begins in the
+   first would have to hold all of the second, and one that began earlier
+   ends in the first, so the scan always comes to the second's first fix.
+3. Only stretches that last ten minutes are scanned. A moving vehicle, or a
+   placeholder plate that many vehicles share, has hardly any.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import haversine_km
-from ..functions.timecols import seconds_between
-from ..operators.sequence import prefix_combine, time_bucket
-from ..sources import sinks
+from ..functions.geo import EARTH_RADIUS_KM
+from ..functions.timecols import _epoch, epoch_seconds
+from ..operators import cleaning
 from .od import Feeds
 
 STAY_RADIUS_KM = 0.2
 STAY_MIN_S = 600
-# Positions per bucket for running computations over positions.
-POSITION_BUCKET = 4096
+# Fixes that are compared with the first one of a stay at a time.
+SEARCH_STEP = 256
 
+STAY_SCHEMA = "plate string, start_s bigint, end_s bigint, n_fixes bigint, lon double, lat double"
 
-def _numbered(fixes: DataFrame) -> DataFrame:
-    ranked = prefix_combine(
-        fixes, ["plate"], ["fix_ts", "lon", "lat"], time_bucket(F.col("fix_ts")), F.lit(1).cast("bigint"), "sum", "_r"
-    )
-    n = ranked.groupBy("plate").agg(F.count(F.lit(1)).alias("n"))
-    return ranked.select("plate", (F.col("_r") - 1).alias("pos"), "fix_ts", "lon", "lat").join(n, "plate")
-
-
-def _departures(pts: DataFrame, radius_km: float, first_width: int = 8) -> DataFrame:
-    """``j`` for every fix: the first later position more than ``radius_km`` away, or ``n``."""
-    sinks.ensure_checkpoint_dir(pts.sparkSession)
-    target = pts.select("plate", F.col("pos").alias("_k"), F.col("lon").alias("_klon"), F.col("lat").alias("_klat"))
-    pending = pts.select("plate", "pos", "lon", "lat", "n", F.lit(0).cast("bigint").alias("_done")).checkpoint()
-    found = None
-    width = first_width
-    while True:
-        cand = pending.select(
-            "plate", "pos", "lon", "lat", "n",
-            F.explode(
-                F.sequence(F.col("pos") + F.col("_done") + 1, F.least(F.col("pos") + width, F.col("n") - 1))
-            ).alias("_k"),
-        )
-        far = (
-            cand.join(target, ["plate", "_k"])
-            .where(haversine_km(F.col("lon"), F.col("lat"), F.col("_klon"), F.col("_klat")) > radius_km)
-            .groupBy("plate", "pos")
-            .agg(F.min("_k").alias("j"))
-        )
-        step = pending.join(far, ["plate", "pos"], "left").select(
-            "plate", "pos", "lon", "lat", "n", "_done",
-            F.coalesce(F.col("j"), F.when(F.col("pos") + width >= F.col("n") - 1, F.col("n"))).alias("j"),
-        ).checkpoint()
-        resolved = step.where(F.col("j").isNotNull()).select("plate", "pos", "j")
-        found = resolved if found is None else found.unionByName(resolved)
-        pending = step.where(F.col("j").isNull()).select(
-            "plate", "pos", "lon", "lat", "n", F.lit(width).cast("bigint").alias("_done")
-        ).checkpoint()
-        if pending.isEmpty():
-            return found
-        width *= 8
 
+def _on_sphere(lon: Column, lat: Column) -> list[Column]:
+    """Coordinates of a position on a sphere of radius 1."""
+    p, q = F.radians(lat), F.radians(lon)
+    return [F.cos(p) * F.cos(q), F.cos(p) * F.sin(q), F.sin(p)]
 
-def stays(fixes: DataFrame, radius_km: float = STAY_RADIUS_KM, min_s: int = STAY_MIN_S) -> DataFrame:
-    spark = fixes.sparkSession
-    sinks.ensure_checkpoint_dir(spark)
-    pts = _numbered(fixes).checkpoint()
-    dep = _departures(pts, radius_km)
-    last = pts.select("plate", (F.col("pos") + 1).alias("j"), F.col("fix_ts").alias("_last_ts"))
-    cand = (
-        pts.join(dep, ["plate", "pos"])
-        .join(last, ["plate", "j"])
-        .withColumn("_stay", seconds_between(F.col("fix_ts"), F.col("_last_ts")) >= min_s)
-        .checkpoint()
+
+def _stretches(fixes: DataFrame, radius_km: float, min_s: int) -> DataFrame:
+    """Distinct fixes of the stretches that may hold a stay, with the stretch's first bucket."""
+    width = max(min_s // 2, 1)
+    # Dealt out by bucket before repeats are removed, so that the track is shuffled once for both steps.
+    track = (
+        fixes.select("plate", "lon", "lat", epoch_seconds(F.col("fix_ts")).alias("s"))
+        .withColumn("b", F.floor(F.col("s") / width))
+        .repartition("plate", "b")
+        .distinct()
     )
-    # First candidate at or after each position: a running "last" over descending positions.
-    rev = cand.withColumn("_neg", -F.col("pos"))
-    nxt = prefix_combine(
-        rev, ["plate"], ["_neg"], -F.floor(F.col("pos") / POSITION_BUCKET),
-        F.when(F.col("_stay"), F.col("pos")), "last", "_first_from",
-    ).select("plate", "pos", "_first_from")
-    ends = nxt.select("plate", F.col("pos").alias("j"), F.col("_first_from").alias("_ptr"))
-    nodes = cand.where("_stay").join(ends, ["plate", "j"], "left").select("plate", "pos", "_ptr").checkpoint()
-    heads = nxt.where(F.col("pos") == 0).where(F.col("_first_from").isNotNull()).select(
-        "plate", F.col("_first_from").alias("pos")
+    extents = [F.max(x) - F.min(x) for x in _on_sphere(F.col("lon"), F.col("lat"))]
+    # A little more than twice the radius, so that rounding never makes a cut.
+    restless = F.greatest(*extents) > 2.001 * radius_km / EARTH_RADIUS_KM
+    buckets = track.groupBy("plate", "b").agg(
+        restless.alias("restless"), F.min("s").alias("first_s"), F.max("s").alias("last_s")
     )
-    reached = heads.checkpoint()
-    jump = nodes.select("plate", "pos", "_ptr")
-    while True:
-        grown = (
-            reached.join(jump, ["plate", "pos"])
-            .where(F.col("_ptr").isNotNull())
-            .select("plate", F.col("_ptr").alias("pos"))
-            .unionByName(reached)
-            .distinct()
-            .checkpoint()
-        )
-        if grown.count() == reached.count():
-            break
-        reached = grown
-        jump = (
-            jump.alias("a")
-            .join(jump.alias("b"), (F.col("a.plate") == F.col("b.plate")) & (F.col("a._ptr") == F.col("b.pos")), "left")
-            .select(F.col("a.plate").alias("plate"), F.col("a.pos").alias("pos"), F.col("b._ptr").alias("_ptr"))
-            .checkpoint()
-        )
-    starts = reached.join(cand.select("plate", "pos", "j"), ["plate", "pos"]).select(
-        "plate", F.col("pos").alias("_s"), F.col("j").alias("_stop")
+    in_time = Window.partitionBy("plate").orderBy("b")
+    cut = (
+        F.col("restless") & F.lag("restless", 1, False).over(in_time)
+        & (F.lag("b").over(in_time) == F.col("b") - 1) & F.lit(2 * width <= min_s)
     )
-    # Each fix belongs to the last stay start at or before it, if it lies before that stay's end.
-    marked = pts.join(starts.withColumnRenamed("_s", "pos").withColumn("_start", F.struct("pos", "_stop")), ["plate", "pos"], "left")
-    owner = prefix_combine(
-        marked, ["plate"], ["pos"], F.floor(F.col("pos") / POSITION_BUCKET), F.col("_start"), "last", "_own"
-    )
-    members = owner.where(F.col("_own").isNotNull() & (F.col("pos") < F.col("_own._stop")))
-    return members.groupBy("plate", F.col("_own.pos").alias("_s")).agg(
-        F.min("fix_ts").alias("start_ts"),
-        F.max("fix_ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("n_fixes"),
-        F.avg("lon").alias("lon"),
-        F.avg("lat").alias("lat"),
-    ).select("plate", "start_ts", "end_ts", "n_fixes", "lon", "lat")
+    begins = F.when(F.coalesce(cut, F.lit(False)) | F.lag("b").over(in_time).isNull(), F.col("b"))
+    marked = buckets.withColumn("_begins", begins).withColumn("stretch", F.last("_begins", ignorenulls=True).over(in_time))
+    whole = Window.partitionBy("plate", "stretch")
+    long = marked.withColumn("_lasts", F.max("last_s").over(whole) - F.min("first_s").over(whole)).where(F.col("_lasts") >= min_s)
+    return track.join(long.select("plate", "b", "stretch"), ["plate", "b"]).select("plate", "stretch", "s", "lon", "lat")
+
+
+def _near(lon: np.ndarray, lat: np.ndarray, i, k, radius_km: float) -> np.ndarray:
+    """Whether fixes ``k`` lie within the radius of fixes ``i``; never for a missing position."""
+    p, q = np.radians(lat[i]), np.radians(lat[k])
+    a = np.sin((q - p) / 2) ** 2 + np.cos(p) * np.cos(q) * np.sin((np.radians(lon[k]) - np.radians(lon[i])) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, np.sqrt(a))) <= radius_km
+
+
+def scan(s: np.ndarray, lon: np.ndarray, lat: np.ndarray, end: np.ndarray, radius_km: float, min_s: int) -> list[tuple[int, int]]:
+    """Stays as ``(first, stop)`` positions; ``end`` is where each fix's stretch ends."""
+    # A stay can begin at a fix when all up to the first one min_s later are near.
+    open_, k, begins = np.arange(len(s)), 0, []
+    while len(open_):
+        done = s[open_ + k] - s[open_] >= min_s
+        begins.append(open_[done])
+        open_, k = open_[~done], k + 1
+        open_ = open_[open_ + k < end[open_]]
+        open_ = open_[_near(lon, lat, open_, open_ + k, radius_km)]
+    found, at = [], 0
+    for i in np.sort(np.concatenate(begins)) if begins else ():
+        if i < at:
+            continue
+        at = i + 1
+        while at < end[i]:
+            far = ~_near(lon, lat, i, slice(at, min(at + SEARCH_STEP, end[i])), radius_km)
+            if far.any():
+                at += int(far.argmax())
+                break
+            at += len(far)
+        found.append((int(i), int(at)))
+    return found
+
+
+def stays(fixes: DataFrame, radius_km: float = STAY_RADIUS_KM, min_s: int = STAY_MIN_S) -> DataFrame:
+    """Stays of every plate; repeated fixes count once."""
+
+    def of_day(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("stretch", "s", "lon", "lat")])
+        stretch, s, lon, lat = (rows.column(c).to_numpy() for c in ("stretch", "s", "lon", "lat"))
+        found = scan(s, lon, lat, np.searchsorted(stretch, stretch, side="right"), radius_km, min_s)
+        return pa.table(
+            {
+                "plate": pa.array([rows.column("plate")[0].as_py()] * len(found), pa.string()),
+                "start_s": pa.array([s[i] for i, _ in found], pa.int64()),
+                "end_s": pa.array([s[j - 1] for _, j in found], pa.int64()),
+                "n_fixes": pa.array([j - i for i, j in found], pa.int64()),
+                "lon": pa.array([lon[i:j].mean() for i, j in found], pa.float64()),
+                "lat": pa.array([lat[i:j].mean() for i, j in found], pa.float64()),
+            }
+        )
+
+    # The stretches that begin on one day go to Python together.
+    day = F.floor(F.col("stretch") * max(min_s // 2, 1) / 86400)
+    found = _stretches(fixes, radius_km, min_s).groupBy("plate", day.alias("day")).applyInArrow(of_day, STAY_SCHEMA)
+    start, end = (F.timestamp_add("SECOND", F.col(c), _epoch()).alias(n) for c, n in (("start_s", "start_ts"), ("end_s", "end_ts")))
+    return found.select("plate", start, end, "n_fixes", "lon", "lat")
 
 
 def stay_points(spark: SparkSession, root: str) -> DataFrame:
     """Where and when each vehicle stayed within 200 m for ten minutes or more."""
-    return stays(Feeds.at(spark, root, meter=False).fixes())
+    return stays(cleaning.distinct_fixes_rows(Feeds.at(spark, root, meter=False).gps))
