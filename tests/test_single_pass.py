@@ -10,6 +10,38 @@ from tripflow.operators.sequence import prefix_combine, running_sums
 from tripflow.plans import models, zones
 
 
+def counted(spark, df, column):
+    """``df`` with a counter of how many of its rows were computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(value):
+        seen.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(look, df.schema[column].dataType).asNondeterministic()(column)), seen
+
+
+@pytest.fixture(scope="module")
+def od(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(300):
+        start = dt.datetime(2014, 5, 24 + i % 3, i % 24)
+        a, b, c, d = (rng.uniform(0, 0.2) for _ in range(4))
+        rows.append((f"P{i}", start, 114 + a, 22.5 + b, start, 114 + c, 22.5 + d, 5.0, 20.0, 300 + i, start.date()))
+    return spark.createDataFrame(
+        rows,
+        "plate string, pickup_ts timestamp_ntz, pickup_lon double, pickup_lat double, dropoff_ts timestamp_ntz, "
+        "dropoff_lon double, dropoff_lat double, distance_km double, fare double, duration_s long, service_date date",
+    )
+
+
+def test_hotspots_compute_trips_once(spark, od):
+    trips, seen = counted(spark, od, "pickup_lon")
+    assert sum(r.pickups for r in models.hotspots(trips, k=3).collect()) == 300
+    assert seen.value == 300
+
+
 def test_running_sums_equal_one_sum_at_a_time(spark):
     rng = random.Random(4)
     rows = [(f"k{rng.randint(0, 2)}", i, rng.randint(0, 9), rng.choice([None, 1, 2])) for i in range(200)]

@@ -188,7 +188,8 @@ def hotspots(od: DataFrame, k: int = HOTSPOTS, seed: int = 7) -> DataFrame:
     assembler = VectorAssembler(inputCols=["pickup_lon", "pickup_lat"], outputCol="features")
     # A fix at 0, 0 is a device without a position.
     located = od.where((F.col("pickup_lon") != 0) | (F.col("pickup_lat") != 0))
-    points = assembler.transform(located.select("pickup_lon", "pickup_lat"))
+    # Both the clustering and the assignment read the points.
+    points = assembler.transform(cut_lineage(located.select("pickup_lon", "pickup_lat")))
     model = KMeans(k=k, seed=seed, maxIter=KMEANS_ITERATIONS, featuresCol="features", predictionCol="hotspot").fit(points)
     assigned = model.transform(points)
     return assigned.groupBy("hotspot").agg(
