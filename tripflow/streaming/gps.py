@@ -170,11 +170,14 @@ def signal_loss_stream(
     batch_times = fixes.select("plate", "fix_ts")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        touched = new.select("plate").distinct()
-        times.commit(new.join(times.read(before=batch_id, only=touched), ["plate", "fix_ts"], "left_anti"), batch_id)
+        # Parsed once for both uses; what follows reads the stored times.
+        new = batch.distinct().persist()
+        known = times.read(before=batch_id, only=new.select("plate").distinct())
+        times.commit(new.join(known, ["plate", "fix_ts"], "left_anti"), batch_id)
+        new.unpersist()
         if alerts.has(batch_id):
             return
+        touched = times.changes(batch_id).select("plate").distinct()
         pairs = previous_row(times.read(only=touched), ["plate"], ["fix_ts"], [], time_bucket(F.col("fix_ts")))
         gap = seconds_between(F.col("prev.fix_ts"), F.col("fix_ts"))
         now = pairs.where(gap > min_gap_s).select(
