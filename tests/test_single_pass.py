@@ -42,6 +42,13 @@ def test_hotspots_compute_trips_once(spark, od):
     assert seen.value == 300
 
 
+def test_pagerank_computes_flows_once(spark):
+    flows = spark.createDataFrame([(1, 2, 3.0), (2, 3, 1.0), (3, 1, 2.0), (1, 3, 1.0)], "src long, dst long, w double")
+    flows, seen = counted(spark, flows, "w")
+    assert abs(sum(r[1] for r in zones.pagerank(flows, tol=1e-3).collect()) - 1) < 1e-6
+    assert seen.value == 4
+
+
 def test_running_sums_equal_one_sum_at_a_time(spark):
     rng = random.Random(4)
     rows = [(f"k{rng.randint(0, 2)}", i, rng.randint(0, 9), rng.choice([None, 1, 2])) for i in range(200)]

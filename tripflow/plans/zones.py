@@ -157,6 +157,8 @@ def pagerank(flows: DataFrame, damping: float = DAMPING, tol: float = 1e-10) ->
     """
     spark = flows.sparkSession
     sinks.ensure_checkpoint_dir(spark)
+    # Nodes, weights and edges all come from the flows, which are small next to the trips they count.
+    flows = flows.checkpoint()
     nodes = flows.select(F.col("src").alias("zone_id")).union(flows.select("dst")).distinct().checkpoint()
     n = nodes.count()
     out_w = flows.groupBy("src").agg(F.sum("w").alias("_out"))
