@@ -42,6 +42,12 @@ def test_hotspots_compute_trips_once(spark, od):
     assert seen.value == 300
 
 
+def test_duration_model_computes_trips_once(spark, od):
+    trips, seen = counted(spark, od, "duration_s")
+    assert models.eta_predictions(trips).count() == 100
+    assert seen.value == 300
+
+
 def test_pagerank_computes_flows_once(spark):
     flows = spark.createDataFrame([(1, 2, 3.0), (2, 3, 1.0), (3, 1, 2.0), (1, 3, 1.0)], "src long, dst long, w double")
     flows, seen = counted(spark, flows, "w")

@@ -71,6 +71,8 @@ def eta_predictions(od: DataFrame) -> DataFrame:
     ).withColumn("_hour", F.hour("pickup_ts").cast("double")).withColumn(
         "label", F.log(F.col("duration_s").cast("double"))
     )
+    # Training reads its rows several times, and prediction once more.
+    rows = cut_lineage(rows.select(*OD_COLUMNS, "service_date", "_km", "_hour", "label"))
     assembler = VectorAssembler(
         inputCols=["pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat", "_km", "_hour"], outputCol="features"
     )
