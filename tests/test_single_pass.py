@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow.operators.sequence import prefix_combine, running_sums
-from tripflow.plans import models, zones
+from tripflow.plans import history, models, quality, zones
+from tripflow.plans.od import Feeds
+
+from .feeds import feed
 
 
 def counted(spark, df, column):
@@ -65,3 +68,11 @@ def test_running_sums_equal_one_sum_at_a_time(spark):
     for c in "ab":
         expected = prefix_combine(expected, ["k"], ["at"], bucket, F.col(c), "sum", f"all_{c}")
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_texts_dealt_out_to_tasks_give_the_same_counts(spark):
+    rows = [("gps", f"f{i % 2}", f"line {i % 70}", "bad" if i % 70 == 3 else "normal") for i in range(200)]
+    lines = spark.createDataFrame(rows, "feed string, src_file string, value string, status string")
+    dealt = quality.quality_summary(lines, tasks=5)
+    assert sorted(dealt.collect()) == sorted(quality.quality_summary(lines).collect())
+    assert [(r.lines, r.repeats) for r in dealt.orderBy("src_file").collect()] == [(100, 65), (100, 65)]

@@ -10,6 +10,9 @@ from ..sources.feeds import file_date
 from .od import Feeds
 from .feed_sql import GPS_PARSED_CTE, METER_PARSED_CTE, with_ctes
 
+# Lines whose texts one task compares.
+TASK_LINES = 200_000
+
 
 def _feed_lines(fd: Feeds) -> DataFrame:
     """Both parsed feeds in one shape: feed, src_file, recv_ts, value, status, event time."""
@@ -20,8 +23,15 @@ def _feed_lines(fd: Feeds) -> DataFrame:
     return gps.unionByName(meter)
 
 
-def quality_summary(lines: DataFrame) -> DataFrame:
+def quality_summary(lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Counts per feed and landing file.
+
+    A task that counts different texts holds them all. With ``tasks``, lines are
+    first dealt out by text to that many, so that each holds a bounded share.
+    """
     s = F.col("status")
+    if tasks:
+        lines = lines.select("feed", "src_file", "value", "status").repartition(tasks, "feed", "src_file", "value")
     return lines.groupBy("feed", "src_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(s == "bad", 1)).alias("bad"),
@@ -44,7 +54,9 @@ def lateness(lines: DataFrame) -> DataFrame:
 
 def feed_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Lines, bad, repaired, dropped and repeated lines per feed and landing file."""
-    return quality_summary(_feed_lines(Feeds.at(spark, root)))
+    fd = Feeds.at(spark, root)
+    lines = fd.gps_raw.count() + fd.meter_raw.count()
+    return quality_summary(_feed_lines(fd), tasks=max(8, lines // TASK_LINES))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
