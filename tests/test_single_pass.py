@@ -70,6 +70,17 @@ def test_running_sums_equal_one_sum_at_a_time(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_history_parses_gps_lines_once(spark, scratch):
+    files = [("gps_20140525.txt", "12:00:00"), ("gps_20140526.txt", "12:01:00")]
+    lines = [(f"TEST0001,114.{k}00000,22.5,2014-05-25 {t},1,0,0,0", name, None) for k, (name, t) in enumerate(files, 1)]
+    trip = ("TEST0001,2014-05-25 12:01:00,2014-05-25 12:20:00,240,5000,x,2000,0", "meter_20140525.txt", None)
+    gps, seen = counted(spark, feed(spark, lines), "value")
+    final = history.merge_history(spark, Feeds(gps, feed(spark, [trip])), ["2014-05-25"], f"{scratch}/history")
+    # The fix that lands on the second day is the nearer one.
+    assert [r.pickup_lon for r in spark.read.parquet(final).collect()] == [114.2]
+    assert seen.value == 2
+
+
 def test_texts_dealt_out_to_tasks_give_the_same_counts(spark):
     rows = [("gps", f"f{i % 2}", f"line {i % 70}", "bad" if i % 70 == 3 else "normal") for i in range(200)]
     lines = spark.createDataFrame(rows, "feed string, src_file string, value string, status string")

@@ -82,6 +82,14 @@ def _landed_by(raw: DataFrame, day: dt.date) -> DataFrame:
     return raw.where(file_date(F.col("src_file")) <= F.lit(day))
 
 
+def _landed_fixes(fd: Feeds) -> DataFrame:
+    """Distinct fixes with the day they first landed, stored so that each day's merge reads them typed."""
+    parsed = cleaning.parse_gps(fd.gps_raw)
+    lines = cleaning.located_lines(parsed, file_date(F.col("src_file")).alias("landed"))
+    first = lines.where(F.col("landed").isNotNull()).groupBy(*cleaning.FIX_COLUMNS).agg(F.min("landed").alias("landed"))
+    return sinks.stored(first, "landed_fixes")
+
+
 def merge_history(spark: SparkSession, fd: Feeds, dates, out: str, match: str = NEAREST) -> str:
     """Fold the landing files day by day into a cumulative matched-trip table.
 
@@ -89,25 +97,25 @@ def merge_history(spark: SparkSession, fd: Feeds, dates, out: str, match: str =
     to that landing day are in, ``LINES`` being the lines in them. Lines that
     land later for a day already merged change that number, so the day and those
     after it are merged anew. A merge re-matches the trips that are new and the
-    trips of every plate that received GPS lines that day (a late fix may
+    trips of every plate that received new fixes that day (a late fix may
     move their ends), and keeps every other row as it was. Committed
     versions are skipped on restart, and re-running a merge rebuilds the
     same version from the same input. Returns the final version's folder.
     """
     dates = [as_date(d) for d in dates]
     landed = sorted(lines_by_day(fd).where(F.col("d").isNotNull()).collect())
-    previous, lines = None, 0
+    previous, lines, landed_fixes = None, 0, None
     for day, new_lines in landed:
         lines += new_lines
         final = f"{out}/version={day}_{lines}"
         if sinks.path_exists(spark, final):
             previous = final
             continue
-        gps_now = cleaning.parse_gps(_landed_by(fd.gps_raw, day))
+        if landed_fixes is None:
+            landed_fixes = _landed_fixes(fd)
         meter_now = cleaning.parse_meter(_landed_by(fd.meter_raw, day))
         trips = cleaning.clean_trips(meter_now, None).where(F.to_date("dropoff_ts").isin(dates))
-        touched = fd.gps_raw.where(file_date(F.col("src_file")) == F.lit(day))
-        touched_plates = cleaning.distinct_fixes(cleaning.parse_gps(touched)).select("plate").distinct()
+        touched_plates = landed_fixes.where(F.col("landed") == F.lit(day)).select("plate").distinct()
         if previous is None:
             redo = trips
             kept = None
@@ -118,7 +126,7 @@ def merge_history(spark: SparkSession, fd: Feeds, dates, out: str, match: str =
                 trips.join(touched_plates, "plate", "left_semi")
             ).distinct()
             kept = table.join(redo, TRIP_COLUMNS, "left_anti")
-        fixes = cleaning.distinct_fixes(gps_now).join(redo.select("plate").distinct(), "plate", "left_semi")
+        fixes = landed_fixes.where(F.col("landed") <= F.lit(day)).drop("landed").join(redo.select("plate").distinct(), "plate", "left_semi")
         matched = od_measures(
             match_ends(redo, fixes, match),
             [F.to_date("dropoff_ts").alias("service_date"), *TRIP_COLUMNS[3:]],
