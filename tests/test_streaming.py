@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tripflow.plans.od import Feeds
+from tripflow.plans.od import Feeds, match_ends
 from tripflow.plans.report import region_slices
 from tripflow.sources.feeds import FEED_SCHEMA
 from tripflow.streaming import od
@@ -102,3 +102,18 @@ def test_trips_matched_as_feeds_land_equal_the_batch(spark, landing, monkeypatch
     assert trips.read().count() == expected.count() + 1  # one vehicle has no position
     sums = region_slices(expected).groupBy("side", "band").agg(F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("fare_total"))
     assert rows(od.read_band_counts(counts)) == rows(sums)
+
+
+def test_few_fixes_are_matched_and_the_nearest_is_among_them(spark):
+    rng = random.Random(8)
+    at = lambda hours: DAY + dt.timedelta(seconds=rng.randrange(hours * 3600))
+    fixes = [(f"测B1234{n % 4}", rng.randrange(3) + 113.0, rng.randrange(3) + 22.0, at(48)) for n in range(6000)]
+    # One vehicle is silent for most of the time.
+    fixes = [f for f in fixes if f[0] != "测B12340" or f[3].hour in (3, 21)]
+    trips = [(f"测B1234{n % 4}", at(48), at(48)) for n in range(12)]
+    trips = spark.createDataFrame(trips, "plate string, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz")
+    parts = [spark.createDataFrame(fixes[n::2], FIX_SCHEMA) for n in range(2)]
+    every = parts[0].union(parts[1])
+    near = od.candidate_fixes(trips, every, od.hour_edges(parts[0]).union(od.hour_edges(parts[1])))
+    assert rows(match_ends(trips, near)) == rows(match_ends(trips, every))
+    assert near.count() < every.count() / 3

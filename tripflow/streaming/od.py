@@ -3,7 +3,8 @@
 Both feeds land in any order. A trip whose plate has no fix yet waits in the
 table of trips, and every later fix that lies nearer in time to one of a trip's
 ends improves its match, so the table ends where a batch job over all lines would.
-Only trips that a batch's fixes can change are looked at again.
+Only trips that a batch's fixes can change are looked at again, and only the fixes
+that can be nearest to one of their ends are matched (:func:`candidate_fixes`).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.timecols import seconds_between
+from ..functions.timecols import epoch_seconds, seconds_between
 from ..operators import cleaning
 from ..operators.cleaning import TRIP_COLUMNS
 from ..plans.od import SERVICE_DATE, match_ends, od_measures
@@ -62,9 +63,33 @@ def _match(side: str, prefix: str = ""):
     return F.when(F.col(f"{prefix}{side}_fix_ts").isNotNull(), F.struct(gap, *fix))
 
 
-def _improved(located: DataFrame, new_fixes: DataFrame) -> DataFrame:
-    """Trips of ``located`` whose match is better with ``new_fixes``."""
-    spans = new_fixes.groupBy("plate").agg(F.min("fix_ts").alias("_from"), F.max("fix_ts").alias("_to"))
+def _hour(ts: str):
+    return F.floor(epoch_seconds(F.col(ts)) / 3600)
+
+
+def hour_edges(fixes: DataFrame) -> DataFrame:
+    """Each plate's first and last fix of every hour; of several in one second, the smallest ``(lon, lat)``."""
+    first = F.min(F.struct("fix_ts", "lon", "lat"))
+    last = F.min(F.struct((-epoch_seconds(F.col("fix_ts"))).alias("_s"), "lon", "lat", "fix_ts"))
+    hours = fixes.groupBy("plate", _hour("fix_ts").alias("_h")).agg(first.alias("_first"), last.alias("_last"))
+    both = F.array(*[F.struct(*[F.col(f"{e}.{c}").alias(c) for c in ("lon", "lat", "fix_ts")]) for e in ("_first", "_last")])
+    return hours.select("plate", F.inline(both))
+
+
+def candidate_fixes(trips: DataFrame, fixes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The fixes among which the nearest to each end of ``trips`` is found.
+
+    That fix lies in the hour of the end, or is the first or last of its own hour,
+    which ``edges`` holds (:func:`hour_edges` of all ``fixes``, or of each part of them).
+    """
+    hours = trips.select("plate", F.explode(F.array(*[_hour(f"{side}_ts") for side in SIDES])).alias("_h")).distinct()
+    inside = fixes.withColumn("_h", _hour("fix_ts")).join(hours, ["plate", "_h"], "left_semi")
+    return inside.drop("_h").unionByName(edges)
+
+
+def _improved(located: DataFrame, new_fixes: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """Trips of ``located`` whose match is better with ``new_fixes``, the trips' candidates among a batch's fixes."""
+    spans = new_edges.groupBy("plate").agg(F.min("fix_ts").alias("_from"), F.max("fix_ts").alias("_to"))
     within = F.lit(False)
     for side in SIDES:
         early, late = (seconds_between(F.col(f"{side}_ts"), F.col(c)) for c in ("_from", "_to"))
@@ -95,20 +120,31 @@ def od_stream(
     ``fixes`` stores the fixes so far, ``trips`` every trip with its nearest
     fixes (read it with :func:`read_od`) and ``band_counts`` the region's trips and
     fares per side and hour band, always those of the trips committed so far.
+    The edges of the fixes' hours are kept in a table beside ``fixes``.
     """
+    edges = ChangeTable(fixes.spark, f"{fixes.root}-edges", fixes.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new_fixes = cleaning.distinct_fixes(cleaning.parse_gps(batch.where(F.col("feed") == "gps").drop("feed")))
-        fixes.commit(new_fixes, batch_id)
+        # Repeats may stay: the match takes one fix a second.
+        fixes.commit(cleaning.distinct_fixes_rows(cleaning.parse_gps(batch.where(F.col("feed") == "gps").drop("feed"))), batch_id)
+        if batch_id and not edges.segments():
+            # Fixes stored before their edges were kept.
+            edges.commit(hour_edges(fixes.read(before=batch_id)), batch_id - 1)
+        edges.commit(hour_edges(fixes.changes(batch_id)), batch_id)
         if not trips.has(batch_id):
-            new_fixes = fixes.changes(batch_id)
             landed = cleaning.clean_trips(cleaning.parse_meter(batch.where(F.col("feed") == "meter").drop("feed")), service_date)
-            known = trips.read(before=batch_id, only=landed.select("plate").distinct())
-            new = landed.join(known, TRIP_COLUMNS, "left_anti")
-            located = match_ends(new, fixes.read(only=new.select("plate").distinct()))
-            waiting = new.join(located, TRIP_COLUMNS, "left_anti")
-            better = _improved(trips.read(before=batch_id, only=new_fixes.select("plate").distinct()), new_fixes)
-            trips.commit(located.unionByName(waiting, allowMissingColumns=True).unionByName(better), batch_id)
+            before = trips.read(before=batch_id).persist()
+            new = landed.join(before, TRIP_COLUMNS, "left_anti").persist()
+            # Counted first, so that their sizes are known when the joins with the fixes are planned.
+            before.count(), new.count()
+            near_new = candidate_fixes(new, fixes.read(), edges.read()).persist()
+            new_edges = edges.changes(batch_id)
+            near_known = candidate_fixes(before, fixes.changes(batch_id), new_edges).persist()
+            located = match_ends(new, near_new)
+            better = _improved(before, near_known, new_edges)
+            trips.commit(new.join(located, TRIP_COLUMNS, "left").unionByName(better), batch_id)
+            for kept in (before, new, near_new, near_known):
+                kept.unpersist()
         if not band_counts.has(batch_id):
             now = trips.changes(batch_id)
             before = trips.read(before=batch_id, only=now.select(*TRIP_COLUMNS))
