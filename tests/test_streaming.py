@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripflow.plans.od import Feeds, match_ends
 from tripflow.plans.report import region_slices
 from tripflow.sources.feeds import FEED_SCHEMA
-from tripflow.streaming import od
+from tripflow.streaming import od, quality
 from tripflow.streaming.gps import FIX_SCHEMA
 from tripflow.streaming.tables import FAN, ChangeTable
 
@@ -117,3 +117,12 @@ def test_few_fixes_are_matched_and_the_nearest_is_among_them(spark):
     near = od.candidate_fixes(trips, every, od.hour_edges(parts[0]).union(od.hour_edges(parts[1])))
     assert rows(match_ends(trips, near)) == rows(match_ends(trips, every))
     assert near.count() < every.count() / 3
+
+
+def test_texts_of_one_large_file_are_compared_by_many_tasks(spark):
+    lines = spark.createDataFrame([("gps", "a.txt", f"line {n % 3000}") for n in range(4000)], quality.SEEN_SCHEMA)
+    before = lines.where("value < 'line 2'").distinct()
+    new = quality.new_texts(lines, before, tasks=16)
+    assert rows(new) == rows(lines.distinct().subtract(before))
+    shares = new.groupBy(F.spark_partition_id()).count().agg(F.count("count"), F.max("count")).first()
+    assert shares[0] == 16 and shares[1] < new.count() / 8

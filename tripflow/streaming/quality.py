@@ -30,6 +30,9 @@ SEEN_SCHEMA = T.StructType(
     ]
 )
 
+# Line texts that one task compares.
+TASK_LINES = 200_000
+
 
 def tagged_lines(gps_raw: DataFrame, meter_raw: DataFrame) -> DataFrame:
     """Both feeds' lines with ``feed`` and cleaning ``status``."""
@@ -38,6 +41,17 @@ def tagged_lines(gps_raw: DataFrame, meter_raw: DataFrame) -> DataFrame:
     return g.unionByName(m)
 
 
+def new_texts(lines: DataFrame, before: DataFrame, tasks: int) -> DataFrame:
+    """Distinct texts of each file's ``lines`` that are not in ``before``.
+
+    Both are dealt out by text to ``tasks`` tasks before anything is compared, so
+    that none holds more than its share, however many lines a landing file has.
+    """
+    text = SEEN_SCHEMA.names
+    landed = lines.select(*text).repartition(tasks, *text).distinct()
+    return landed.join(before.repartition(tasks, *text), text, "left_anti")
+
+
 def feed_quality_stream(
     lines: DataFrame, seen: ChangeTable, summary: ChangeTable, checkpoint: str
 ) -> StreamingQuery:
@@ -49,24 +63,27 @@ def feed_quality_stream(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        texts = batch.select("feed", "src_file", "value").distinct()
-        before = seen.read(before=batch_id, only=texts.select("feed", "src_file").distinct())
-        seen.commit(texts.join(before, ["feed", "src_file", "value"], "left_anti"), batch_id)
         if summary.has(batch_id):
             return
         s = F.col("status")
-        lines = batch.groupBy("feed", "src_file").agg(
+        # One row per landing file, counted first to know how many texts are to be compared.
+        lines = batch.groupBy(*QUALITY_KEY).agg(
             F.count(F.lit(1)).alias("lines"),
             *[F.count_if(s == c).alias(c) for c in ("bad", "repaired", "dropped")],
             F.count(F.lit(1)).alias("repeats"),
-        )
+        ).persist()
+        files = F.broadcast(lines.select(*QUALITY_KEY))
+        old = summary.read(before=batch_id, only=files)
+        texts = lines.unionByName(old).agg(F.sum("lines")).first()[0] or 0
+        new = new_texts(batch, seen.read(before=batch_id, only=files), max(8, texts // TASK_LINES))
+        seen.commit(new, batch_id)
         # Every line but the first of its text is a repeat.
-        firsts = seen.changes(batch_id).groupBy("feed", "src_file").agg((-F.count(F.lit(1))).alias("repeats"))
+        firsts = seen.changes(batch_id).groupBy(*QUALITY_KEY).agg((-F.count(F.lit(1))).alias("repeats"))
         counts = [c for c in QUALITY_SCHEMA.names if c not in QUALITY_KEY]
         added = lines.unionByName(firsts, allowMissingColumns=True)
-        old = summary.read(before=batch_id, only=lines.select(*QUALITY_KEY))
         summary.commit(
             added.unionByName(old).groupBy(*QUALITY_KEY).agg(*[F.sum(c).alias(c) for c in counts]), batch_id
         )
+        lines.unpersist()
 
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).start()
