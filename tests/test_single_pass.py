@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tripflow.operators import cleaning
 from tripflow.operators.sequence import prefix_combine, running_sums
 from tripflow.plans import history, models, quality, zones
 from tripflow.plans.od import Feeds
@@ -81,6 +82,12 @@ def test_history_parses_gps_lines_once(spark, scratch):
     assert seen.value == 2
 
 
+@pytest.mark.parametrize("parse", [cleaning.parse_gps, cleaning.parse_meter])
+def test_lines_are_split_into_fields_once(spark, parse):
+    plan = parse(feed(spark, ["made up"]).repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_texts_dealt_out_to_tasks_give_the_same_counts(spark):
     rows = [("gps", f"f{i % 2}", f"line {i % 70}", "bad" if i % 70 == 3 else "normal") for i in range(200)]
     lines = spark.createDataFrame(rows, "feed string, src_file string, value string, status string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent, surrounding
 # spaces allowed; the literal NaN also counts as a number.
-NUMBER_PATTERN = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*$"
+NUMBER_PATTERN = r"^\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\s*$"
 
 # Wall-clock time 'yyyy-MM-dd HH:mm:ss'; a 'T' may stand in for the space.
 WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -40,7 +40,7 @@ def to_wallclock(text: Column) -> Column:
     head = F.substring(text, 1, 19)
     return F.when(
         F.coalesce(head.rlike(WALLCLOCK_PATTERN), F.lit(False)),
-        F.translate(head, "T", " ").try_cast("timestamp_ntz"),
+        head.try_cast("timestamp_ntz"),
     )
 
 

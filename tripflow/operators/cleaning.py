@@ -58,6 +58,16 @@ def _evaluate_once(df: DataFrame, columns: list[Column]) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*columns))))
 
 
+def _split_once(raw: DataFrame, count: int) -> DataFrame:
+    """Raw lines with ``_f``: their first ``count`` fields and, as one more element, the untouched rest.
+
+    A generator works out each of its columns anew, so the fields are split off before
+    they are read; otherwise every use of a field would split the line again.
+    """
+    fields = F.split(F.coalesce(F.col("value"), F.lit("")), ",", count + 1)
+    return _evaluate_once(raw, [F.col("value"), F.col("src_file"), F.col("recv_ts"), fields.alias("_f")])
+
+
 def _first_failed(checks: list[tuple[Column, str]]) -> Column:
     """Text naming the first failed check, or null when all pass."""
     expr = None
@@ -74,11 +84,10 @@ def parse_gps(raw: DataFrame) -> DataFrame:
     Output: ``plate, lon, lat, fix_ts`` (typed, not yet repaired), ``status``,
     ``reason`` and the raw ``value, src_file, recv_ts``.
     """
-    # Fields 0-3 are used; the fifth element holds the untouched rest.
-    fields = F.split(F.coalesce(F.col("value"), F.lit("")), ",", 5)
+    fields = F.col("_f")
     plate, lon_text, lat_text, ts_text = (F.get(fields, i) for i in range(4))
     parsed = _evaluate_once(
-        raw,
+        _split_once(raw, 4),
         [
             F.col("value"),
             F.col("src_file"),
@@ -177,11 +186,10 @@ def parse_meter(raw: DataFrame) -> DataFrame:
     lexical rule, ``numeric_status`` under the numeric rule, and the raw
     ``value, src_file, recv_ts``.
     """
-    # Fields 0-7 are used; a ninth element holds any later fields.
-    fields = F.split(F.coalesce(F.col("value"), F.lit("")), ",", 9)
+    fields = F.col("_f")
     f = [F.get(fields, i) for i in range(8)]
     parsed = _evaluate_once(
-        raw,
+        _split_once(raw, 8),
         [
             F.col("value"),
             F.col("src_file"),

@@ -64,7 +64,8 @@ def _match(side: str, prefix: str = ""):
 
 
 def _hour(ts: str):
-    return F.floor(epoch_seconds(F.col(ts)) / 3600)
+    """Hours from 1970-01-01 00:00:00 to ``ts``, from its date and hour alone."""
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(ts)
 
 
 def hour_edges(fixes: DataFrame) -> DataFrame:
